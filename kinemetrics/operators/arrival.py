@@ -124,12 +124,23 @@ def _state_record(fold: BallFold, session, ball) -> dict:
     }
 
 
-def _make_folder(speed_window_ms: int, collision_window_ms: int, emit: str):
+def _frame(records: dict | list, out_cols: list[str]) -> pd.DataFrame:
+    """A batch with exactly ``out_cols``; absent columns are all null (not NaN)."""
+    frame = pd.DataFrame(records)
+    n = len(frame)
+    for c in out_cols:
+        if c not in frame.columns:
+            frame[c] = pd.Series([None] * n, dtype=object)
+    return frame[out_cols]
+
+
+def _make_folder(speed_window_ms: int, collision_window_ms: int, emit: str, ordinal: bool = False):
     """Build the mapInPandas function; ``emit`` is 'rows', 'state' or 'both'."""
     want_rows = emit in ("rows", "both")
     want_state = emit in ("state", "both")
+    row_cols = ANALYTICS_COLUMNS + (["_k"] if ordinal else [])
     if emit == "rows":
-        out_cols = ANALYTICS_COLUMNS
+        out_cols = row_cols
     elif emit == "state":
         out_cols = BALL_STATE_COLUMNS
     else:
@@ -148,8 +159,9 @@ def _make_folder(speed_window_ms: int, collision_window_ms: int, emit: str):
                     rec["record"] = "state"
                 pending_states.append(rec)
 
+        applied = 0
         for pdf in batches:
-            out = {c: [] for c in ANALYTICS_COLUMNS} if want_rows else None
+            out = {c: [] for c in row_cols} if want_rows else None
             sess = pdf["sessionId"].tolist()
             balls = pdf["ballId"].tolist()
             kinds = pdf["kind"].tolist()
@@ -167,6 +179,7 @@ def _make_folder(speed_window_ms: int, collision_window_ms: int, emit: str):
                     current = k
                     fold = BallFold(speed_window_ms, collision_window_ms)
                     last_order = None
+                    applied = 0
                 if kinds[i] == 0:
                     r = pdf.iloc[i]
                     fold.load(
@@ -199,17 +212,19 @@ def _make_folder(speed_window_ms: int, collision_window_ms: int, emit: str):
                     out["collisionsCount30s"].append(n)
                     out["seq"].append(order[0])
                     out["side"].append(order[1])
+                    if ordinal:
+                        applied += 1
+                        out["_k"].append(applied)
             if want_rows and out["seq"]:
-                frame = pd.DataFrame(out)
                 if emit == "both":
-                    frame["record"] = "row"
-                yield frame.reindex(columns=out_cols)
+                    out["record"] = ["row"] * len(out["seq"])
+                yield _frame(out, out_cols)
             if pending_states:
-                yield pd.DataFrame(pending_states).reindex(columns=out_cols)
+                yield _frame(pending_states, out_cols)
                 pending_states.clear()
         finish()
         if pending_states:
-            yield pd.DataFrame(pending_states).reindex(columns=out_cols)
+            yield _frame(pending_states, out_cols)
 
     return run
 
@@ -220,6 +235,7 @@ def run_fold(
     speed_window_ms: int = SPEED_WINDOW_MS,
     collision_window_ms: int = COLLISION_WINDOW_MS,
     emit: str = "rows",
+    ordinal: bool = False,
 ) -> DataFrame:
     """Apply every ball's updates in arrival order; see the module docstring.
 
@@ -228,13 +244,15 @@ def run_fold(
     told apart by ``record``.
     """
     schema = {"rows": ANALYTICS, "state": BALL_STATE, "both": BOTH}[emit]
+    if ordinal and emit == "rows":
+        schema = T.StructType(list(ANALYTICS.fields) + [T.StructField("_k", T.LongType())])
     feed = (
         _fold_input(updates, states)
         .repartition(*BALL)
         .sortWithinPartitions(*BALL, "kind", "seq", "side")
     )
     return feed.mapInPandas(
-        _make_folder(int(speed_window_ms), int(collision_window_ms), emit), schema
+        _make_folder(int(speed_window_ms), int(collision_window_ms), emit, ordinal), schema
     )
 
 
@@ -243,9 +261,12 @@ def arrival_analytics(
     states: DataFrame | None = None,
     speed_window_ms: int = SPEED_WINDOW_MS,
     collision_window_ms: int = COLLISION_WINDOW_MS,
+    ordinal: bool = False,
 ) -> DataFrame:
-    """One analytics row per update, applying each ball's updates in arrival order."""
-    return run_fold(updates, states, speed_window_ms, collision_window_ms, "rows")
+    """One analytics row per update, applying each ball's updates in arrival order.
+
+    With ``ordinal``, adds ``_k``: the update's position in its ball's arrival order."""
+    return run_fold(updates, states, speed_window_ms, collision_window_ms, "rows", ordinal)
 
 
 def rebuild_states(

@@ -54,11 +54,14 @@ def event_time_analytics(
     speed_window_ms: int = SPEED_WINDOW_MS,
     collision_window_ms: int = COLLISION_WINDOW_MS,
     bucket_ms: int | None = None,
+    ordinal: bool = False,
 ) -> DataFrame:
     """Analytics row for every update (see the module docstring).
 
     ``updates`` has the columns of :data:`kinemetrics.schemas.UPDATE`. Returns the
-    columns of :data:`kinemetrics.schemas.ANALYTICS`, one row per input row.
+    columns of :data:`kinemetrics.schemas.ANALYTICS`, one row per input row. With
+    ``ordinal``, adds ``_k``, which orders copies of one update (equal timestampMs, seq
+    and side) the way they were applied.
     """
     ws, wc = int(speed_window_ms), int(collision_window_ms)
     if ws < 0 or wc < 0:
@@ -176,6 +179,7 @@ def event_time_analytics(
         n_speed.alias("n_speed"),
         sum_speed.alias("sum_speed"),
         n_coll.alias("n_coll"),
+        F.count(F.lit(1)).over(upto).alias("_k"),
     ).where(F.col("own"))
 
     return result.select(
@@ -193,7 +197,8 @@ def event_time_analytics(
         F.col("n_coll").cast("bigint").alias("collisionsCount30s"),
         "seq",
         "side",
-    ).select(*ANALYTICS_COLUMNS)
+        "_k",
+    ).select(*ANALYTICS_COLUMNS, *(["_k"] if ordinal else []))
 
 
 def latest_snapshot_by(analytics: DataFrame, order_cols: list[str]) -> DataFrame:
@@ -203,8 +208,11 @@ def latest_snapshot_by(analytics: DataFrame, order_cols: list[str]) -> DataFrame
     per task and no task ever holds a ball's rows together.
     """
     metrics = [c for c in ANALYTICS_COLUMNS if c not in BALL]
+    # Copies of one update tie on the order columns; _k (when present) picks the copy
+    # applied last.
+    order = list(order_cols) + (["_k"] if "_k" in analytics.columns else [])
     picked = analytics.groupBy(*BALL).agg(
-        F.max_by(F.struct(*metrics), F.struct(*order_cols)).alias("r")
+        F.max_by(F.struct(*metrics), F.struct(*order)).alias("r")
     )
     return picked.select(*BALL, *[F.col(f"r.{c}").alias(c) for c in metrics])
 
@@ -218,17 +226,14 @@ def first_peak(
     relative distance of the peak count as reaching it. Two grouped aggregations and a
     join on the ball, no window over a whole ball.
     """
-    peaks = analytics.groupBy(*BALL).agg(F.max(metric).alias("peak"))
-    # Null-safe join: null ids are a ball of their own.
-    cond = [analytics[c].eqNullSafe(peaks[c]) for c in BALL]
-    joined = analytics.join(peaks, cond, "inner").select(
-        *[analytics[c] for c in BALL],
-        peaks["peak"],
-        analytics[metric].alias("value"),
-        "timestampMs",
-        "seq",
-        "side",
+    peaks = analytics.groupBy(*BALL).agg(F.max(metric).alias("peak")).select(
+        *[F.col(c).alias(f"_p_{c}") for c in BALL], "peak"
     )
+    # Null-safe join: null ids are a ball of their own.
+    cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in BALL]
+    joined = analytics.select(
+        *BALL, F.col(metric).alias("value"), "timestampMs", "seq", "side"
+    ).join(peaks, cond, "inner")
     if rel_tol > 0:
         reach = F.col("value") >= F.col("peak") - F.lit(rel_tol) * F.greatest(
             F.abs(F.col("peak")), F.lit(1e-300)
