@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +33,11 @@ from kinemetrics.schemas import (
     COLLISION_WINDOW_MS,
     SPEED_WINDOW_MS,
 )
+from kinemetrics.workers import ship_by_value
 
 BALL = ["sessionId", "ballId"]
 
+
 # Layout of the rows fed to the fold: updates (kind 1) and optional seed states (kind 0).
 _FOLD_INPUT = [
     "sessionId",
@@ -134,6 +137,25 @@ def _frame(records: dict | list, out_cols: list[str]) -> pd.DataFrame:
     return frame[out_cols]
 
 
+def _segments(sessions, balls):
+    """Start offsets of the runs of equal (sessionId, ballId) in a sorted batch (null = null)."""
+    def changed(col):
+        prev = col.shift()
+        return col.ne(prev) & ~(col.isna() & prev.isna())
+
+    flags = (changed(sessions) | changed(balls)).to_numpy()
+    flags[0] = True
+    return np.flatnonzero(flags).tolist() + [len(flags)]
+
+
+def _check_order(seq, side):
+    """Rows of one ball must arrive in (seq, side) order."""
+    if len(seq) > 1:
+        ds = np.diff(seq)
+        if (ds < 0).any() or ((ds == 0) & (np.diff(side) < 0)).any():
+            raise RuntimeError("ball updates reached the fold out of (seq, side) order")
+
+
 def _make_folder(speed_window_ms: int, collision_window_ms: int, emit: str, ordinal: bool = False):
     """Build the mapInPandas function; ``emit`` is 'rows', 'state' or 'both'."""
     want_rows = emit in ("rows", "both")
@@ -147,84 +169,97 @@ def _make_folder(speed_window_ms: int, collision_window_ms: int, emit: str, ordi
         out_cols = [f.name for f in BOTH.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None  # (sessionId, ballId) being folded
+        current = None  # (sessionId, ballId) being folded, carried across batches
         fold = None
-        last_order = None
-        pending_states: list[dict] = []
-
-        def finish():
-            if want_state and fold is not None and fold.clock is not None:
-                rec = _state_record(fold, current[0], current[1])
-                if emit == "both":
-                    rec["record"] = "state"
-                pending_states.append(rec)
-
         applied = 0
+        last_order = None
         for pdf in batches:
-            out = {c: [] for c in row_cols} if want_rows else None
-            sess = pdf["sessionId"].tolist()
-            balls = pdf["ballId"].tolist()
-            kinds = pdf["kind"].tolist()
-            seqs = pdf["seq"].tolist()
-            sides = pdf["side"].tolist()
-            tss = pdf["timestampMs"].tolist()
+            if len(pdf) == 0:
+                continue
+            sess = pdf["sessionId"]
+            balls = pdf["ballId"]
+            sess_v = sess.to_numpy(dtype=object)
+            ball_v = balls.to_numpy(dtype=object)
+            kinds = pdf["kind"].to_numpy()
+            seqs = pdf["seq"].to_numpy()
+            sides = pdf["side"].to_numpy()
+            times = pdf["timestampMs"].tolist()
+            cols = pdf["collision"].tolist()
             xs = pdf["x"].tolist()
             ys = pdf["y"].tolist()
             sps = pdf["speed"].tolist()
-            cols = pdf["collision"].tolist()
-            for i in range(len(kinds)):
-                k = (sess[i], balls[i])
-                if k != current:
-                    finish()
-                    current = k
+            take, avg_all, cnt_all, x_all, y_all, s_all, k_all = [], [], [], [], [], [], []
+            states = []
+            bounds = _segments(sess, balls)
+            for lo, hi in zip(bounds[:-1], bounds[1:]):
+                key = (sess_v[lo], ball_v[lo])
+                if key != current:
+                    if want_state and fold is not None and fold.clock is not None:
+                        states.append(_state_record(fold, current[0], current[1]))
+                    current = key
                     fold = BallFold(speed_window_ms, collision_window_ms)
-                    last_order = None
                     applied = 0
-                if kinds[i] == 0:
-                    r = pdf.iloc[i]
+                    last_order = None
+                start = lo
+                while start < hi and kinds[start] == 0:
+                    r = pdf.iloc[start]
                     fold.load(
-                        r["s_clock"],
-                        r["s_x"],
-                        r["s_y"],
-                        r["s_speed"],
-                        list(r["s_sample_times"]),
-                        list(r["s_sample_speeds"]),
+                        r["s_clock"], r["s_x"], r["s_y"], r["s_speed"],
+                        list(r["s_sample_times"]), list(r["s_sample_speeds"]),
                         list(r["s_collision_times"]),
                     )
+                    start += 1
+                if start >= hi:
                     continue
-                order = (int(seqs[i]), int(sides[i]))
-                if last_order is not None and order < last_order:
+                seg_seq = seqs[start:hi].astype(np.int64)
+                seg_side = sides[start:hi].astype(np.int64)
+                _check_order(seg_seq, seg_side)
+                first = (int(seg_seq[0]), int(seg_side[0]))
+                if last_order is not None and first < last_order:
                     raise RuntimeError("ball updates reached the fold out of (seq, side) order")
-                last_order = order
-                t = int(tss[i])
-                if cols[i]:
-                    avg, n = fold.apply(t, True)
-                else:
-                    avg, n = fold.apply(t, False, xs[i], ys[i], sps[i])
+                last_order = (int(seg_seq[-1]), int(seg_side[-1]))
+                avg, cnt, lx, ly, ls = fold.apply_many(
+                    times[start:hi], cols[start:hi], xs[start:hi], ys[start:hi], sps[start:hi]
+                )
                 if want_rows:
-                    out["sessionId"].append(k[0])
-                    out["ballId"].append(k[1])
-                    out["timestampMs"].append(t)
-                    out["latestX"].append(fold.x)
-                    out["latestY"].append(fold.y)
-                    out["currentSpeed"].append(fold.speed)
-                    out["avgSpeed10s"].append(avg)
-                    out["collisionsCount30s"].append(n)
-                    out["seq"].append(order[0])
-                    out["side"].append(order[1])
+                    take.append(np.arange(start, hi))
+                    avg_all += avg
+                    cnt_all += cnt
+                    x_all += lx
+                    y_all += ly
+                    s_all += ls
                     if ordinal:
-                        applied += 1
-                        out["_k"].append(applied)
-            if want_rows and out["seq"]:
+                        k_all.append(np.arange(applied + 1, applied + 1 + hi - start))
+                applied += hi - start
+            if want_rows and take:
+                idx = np.concatenate(take)
+                out = {
+                    "sessionId": sess_v[idx],
+                    "ballId": ball_v[idx],
+                    "timestampMs": pdf["timestampMs"].to_numpy()[idx].astype(np.int64),
+                    "latestX": np.asarray(x_all, dtype=np.float64),
+                    "latestY": np.asarray(y_all, dtype=np.float64),
+                    "currentSpeed": np.asarray(s_all, dtype=np.float64),
+                    "avgSpeed10s": np.asarray(avg_all, dtype=np.float64),
+                    "collisionsCount30s": np.asarray(cnt_all, dtype=np.int64),
+                    "seq": seqs[idx].astype(np.int64),
+                    "side": sides[idx].astype(np.int32),
+                }
+                if ordinal:
+                    out["_k"] = np.concatenate(k_all).astype(np.int64)
                 if emit == "both":
-                    out["record"] = ["row"] * len(out["seq"])
+                    out["record"] = np.full(len(idx), "row", dtype=object)
                 yield _frame(out, out_cols)
-            if pending_states:
-                yield _frame(pending_states, out_cols)
-                pending_states.clear()
-        finish()
-        if pending_states:
-            yield _frame(pending_states, out_cols)
+            if states:
+                if emit == "both":
+                    for rec in states:
+                        rec["record"] = "state"
+                yield _frame(states, out_cols)
+        if want_state and fold is not None and fold.clock is not None:
+            rec = _state_record(fold, current[0], current[1])
+            if emit == "both":
+                rec["record"] = "state"
+            yield _frame([rec], out_cols)
 
     return run
 
@@ -277,3 +312,7 @@ def rebuild_states(
 ) -> DataFrame:
     """The per-ball state after applying all updates (on top of ``states`` if given)."""
     return run_fold(updates, states, speed_window_ms, collision_window_ms, "state")
+
+
+# Tasks run this module's functions without importing the package.
+ship_by_value(__name__)

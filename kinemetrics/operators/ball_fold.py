@@ -18,10 +18,12 @@ from __future__ import annotations
 
 import math
 from collections import deque
+from kinemetrics.workers import ship_by_value
 
 SCALE = 10**12
 
 
+
 def to_units(speed: float) -> int:
     return int(round(speed * SCALE))
 
@@ -66,25 +68,49 @@ class BallFold:
 
     def apply(self, t: int, collision: bool, x=None, y=None, speed=None):
         """Apply one update and return (avg speed, collision count) after it."""
-        if collision:
-            self.collisions.append(t)
-        else:
-            self.x, self.y, self.speed = x, y, speed
-            u = to_units(speed)
-            self.speeds.append((t, speed, u))
-            self.units += u
-        self.clock = t
-        speeds = self.speeds
-        limit = t - self.speed_window
-        while speeds and speeds[0][0] < limit:
-            self.units -= speeds.popleft()[2]
-        collisions = self.collisions
-        limit = t - self.collision_window
-        while collisions and collisions[0] < limit:
-            collisions.popleft()
-        n = len(speeds)
-        avg = self.units / (n * SCALE) if n else 0.0
-        return avg, len(collisions)
+        avg, count, _, _, _ = self.apply_many([t], [collision], [x], [y], [speed])
+        return avg[0], count[0]
+
+    def apply_many(self, times, collisions, xs, ys, speeds):
+        """Apply a run of updates in order.
+
+        Returns five lists, one entry per update: mean speed, collision count, latest x,
+        latest y and current speed after it.
+        """
+        queue = self.speeds
+        hits = self.collisions
+        speed_window = self.speed_window
+        collision_window = self.collision_window
+        units = self.units
+        x, y, speed = self.x, self.y, self.speed
+        clock = self.clock
+        avg_out, count_out, x_out, y_out, speed_out = [], [], [], [], []
+        for t, is_collision, xv, yv, sv in zip(times, collisions, xs, ys, speeds):
+            t = int(t)
+            if is_collision:
+                hits.append(t)
+            else:
+                x, y, speed = float(xv), float(yv), float(sv)
+                u = int(round(speed * SCALE))
+                queue.append((t, speed, u))
+                units += u
+            limit = t - speed_window
+            while queue and queue[0][0] < limit:
+                units -= queue.popleft()[2]
+            limit = t - collision_window
+            while hits and hits[0] < limit:
+                hits.popleft()
+            n = len(queue)
+            avg_out.append(units / (n * SCALE) if n else 0.0)
+            count_out.append(len(hits))
+            x_out.append(x)
+            y_out.append(y)
+            speed_out.append(speed)
+            clock = t
+        self.units = units
+        self.x, self.y, self.speed = x, y, speed
+        self.clock = clock
+        return avg_out, count_out, x_out, y_out, speed_out
 
     def sample_times(self):
         return [s[0] for s in self.speeds]
@@ -97,3 +123,7 @@ class BallFold:
 
     def exact_sum(self) -> float:
         return math.fsum(s[1] for s in self.speeds)
+
+
+# Tasks run this module's functions without importing the package.
+ship_by_value(__name__)

@@ -21,6 +21,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kinemetrics.operators.ball_fold import BallFold
 from kinemetrics.schemas import ANALYTICS, ANALYTICS_COLUMNS, COLLISION_WINDOW_MS, SPEED_WINDOW_MS
+from kinemetrics.workers import ship_by_value
+
 
 STATE = T.StructType(
     [
@@ -48,33 +50,30 @@ def _stateful_fold(speed_window_ms: int, collision_window_ms: int):
             clock, x, y, speed, st, ss, ct, applied = state.get
             fold.load(clock, x, y, speed, list(st), list(ss), list(ct))
         session, ball = key
-        out = {c: [] for c in ANALYTICS_COLUMNS + ["_k"]}
-        for t, col, x, y, sp, seq, side in zip(
+        avg, cnt, lx, ly, ls = fold.apply_many(
             pdf["timestampMs"].tolist(),
             pdf["collision"].tolist(),
             pdf["x"].tolist(),
             pdf["y"].tolist(),
             pdf["speed"].tolist(),
-            pdf["seq"].tolist(),
-            pdf["side"].tolist(),
-        ):
-            t = int(t)
-            if col:
-                avg, n = fold.apply(t, True)
-            else:
-                avg, n = fold.apply(t, False, x, y, sp)
-            applied += 1
-            out["sessionId"].append(session)
-            out["ballId"].append(ball)
-            out["timestampMs"].append(t)
-            out["latestX"].append(fold.x)
-            out["latestY"].append(fold.y)
-            out["currentSpeed"].append(fold.speed)
-            out["avgSpeed10s"].append(avg)
-            out["collisionsCount30s"].append(n)
-            out["seq"].append(int(seq))
-            out["side"].append(int(side))
-            out["_k"].append(applied)
+        )
+        m = len(pdf)
+        out = pd.DataFrame(
+            {
+                "sessionId": [session] * m,
+                "ballId": [ball] * m,
+                "timestampMs": pdf["timestampMs"].to_numpy().astype("int64"),
+                "latestX": lx,
+                "latestY": ly,
+                "currentSpeed": ls,
+                "avgSpeed10s": avg,
+                "collisionsCount30s": cnt,
+                "seq": pdf["seq"].to_numpy().astype("int64"),
+                "side": pdf["side"].to_numpy().astype("int32"),
+                "_k": list(range(applied + 1, applied + m + 1)),
+            }
+        )
+        applied += m
         state.update(
             (
                 fold.clock,
@@ -87,7 +86,7 @@ def _stateful_fold(speed_window_ms: int, collision_window_ms: int):
                 applied,
             )
         )
-        yield pd.DataFrame(out)
+        yield out
 
     return fold_group
 
@@ -109,3 +108,7 @@ def stream_ball_analytics(
         "append",
         GroupStateTimeout.NoTimeout,
     )
+
+
+# Tasks run this module's functions without importing the package.
+ship_by_value(__name__)
