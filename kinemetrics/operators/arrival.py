@@ -69,7 +69,9 @@ BOTH = T.StructType(
 
 
 def _fold_input(updates: DataFrame, states: DataFrame | None) -> DataFrame:
-    ups = updates.select(
+    """Rows fed to the fold. Seed-state columns are only carried when there are seeds:
+    all-null array columns would still cost Arrow conversion on every row."""
+    base = [
         *BALL,
         F.lit(1).alias("kind"),
         "seq",
@@ -79,6 +81,11 @@ def _fold_input(updates: DataFrame, states: DataFrame | None) -> DataFrame:
         "y",
         "speed",
         "collision",
+    ]
+    if states is None:
+        return updates.select(*base)
+    ups = updates.select(
+        *base,
         F.lit(None).cast("bigint").alias("s_clock"),
         F.lit(None).cast("double").alias("s_x"),
         F.lit(None).cast("double").alias("s_y"),
@@ -87,8 +94,6 @@ def _fold_input(updates: DataFrame, states: DataFrame | None) -> DataFrame:
         F.lit(None).cast("array<double>").alias("s_sample_speeds"),
         F.lit(None).cast("array<bigint>").alias("s_collision_times"),
     )
-    if states is None:
-        return ups
     seeds = states.select(
         *BALL,
         F.lit(0).alias("kind"),
