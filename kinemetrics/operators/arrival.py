@@ -94,16 +94,19 @@ def _fold_input(updates: DataFrame, states: DataFrame | None) -> DataFrame:
         F.lit(None).cast("array<double>").alias("s_sample_speeds"),
         F.lit(None).cast("array<bigint>").alias("s_collision_times"),
     )
+    # Seed rows are told apart by kind; their update columns hold placeholders rather
+    # than nulls, because a null would turn the whole column into floating point on its
+    # way to pandas, and seq values do not fit a double exactly.
     seeds = states.select(
         *BALL,
         F.lit(0).alias("kind"),
-        F.lit(None).cast("bigint").alias("seq"),
-        F.lit(None).cast("int").alias("side"),
-        F.lit(None).cast("bigint").alias("timestampMs"),
-        F.lit(None).cast("double").alias("x"),
-        F.lit(None).cast("double").alias("y"),
-        F.lit(None).cast("double").alias("speed"),
-        F.lit(None).cast("boolean").alias("collision"),
+        F.lit(-(2**63)).cast("bigint").alias("seq"),
+        F.lit(0).cast("int").alias("side"),
+        F.lit(0).cast("bigint").alias("timestampMs"),
+        F.lit(0.0).alias("x"),
+        F.lit(0.0).alias("y"),
+        F.lit(0.0).alias("speed"),
+        F.lit(False).alias("collision"),
         F.col("latestTimestampMs").alias("s_clock"),
         F.col("latestX").alias("s_x"),
         F.col("latestY").alias("s_y"),
