@@ -37,6 +37,9 @@ from kinemetrics.workers import ship_by_value
 
 BALL = ["sessionId", "ballId"]
 
+# Balls with at least this many updates are folded in parallel chunks.
+DEFAULT_ROWS_PER_CHUNK = 1_000_000
+
 
 # Layout of the rows fed to the fold: updates (kind 1) and optional seed states (kind 0).
 _FOLD_INPUT = [
@@ -279,13 +282,28 @@ def run_fold(
     collision_window_ms: int = COLLISION_WINDOW_MS,
     emit: str = "rows",
     ordinal: bool = False,
+    rows_per_chunk: int | None = None,
 ) -> DataFrame:
     """Apply every ball's updates in arrival order; see the module docstring.
 
+    With ``rows_per_chunk``, balls with at least that many updates are folded in
+    parallel chunks of about that many rows overall (see ``arrival_parallel``); the
+    result is the same.
+
     ``emit='rows'`` gives one analytics row per update, ``'state'`` one state row per ball
     (every ball with updates or a seed state), ``'both'`` the two kinds in one table
     told apart by ``record``.
     """
+    if rows_per_chunk and emit in ("rows", "state"):
+        from kinemetrics.operators.arrival_parallel import busiest_ball_rows, parallel_fold
+
+        if busiest_ball_rows(updates) >= rows_per_chunk:
+            out = parallel_fold(
+                updates, states, speed_window_ms, collision_window_ms, rows_per_chunk, emit
+            )
+            if emit == "rows" and not ordinal:
+                out = out.drop("_k")
+            return out
     schema = {"rows": ANALYTICS, "state": BALL_STATE, "both": BOTH}[emit]
     if ordinal and emit == "rows":
         schema = T.StructType(list(ANALYTICS.fields) + [T.StructField("_k", T.LongType())])
@@ -305,11 +323,15 @@ def arrival_analytics(
     speed_window_ms: int = SPEED_WINDOW_MS,
     collision_window_ms: int = COLLISION_WINDOW_MS,
     ordinal: bool = False,
+    rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
     """One analytics row per update, applying each ball's updates in arrival order.
 
-    With ``ordinal``, adds ``_k``: the update's position in its ball's arrival order."""
-    return run_fold(updates, states, speed_window_ms, collision_window_ms, "rows", ordinal)
+    With ``ordinal``, adds ``_k``, which orders copies of one update (same seq and side)
+    the way they were applied."""
+    return run_fold(
+        updates, states, speed_window_ms, collision_window_ms, "rows", ordinal, rows_per_chunk
+    )
 
 
 def rebuild_states(
@@ -317,9 +339,11 @@ def rebuild_states(
     states: DataFrame | None = None,
     speed_window_ms: int = SPEED_WINDOW_MS,
     collision_window_ms: int = COLLISION_WINDOW_MS,
+    rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
 ) -> DataFrame:
     """The per-ball state after applying all updates (on top of ``states`` if given)."""
-    return run_fold(updates, states, speed_window_ms, collision_window_ms, "state")
+    return run_fold(updates, states, speed_window_ms, collision_window_ms, "state",
+                    rows_per_chunk=rows_per_chunk)
 
 
 # Tasks run this module's functions without importing the package.

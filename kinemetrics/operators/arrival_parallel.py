@@ -1,0 +1,391 @@
+"""The arrival-order fold, split across tasks for balls with many updates.
+
+The fold is sequential by definition: the state after an update depends on every earlier
+update of the ball. To spread one busy ball over many tasks, its updates are cut into
+chunks of consecutive ``seq`` ranges and each chunk is folded speculatively:
+
+1. Every chunk is folded in its own task, starting from an empty state and first
+   replaying the ball's previous chunk as a warm-up (without emitting rows). A queue
+   rebuilt from an empty start is always a suffix of the true queue, and once the two
+   agree they stay equal, so the warm-up usually reaches the true state.
+2. Each task reports the state after its warm-up and after its own rows. A chunk's rows
+   are exact when its warm-up state equals the previous chunk's final state and that
+   chunk is exact itself (the first chunk of a ball always is). This is checked with a
+   window over the small per-(ball, chunk) table.
+3. For a ball with a chunk that fails the check, the rows from that chunk on are folded
+   again sequentially, starting from the last verified state.
+
+The result is always exact; the speculation only decides how much of it runs in parallel.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from kinemetrics.operators.arrival import _check_order, _frame, _segments, run_fold
+from kinemetrics.operators.ball_fold import BallFold
+from kinemetrics.schemas import (
+    ANALYTICS,
+    ANALYTICS_COLUMNS,
+    BALL_STATE,
+    BALL_STATE_COLUMNS,
+    COLLISION_WINDOW_MS,
+    SPEED_WINDOW_MS,
+)
+from kinemetrics.workers import ship_by_value
+
+BALL = ["sessionId", "ballId"]
+
+_STATE_FIELDS = [
+    T.StructField("clock", T.LongType()),
+    T.StructField("x", T.DoubleType()),
+    T.StructField("y", T.DoubleType()),
+    T.StructField("speed", T.DoubleType()),
+    T.StructField("sample_times", T.ArrayType(T.LongType())),
+    T.StructField("sample_speeds", T.ArrayType(T.DoubleType())),
+    T.StructField("collision_times", T.ArrayType(T.LongType())),
+]
+_STATE_NAMES = [f.name for f in _STATE_FIELDS]
+
+# Output of the speculative pass: analytics rows (record 'row') and, per (ball, chunk),
+# the state after the warm-up ('warm') and after the chunk's own rows ('end').
+PASS_OUTPUT = T.StructType(
+    list(ANALYTICS.fields)
+    + [
+        T.StructField("_k", T.LongType()),
+        T.StructField("chunk", T.LongType()),
+        T.StructField("record", T.StringType()),
+    ]
+    + _STATE_FIELDS
+)
+_PASS_COLUMNS = [f.name for f in PASS_OUTPUT.fields]
+
+
+def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner", ge: str | None = None) -> DataFrame:
+    """Join on ``keys`` with null equal to null (ball ids), keeping the left key columns.
+
+    The right side's keys are renamed first, so that frames derived from one another
+    can be joined. With ``ge``, that key matches when left >= right instead of equal.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        if k == ge:
+            c = F.col(k) >= F.col(f"_r_{k}")
+        elif k in BALL:
+            c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        else:
+            c = F.col(k) == F.col(f"_r_{k}")
+        cond = c if cond is None else cond & c
+    joined = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return joined
+    return joined.drop(*[f"_r_{k}" for k in keys])
+
+
+def _state_values(fold: BallFold) -> dict:
+    return {
+        "clock": fold.clock,
+        "x": fold.x,
+        "y": fold.y,
+        "speed": fold.speed,
+        "sample_times": fold.sample_times(),
+        "sample_speeds": fold.sample_speeds(),
+        "collision_times": fold.collision_times(),
+    }
+
+
+def _make_chunk_folder(speed_window_ms: int, collision_window_ms: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current = None
+        fold = None
+        applied = 0
+        warm_done = False
+        last_order = None
+        pending: list[dict] = []
+
+        def close():
+            if current is not None:
+                if not warm_done:
+                    pending.append({**_state_values(fold), "record": "warm"})
+                    pending[-1].update(sessionId=current[0], ballId=current[1], chunk=current[2])
+                rec = {**_state_values(fold), "record": "end"}
+                rec.update(sessionId=current[0], ballId=current[1], chunk=current[2])
+                pending.append(rec)
+
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            sess, balls = pdf["sessionId"], pdf["ballId"]
+            sess_v = sess.to_numpy(dtype=object)
+            ball_v = balls.to_numpy(dtype=object)
+            chunks = pdf["chunk"].to_numpy()
+            kinds = pdf["kind"].to_numpy()
+            roles = pdf["role"].to_numpy()
+            seqs = pdf["seq"].to_numpy()
+            sides = pdf["side"].to_numpy()
+            times = pdf["timestampMs"].tolist()
+            cols = pdf["collision"].tolist()
+            xs, ys, sps = pdf["x"].tolist(), pdf["y"].tolist(), pdf["speed"].tolist()
+            chunk_change = np.flatnonzero(np.diff(chunks) != 0) + 1
+            bounds = sorted(set(_segments(sess, balls)) | set(chunk_change.tolist()))
+            take, avg_all, cnt_all, x_all, y_all, s_all, k_all, c_all = [], [], [], [], [], [], [], []
+            for lo, hi in zip(bounds[:-1], bounds[1:]):
+                key = (sess_v[lo], ball_v[lo], int(chunks[lo]))
+                if key != current:
+                    close()
+                    current = key
+                    fold = BallFold(speed_window_ms, collision_window_ms)
+                    applied = 0
+                    warm_done = False
+                    last_order = None
+                start = lo
+                while start < hi and kinds[start] == 0:
+                    r = pdf.iloc[start]
+                    fold.load(
+                        r["s_clock"], r["s_x"], r["s_y"], r["s_speed"],
+                        list(r["s_sample_times"]), list(r["s_sample_speeds"]),
+                        list(r["s_collision_times"]),
+                    )
+                    start += 1
+                if start >= hi:
+                    continue
+                _check_order(seqs[start:hi].astype(np.int64), sides[start:hi].astype(np.int64))
+                first = (int(seqs[start]), int(sides[start]))
+                if last_order is not None and first < last_order:
+                    raise RuntimeError("ball updates reached the fold out of (seq, side) order")
+                last_order = (int(seqs[hi - 1]), int(sides[hi - 1]))
+                # Warm-up rows (role 0) sort before the chunk's own rows (role 1).
+                own_from = start + int(np.searchsorted(roles[start:hi], 1, side="left"))
+                if own_from > start:
+                    fold.apply_many(times[start:own_from], cols[start:own_from], xs[start:own_from],
+                                    ys[start:own_from], sps[start:own_from])
+                if own_from < hi:
+                    if not warm_done:
+                        rec = {**_state_values(fold), "record": "warm"}
+                        rec.update(sessionId=key[0], ballId=key[1], chunk=key[2])
+                        pending.append(rec)
+                        warm_done = True
+                    avg, cnt, lx, ly, ls = fold.apply_many(
+                        times[own_from:hi], cols[own_from:hi], xs[own_from:hi], ys[own_from:hi],
+                        sps[own_from:hi],
+                    )
+                    n = hi - own_from
+                    take.append(np.arange(own_from, hi))
+                    avg_all += avg
+                    cnt_all += cnt
+                    x_all += lx
+                    y_all += ly
+                    s_all += ls
+                    k_all.append(np.arange(applied + 1, applied + 1 + n))
+                    c_all.append(np.full(n, key[2], dtype=np.int64))
+                    applied += n
+            if take:
+                idx = np.concatenate(take)
+                out = {
+                    "sessionId": sess_v[idx],
+                    "ballId": ball_v[idx],
+                    "timestampMs": pdf["timestampMs"].to_numpy()[idx].astype(np.int64),
+                    "latestX": np.asarray(x_all, dtype=np.float64),
+                    "latestY": np.asarray(y_all, dtype=np.float64),
+                    "currentSpeed": np.asarray(s_all, dtype=np.float64),
+                    "avgSpeed10s": np.asarray(avg_all, dtype=np.float64),
+                    "collisionsCount30s": np.asarray(cnt_all, dtype=np.int64),
+                    "seq": seqs[idx].astype(np.int64),
+                    "side": sides[idx].astype(np.int32),
+                    "_k": np.concatenate(k_all).astype(np.int64),
+                    "chunk": np.concatenate(c_all),
+                    "record": np.full(len(idx), "row", dtype=object),
+                }
+                yield _frame(out, _PASS_COLUMNS)
+            if pending:
+                yield _frame(pending, _PASS_COLUMNS)
+                pending.clear()
+        close()
+        if pending:
+            yield _frame(pending, _PASS_COLUMNS)
+
+    return run
+
+
+def _as_state_table(df: DataFrame) -> DataFrame:
+    """Rows of (ball, state values) in the stored-state layout, to seed a fold."""
+    return df.select(
+        F.concat(F.coalesce("sessionId", F.lit("null")), F.lit("|"), F.coalesce("ballId", F.lit("null"))).alias("key"),
+        *BALL,
+        F.col("clock").alias("latestTimestampMs"),
+        F.col("x").alias("latestX"),
+        F.col("y").alias("latestY"),
+        F.col("speed").alias("currentSpeed"),
+        F.arrays_zip(
+            F.col("sample_times").alias("timestampMs"), F.col("sample_speeds").alias("speed")
+        ).cast(BALL_STATE["speedSamples"].dataType).alias("speedSamples"),
+        F.col("collision_times").alias("collisionTimestamps"),
+        F.lit(0.0).alias("speedSum10s"),
+    )
+
+
+def ball_chunks(updates: DataFrame, rows_per_chunk: int) -> DataFrame:
+    """Per ball: first seq and chunk width. A ball with at least ``rows_per_chunk``
+    updates is cut into that many rows per chunk on average, over its own seq range; any
+    other ball is one chunk."""
+    stats = updates.groupBy(*BALL).agg(
+        F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n")
+    )
+    span = F.col("hi") - F.col("lo") + F.lit(1)
+    pieces = F.ceil(F.col("n") / F.lit(int(rows_per_chunk)))
+    width = F.when(F.col("n") >= F.lit(int(rows_per_chunk)), F.ceil(span / pieces)).otherwise(span)
+    return stats.select(*BALL, "lo", F.greatest(width, F.lit(1)).cast("bigint").alias("width"))
+
+
+def busiest_ball_rows(updates: DataFrame) -> int:
+    """Number of updates of the busiest ball (one small aggregate read by the driver)."""
+    r = updates.groupBy(*BALL).count().agg(F.max("count")).first()
+    return int(r[0] or 0)
+
+
+def speculative_fold(
+    updates: DataFrame,
+    states: DataFrame | None,
+    speed_window_ms: int,
+    collision_window_ms: int,
+    rows_per_chunk: int,
+):
+    """The speculative pass. Returns (pass output, chunked updates, groups) where groups
+    has one row per (ball, chunk) with ``is_first``."""
+    u = _join(updates, ball_chunks(updates, rows_per_chunk), BALL).withColumn(
+        "chunk", F.expr("(seq - lo) div width")
+    )
+    per_chunk = u.select(*BALL, "chunk").dropDuplicates()
+    by_chunk = Window.partitionBy(*BALL).orderBy("chunk")
+    chunk_map = per_chunk.select(
+        *BALL,
+        "chunk",
+        F.lead("chunk").over(by_chunk).alias("next_chunk"),
+        (F.row_number().over(by_chunk) == 1).alias("is_first"),
+    )
+    routed = _join(u, chunk_map, [*BALL, "chunk"]).select(*updates.columns, "chunk", "next_chunk")
+    groups = chunk_map.select(*BALL, "chunk", "is_first")
+
+    cols = ["seq", "side", "timestampMs", "x", "y", "speed", "collision"]
+    own = routed.select(*BALL, "chunk", F.lit(1).alias("kind"), F.lit(1).alias("role"), *cols)
+    warm = routed.where(F.col("next_chunk").isNotNull()).select(
+        *BALL, F.col("next_chunk").alias("chunk"), F.lit(1).alias("kind"), F.lit(0).alias("role"), *cols
+    )
+    feed = own.unionByName(warm)
+    if states is not None:
+        seed_cols = {
+            "s_clock": "bigint", "s_x": "double", "s_y": "double", "s_speed": "double",
+            "s_sample_times": "array<bigint>", "s_sample_speeds": "array<double>",
+            "s_collision_times": "array<bigint>",
+        }
+        feed = feed.select("*", *[F.lit(None).cast(t).alias(c) for c, t in seed_cols.items()])
+        firsts = groups.where("is_first").select(*BALL, "chunk")
+        # Seeds of balls that have updates go to the ball's first group; the others are
+        # kept aside (they have nothing to fold).
+        seeded = _join(states, firsts, BALL).select(
+            *BALL,
+            "chunk",
+            F.lit(0).alias("kind"),
+            F.lit(0).alias("role"),
+            F.lit(-(2**63)).cast("bigint").alias("seq"),
+            F.lit(0).cast("int").alias("side"),
+            F.lit(0).cast("bigint").alias("timestampMs"),
+            F.lit(0.0).alias("x"),
+            F.lit(0.0).alias("y"),
+            F.lit(0.0).alias("speed"),
+            F.lit(False).alias("collision"),
+            F.col("latestTimestampMs").alias("s_clock"),
+            F.col("latestX").alias("s_x"),
+            F.col("latestY").alias("s_y"),
+            F.col("currentSpeed").alias("s_speed"),
+            F.transform("speedSamples", lambda s: s["timestampMs"]).alias("s_sample_times"),
+            F.transform("speedSamples", lambda s: s["speed"]).alias("s_sample_speeds"),
+            F.col("collisionTimestamps").alias("s_collision_times"),
+        )
+        feed = feed.unionByName(seeded)
+
+    speculative = (
+        feed.repartition(*BALL, "chunk")
+        .sortWithinPartitions(*BALL, "chunk", "kind", "seq", "side")
+        .mapInPandas(_make_chunk_folder(int(speed_window_ms), int(collision_window_ms)), PASS_OUTPUT)
+    )
+    return speculative, routed, groups
+
+
+def verified(speculative: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per (ball, chunk) group: whether its rows are exact, its end state and the true
+    state entering it (``prev_end``)."""
+    state = F.struct(*_STATE_NAMES)
+    warm = speculative.where(F.col("record") == "warm").select(*BALL, "chunk", state.alias("warm"))
+    end = speculative.where(F.col("record") == "end").select(*BALL, "chunk", state.alias("end"))
+    both = _join(warm, end, [*BALL, "chunk"])
+    table = _join(both, groups, [*BALL, "chunk"]).select(*BALL, "chunk", "warm", "end", "is_first")
+    by_chunk = Window.partitionBy(*BALL).orderBy("chunk")
+    prev_end = F.lag("end").over(by_chunk)
+    ok = F.col("is_first") | F.coalesce(F.col("warm") == prev_end, F.lit(False))
+    checked = table.select(*BALL, "chunk", "end", prev_end.alias("prev_end"), ok.cast("int").alias("ok"))
+    upto = by_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return checked.withColumn("exact", F.min("ok").over(upto) == 1)
+
+
+def parallel_fold(
+    updates: DataFrame,
+    states: DataFrame | None = None,
+    speed_window_ms: int = SPEED_WINDOW_MS,
+    collision_window_ms: int = COLLISION_WINDOW_MS,
+    rows_per_chunk: int = 1_000_000,
+    emit: str = "rows",
+) -> DataFrame:
+    """Arrival-order rows (``emit='rows'``, with ``_k``) or final states (``'state'``),
+    equal to :func:`kinemetrics.operators.arrival.run_fold`, folded in parallel chunks."""
+    speculative, routed, groups = speculative_fold(
+        updates, states, speed_window_ms, collision_window_ms, rows_per_chunk
+    )
+    checks = verified(speculative, groups)
+    first_bad = (
+        checks.where(~F.col("exact"))
+        .groupBy(*BALL)
+        .agg(F.min_by(F.struct("chunk", "prev_end"), F.col("chunk")).alias("b"))
+        .select(*BALL, F.col("b.chunk").alias("bad_chunk"), F.col("b.prev_end.*"))
+    )
+    fb = first_bad.select(*BALL, F.col("bad_chunk").alias("chunk"))
+    rest = _join(routed, fb, [*BALL, "chunk"], "left_semi", ge="chunk").select(*updates.columns)
+    seeds = _as_state_table(first_bad)
+
+    if emit == "rows":
+        good = checks.where("exact").select(*BALL, "chunk")
+        rows = speculative.where(F.col("record") == "row")
+        exact_rows = _join(rows, good, [*BALL, "chunk"], "left_semi").select(*ANALYTICS_COLUMNS, "_k")
+        redone = run_fold(rest, seeds, speed_window_ms, collision_window_ms, "rows", ordinal=True)
+        return exact_rows.unionByName(redone)
+
+    last = Window.partitionBy(*BALL).orderBy(F.col("chunk").desc())
+    ends = (
+        checks.withColumn("_last", F.row_number().over(last) == 1)
+        .where("_last AND exact")
+        .select(*BALL, F.col("end.*"))
+    )
+    exact_states = _as_state_table(ends).withColumn("speedSum10s", _exact_sum())
+    redone = run_fold(rest, seeds, speed_window_ms, collision_window_ms, "state")
+    out = exact_states.select(*BALL_STATE_COLUMNS).unionByName(redone)
+    if states is not None:
+        seen = groups.select(*BALL).dropDuplicates()
+        idle = _join(states, seen, BALL, "left_anti")
+        out = out.unionByName(idle.withColumn("speedSum10s", _exact_sum()).select(*BALL_STATE_COLUMNS))
+    return out
+
+
+def _exact_sum():
+    from kinemetrics.operators.state import exact_speed_sum
+
+    return exact_speed_sum("speedSamples")
+
+
+ship_by_value(__name__)

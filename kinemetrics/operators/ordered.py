@@ -12,17 +12,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def seq_chunk_width(df: DataFrame, seq: str = "seq", rows_per_chunk: int = 2_000_000) -> int:
+def seq_chunk_width(
+    df: DataFrame, seq: str = "seq", rows_per_chunk: int = 2_000_000, with_count: bool = False
+):
     """A width for cutting ``seq`` into chunks of about ``rows_per_chunk`` rows overall.
 
-    One small aggregate (min, max, count) read back to the driver.
+    One small aggregate (min, max, count) read back to the driver. With ``with_count``,
+    returns (width, number of chunks).
     """
     r = df.agg(F.min(seq).alias("lo"), F.max(seq).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if r is None or r["n"] == 0 or r["lo"] is None:
-        return 1
+        return (1, 1) if with_count else 1
     chunks = max(1, -(-int(r["n"]) // rows_per_chunk))
     span = int(r["hi"]) - int(r["lo"]) + 1
-    return max(1, -(-span // chunks))
+    width = max(1, -(-span // chunks))
+    return (width, chunks) if with_count else width
 
 
 def part_of(col: str, width: int) -> Column:

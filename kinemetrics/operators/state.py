@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from kinemetrics.schemas import COLLISION_WINDOW_MS, SPEED_WINDOW_MS
 
 BALL = ["sessionId", "ballId"]
-_EXACT = "decimal(38,12)"
+# Room for 18 integer digits; adding two of these fits without losing scale.
+_EXACT = "decimal(30,12)"
 
 
 def state_to_analytics(states: DataFrame) -> DataFrame:
@@ -29,8 +30,8 @@ def state_to_analytics(states: DataFrame) -> DataFrame:
 
 
 def exact_speed_sum(samples: str = "speedSamples"):
-    """Sum of held speeds, exact in DECIMAL(38,12); the plain double sum when a speed is
-    not finite or out of the decimal's range (it is then NaN or infinite anyway)."""
+    """Sum of held speeds, exact in DECIMAL(30,12); the plain double sum when a speed is
+    not finite or out of the decimal's range (it is then NaN, infinite or huge anyway)."""
     dec = F.aggregate(
         samples,
         F.lit(0).cast(_EXACT),
