@@ -105,6 +105,77 @@ def distance_travelled(position_updates: DataFrame, bucket_ms: int = 3_600_000)
     )
 
 
+def idle_gaps(updates: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+    """Per ball: the longest stretch of event time between two consecutive updates, and how
+    long the ball has been silent while its session kept reporting.
+
+    ``longest_gap_ms`` is null for a ball with a single update; ``gap_start_ms`` is where
+    the earliest longest gap starts. ``silent_tail_ms`` is the session's last update time
+    minus the ball's. Consecutive updates are paired inside hourly buckets with the latest
+    time of earlier buckets carried in, so a busy ball is spread over many tasks; the
+    session figure is a per-session aggregate joined to the per-ball one.
+    """
+    times = (
+        updates.select(*BALL, "timestampMs")
+        .where(F.col("timestampMs").isNotNull())
+        .withColumn("_part", part_of("timestampMs", bucket_ms))
+    )
+    with_prev = previous_value(
+        times, BALL, "_part", ["timestampMs"], F.col("timestampMs"), how="max", out="_prev"
+    )
+    gap = F.col("timestampMs") - F.col("_prev")
+    # The longest gap, the earliest one among equals: order by (gap, -end).
+    per_ball = with_prev.groupBy(*BALL).agg(
+        F.count(F.lit(1)).alias("updates"),
+        F.min("timestampMs").alias("first_ms"),
+        F.max("timestampMs").alias("last_ms"),
+        F.max_by(
+            F.struct(gap.alias("gap"), F.col("_prev").alias("start")),
+            F.when(gap.isNotNull(), F.struct(gap, -F.col("timestampMs"))),
+        ).alias("_g"),
+    )
+    sessions = times.groupBy(F.col("sessionId").alias("_s")).agg(
+        F.max("timestampMs").alias("_session_last")
+    )
+    joined = per_ball.join(sessions, per_ball["sessionId"].eqNullSafe(sessions["_s"]), "left")
+    return joined.select(
+        *BALL,
+        "updates",
+        "first_ms",
+        "last_ms",
+        F.col("_g.gap").alias("longest_gap_ms"),
+        F.col("_g.start").alias("gap_start_ms"),
+        (F.col("_session_last") - F.col("last_ms")).alias("silent_tail_ms"),
+    )
+
+
+def window_occupancy(analytics: DataFrame) -> DataFrame:
+    """Per ball: the most speed samples and collisions its trailing windows ever hold,
+    and the first update at which the speed samples peak -- the size of state a ball needs.
+
+    ``analytics`` is the event-time job's output with ``speedSamples``. One grouped
+    aggregation: the first peak is the row with the greatest (samples, -time, -seq, -side).
+    """
+    first_at = F.struct(
+        F.col("speedSamples"), -F.col("timestampMs"), -F.col("seq"), -F.col("side")
+    )
+    per_ball = analytics.groupBy(*BALL).agg(
+        F.count(F.lit(1)).alias("updates"),
+        F.max("speedSamples").alias("max_speed_samples"),
+        F.max("collisionsCount30s").alias("max_collisions"),
+        F.max_by(F.struct("timestampMs", "seq", "side"), first_at).alias("_at"),
+    )
+    return per_ball.select(
+        *BALL,
+        "updates",
+        "max_speed_samples",
+        F.col("_at.timestampMs").alias("peak_timestampMs"),
+        F.col("_at.seq").alias("peak_seq"),
+        F.col("_at.side").alias("peak_side"),
+        "max_collisions",
+    )
+
+
 def minute_of(col: str = "timestampMs", width: int = 60_000):
     return F.col(col) - F.pmod(F.col(col), F.lit(width))
 

@@ -55,13 +55,15 @@ def event_time_analytics(
     collision_window_ms: int = COLLISION_WINDOW_MS,
     bucket_ms: int | None = None,
     ordinal: bool = False,
+    samples: bool = False,
 ) -> DataFrame:
     """Analytics row for every update (see the module docstring).
 
     ``updates`` has the columns of :data:`kinemetrics.schemas.UPDATE`. Returns the
     columns of :data:`kinemetrics.schemas.ANALYTICS`, one row per input row. With
     ``ordinal``, adds ``_k``, which orders copies of one update (equal timestampMs, seq
-    and side) the way they were applied.
+    and side) the way they were applied. With ``samples``, adds ``speedSamples``: the
+    number of speed samples the mean speed is taken over.
     """
     ws, wc = int(speed_window_ms), int(collision_window_ms)
     if ws < 0 or wc < 0:
@@ -198,7 +200,12 @@ def event_time_analytics(
         "seq",
         "side",
         "_k",
-    ).select(*ANALYTICS_COLUMNS, *(["_k"] if ordinal else []))
+        F.col("n_speed").cast("bigint").alias("speedSamples"),
+    ).select(
+        *ANALYTICS_COLUMNS,
+        *(["_k"] if ordinal else []),
+        *(["speedSamples"] if samples else []),
+    )
 
 
 def latest_snapshot_by(analytics: DataFrame, order_cols: list[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinemetrics.functions.columns import ball_key
 from kinemetrics.functions.json_codec import encode_output
+from kinemetrics.operators import reports
 from kinemetrics.operators import updates as upd
 from kinemetrics.operators.arrival import arrival_analytics
 from kinemetrics.operators.quality import order_disagreement as disagreement
@@ -124,6 +125,13 @@ def peak_avg_speed_10s(spark: SparkSession, tables_dir: str) -> DataFrame:
     return first_peak(ball_analytics_batch(spark, tables_dir), "avgSpeed10s", rel_tol=1e-9)
 
 
+def window_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ball: the most speed samples and collisions held in its trailing windows, and
+    the first update at which the samples peak, to size per-ball state."""
+    rows = event_time_analytics(inputs.updates(spark, tables_dir), samples=True)
+    return reports.window_occupancy(rows)
+
+
 def order_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Updates whose analytics differ between event-time and arrival-order processing."""
     u = inputs.updates(spark, tables_dir)

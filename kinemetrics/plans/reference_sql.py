@@ -82,7 +82,9 @@ windowed AS (
         avg(r.speed) FILTER (WHERE NOT r.collision
                              AND r.timestampMs >= l.timestampMs - {speed_window_ms}) AS avg_speed,
         count(*) FILTER (WHERE r.collision
-                         AND r.timestampMs >= l.timestampMs - {collision_window_ms}) AS n_coll
+                         AND r.timestampMs >= l.timestampMs - {collision_window_ms}) AS n_coll,
+        count(*) FILTER (WHERE NOT r.collision
+                         AND r.timestampMs >= l.timestampMs - {speed_window_ms}) AS n_speed
     FROM u l JOIN u r
       ON l.sessionId IS NOT DISTINCT FROM r.sessionId
      AND l.ballId IS NOT DISTINCT FROM r.ballId
@@ -100,7 +102,7 @@ analytics AS (
         coalesce(c.ls, 0.0) AS currentSpeed,
         coalesce(w.avg_speed, 0.0) AS avgSpeed10s,
         w.n_coll AS collisionsCount30s,
-        c.seq, c.side, c.dup
+        c.seq, c.side, c.dup, w.n_speed AS speedSamples
     FROM carried c JOIN windowed w
       ON c.sessionId IS NOT DISTINCT FROM w.sessionId AND c.ballId IS NOT DISTINCT FROM w.ballId
      AND c.timestampMs = w.timestampMs AND c.seq = w.seq AND c.side = w.side AND c.dup = w.dup
@@ -151,6 +153,30 @@ FROM (
 ) WHERE rn = 1
 """
 
+# Per ball: the most speed samples and collisions held in the trailing windows, and the
+# first update (in time, seq, side order) holding the most samples.
+WINDOW_OCCUPANCY_SQL = event_time_sql() + """
+, occ AS (
+    SELECT sessionId, ballId, count(*) AS updates, max(speedSamples) AS max_speed_samples,
+           max(collisionsCount30s) AS max_collisions
+    FROM analytics GROUP BY sessionId, ballId
+),
+first_peak AS (
+    SELECT * FROM (
+        SELECT a.sessionId, a.ballId, a.timestampMs, a.seq, a.side,
+               row_number() OVER (PARTITION BY a.sessionId, a.ballId
+                                  ORDER BY a.timestampMs, a.seq, a.side) AS rn
+        FROM analytics a JOIN occ o
+          ON a.sessionId IS NOT DISTINCT FROM o.sessionId AND a.ballId IS NOT DISTINCT FROM o.ballId
+        WHERE a.speedSamples = o.max_speed_samples
+    ) WHERE rn = 1
+)
+SELECT o.sessionId, o.ballId, o.updates, o.max_speed_samples,
+       f.timestampMs AS peak_timestampMs, f.seq AS peak_seq, f.side AS peak_side, o.max_collisions
+FROM occ o JOIN first_peak f
+  ON o.sessionId IS NOT DISTINCT FROM f.sessionId AND o.ballId IS NOT DISTINCT FROM f.ballId
+"""
+
 # Arrival order: a recursive fold per ball over its updates numbered by (seq, side),
 # carrying both queues as lists. Trimming keeps each list from its first element that is
 # inside the window, so an old element behind a live head survives.
@@ -406,6 +432,37 @@ SELECT source, value, count(DISTINCT seq) AS seqs, min(seq) AS first_seq FROM (
 ) WHERE value IS NOT NULL GROUP BY source, value HAVING count(DISTINCT seq) > 1
 """
 
+# Per ball: longest event-time gap between consecutive updates (where the earliest such gap
+# starts) and the time from the ball's last update to its session's last update.
+BALL_IDLE_GAPS_SQL = UPDATES_CTE + """
+, g AS (
+    SELECT sessionId, ballId, timestampMs,
+           timestampMs - lag(timestampMs) OVER (PARTITION BY sessionId, ballId ORDER BY timestampMs) AS gap
+    FROM updates
+),
+per_ball AS (
+    SELECT sessionId, ballId, count(*) AS updates, min(timestampMs) AS first_ms,
+           max(timestampMs) AS last_ms, max(gap) AS longest_gap_ms
+    FROM g GROUP BY sessionId, ballId
+),
+starts AS (
+    SELECT g.sessionId, g.ballId, min(g.timestampMs - g.gap) AS gap_start_ms
+    FROM g JOIN per_ball p
+      ON g.sessionId IS NOT DISTINCT FROM p.sessionId AND g.ballId IS NOT DISTINCT FROM p.ballId
+    WHERE g.gap = p.longest_gap_ms
+    GROUP BY g.sessionId, g.ballId
+),
+sessions AS (
+    SELECT sessionId, max(timestampMs) AS session_last FROM updates GROUP BY sessionId
+)
+SELECT p.sessionId, p.ballId, p.updates, p.first_ms, p.last_ms, p.longest_gap_ms,
+       st.gap_start_ms, s.session_last - p.last_ms AS silent_tail_ms
+FROM per_ball p
+LEFT JOIN starts st
+  ON p.sessionId IS NOT DISTINCT FROM st.sessionId AND p.ballId IS NOT DISTINCT FROM st.ballId
+LEFT JOIN sessions s ON p.sessionId IS NOT DISTINCT FROM s.sessionId
+"""
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "position_updates": POSITION_UPDATES_SQL,
@@ -449,4 +506,6 @@ BY_QUERY = {
     "idle_balls": IDLE_BALLS_SQL,
     "redelivered_records": REDELIVERED_RECORDS_SQL,
     "repeated_payloads": REPEATED_PAYLOADS_SQL,
+    "window_occupancy": WINDOW_OCCUPANCY_SQL,
+    "ball_idle_gaps": BALL_IDLE_GAPS_SQL,
 }

@@ -52,3 +52,9 @@ def speed_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def active_balls_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per session and event-time hour: approximate number of distinct balls."""
     return reports.active_balls(inputs.updates(spark, tables_dir))
+
+
+def ball_idle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ball: longest event-time gap between updates and time silent at the end of its
+    session, to find balls that stopped reporting."""
+    return reports.idle_gaps(inputs.updates(spark, tables_dir))

@@ -9,6 +9,7 @@ import random
 import pytest
 
 from kinemetrics.operators.arrival import arrival_analytics
+from kinemetrics.operators.reports import idle_gaps, window_occupancy
 from kinemetrics.operators.updates import merge_updates
 from kinemetrics.operators.windows import event_time_analytics
 from kinemetrics.schemas import COLLISION_EVENT, POSITION_EVENT
@@ -122,3 +123,73 @@ def test_exact_sums_do_not_cancel(spark):
     for job in (event_time_analytics, arrival_analytics):
         rows = {r["seq"]: r for r in job(updates_of(spark, pos, [])).collect()}
         assert rows[2]["avgSpeed10s"] == pytest.approx(0.1, rel=1e-12)
+
+
+def _idle_gaps_by_definition(rows):
+    by_ball, session_last = {}, {}
+    for r in rows:
+        by_ball.setdefault((r["sessionId"], r["ballId"]), []).append(r["timestampMs"])
+        s = r["sessionId"]
+        session_last[s] = max(session_last.get(s, r["timestampMs"]), r["timestampMs"])
+    out = {}
+    for (s, b), ts in by_ball.items():
+        ts.sort()
+        gaps = [(ts[i] - ts[i - 1], ts[i - 1]) for i in range(1, len(ts))]
+        longest = max((g for g, _ in gaps), default=None)
+        start = min((st for g, st in gaps if g == longest), default=None)
+        out[(s, b)] = (len(ts), ts[0], ts[-1], longest, start, session_last[s] - ts[-1])
+    return out
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_idle_gaps_match_definition(spark, seed):
+    u = updates_of(spark, *generate(seed))
+    want = _idle_gaps_by_definition(as_dicts(u))
+    for bucket in (3_600_000, 20_000):
+        got = {
+            (r["sessionId"], r["ballId"]): (
+                r["updates"], r["first_ms"], r["last_ms"], r["longest_gap_ms"],
+                r["gap_start_ms"], r["silent_tail_ms"],
+            )
+            for r in idle_gaps(u, bucket_ms=bucket).collect()
+        }
+        assert got == want, (seed, bucket)
+
+
+def test_idle_gaps_single_update_has_no_gap(spark):
+    pos = [(1, "s", "a", 5_000, 0.0, 0.0, 1.0, 0.0), (2, "s", "b", 9_000, 0.0, 0.0, 1.0, 0.0)]
+    rows = {r["ballId"]: r for r in idle_gaps(updates_of(spark, pos, [])).collect()}
+    assert rows["a"]["longest_gap_ms"] is None and rows["a"]["silent_tail_ms"] == 4_000
+    assert rows["b"]["silent_tail_ms"] == 0
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_window_occupancy_matches_definition(spark, seed):
+    u = updates_of(spark, *generate(seed))
+    rows = as_dicts(u)
+    want = {}
+    by_ball = {}
+    for r in rows:
+        by_ball.setdefault((r["sessionId"], r["ballId"]), []).append(r)
+    for key, rs in by_ball.items():
+        rs.sort(key=lambda r: (r["timestampMs"], r["seq"], r["side"]))
+        best = None
+        max_coll = 0
+        for i, r in enumerate(rs):
+            t = r["timestampMs"]
+            seen = rs[: i + 1]
+            n = sum(1 for q in seen if not q["collision"] and q["timestampMs"] >= t - 10_000)
+            c = sum(1 for q in seen if q["collision"] and q["timestampMs"] >= t - 30_000)
+            max_coll = max(max_coll, c)
+            if best is None or n > best[0]:
+                best = (n, t, r["seq"], r["side"])
+        want[key] = (len(rs), *best, max_coll)
+    occ = window_occupancy(event_time_analytics(u, bucket_ms=40_000, samples=True))
+    got = {
+        (r["sessionId"], r["ballId"]): (
+            r["updates"], r["max_speed_samples"], r["peak_timestampMs"], r["peak_seq"],
+            r["peak_side"], r["max_collisions"],
+        )
+        for r in occ.collect()
+    }
+    assert got == want, seed

@@ -51,6 +51,8 @@ QUERIES = {
     "idle_balls": state_jobs.idle_balls,
     "redelivered_records": ingest.redelivered_records,
     "repeated_payloads": ingest.repeated_payloads,
+    "window_occupancy": analytics.window_occupancy,
+    "ball_idle_gaps": reports.ball_idle_gaps,
 }
 
 
