@@ -22,8 +22,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, where jobs write their tables.
 
-    On a cluster this setting names storage every executor can reach. Only when it is
-    unset (a local session) does this set one up under a fresh local folder.
+    On a cluster this setting names storage every executor can reach, and it must be set:
+    a folder on one machine would lose the tables with that machine. Only a local-mode
+    session without the setting gets a fresh local folder.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -32,6 +33,11 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local"):
+        raise ValueError(
+            "set spark.checkpoint.dir to shared storage (or pass an output folder): "
+            "jobs write their tables there"
+        )
     local = tempfile.mkdtemp(prefix="kinemetrics-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
