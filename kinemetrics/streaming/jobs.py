@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kinemetrics.functions.columns import ball_key
 from kinemetrics.functions.json_codec import encode_output
@@ -178,7 +179,7 @@ def start_ball_snapshot(
     return _trigger(writer, available_now, interval).start()
 
 
-def _merge_minute_activity(keys):
+def _add_minute_counts(keys):
     def combine(previous: DataFrame | None, rows: DataFrame) -> DataFrame:
         if previous is None:
             return rows
@@ -190,15 +191,20 @@ def _merge_minute_activity(keys):
             *[F.coalesce(F.col(f"p.{k}"), F.col(f"b.{k}")).alias(k) for k in keys],
             (F.coalesce(F.col("p.positions"), F.lit(0)) + F.coalesce(F.col("b.positions"), F.lit(0))).alias("positions"),
             (F.coalesce(F.col("p.collisions"), F.lit(0)) + F.coalesce(F.col("b.collisions"), F.lit(0))).alias("collisions"),
-            F.array_union(
-                F.coalesce(F.col("p.ball_ids"), F.array().cast("array<string>")),
-                F.coalesce(F.col("b.ball_ids"), F.array().cast("array<string>")),
-            ).alias("ball_ids"),
         )
 
     return combine
 
 
+MINUTE_MEMBERS = T.StructType(
+    [
+        T.StructField("sessionId", T.StringType()),
+        T.StructField("minute_ms", T.LongType()),
+        T.StructField("ballId", T.StringType()),
+    ]
+)
+
+
 def start_minute_activity(
     spark: SparkSession,
     updates: DataFrame,
@@ -207,36 +213,57 @@ def start_minute_activity(
     available_now: bool = True,
     interval: str | None = None,
 ):
-    """Per-session, per-minute activity upserted every micro-batch, with no watermark.
+    """Per-session, per-minute activity kept current every micro-batch, with no watermark.
 
-    Each minute keeps its counts and its set of ball ids (bounded by the balls of one
-    session), so late events update old minutes exactly.
+    Two tables under ``table_dir``: ``counts``, one row per (session, minute) upserted with
+    the batch's position and collision counts, and ``members``, the distinct (session,
+    minute, ball) rows of each batch in that batch's folder. Active balls are counted from
+    ``members`` when read, so late events update old minutes exactly and no row ever holds
+    the balls of a busy session together.
     """
     keys = ["sessionId", "minute_ms"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        part = (
-            batch.withColumn("minute_ms", minute_of())
-            .groupBy(*keys)
-            .agg(
+        stamped = batch.withColumn("minute_ms", minute_of()).persist()
+        try:
+            counts = stamped.groupBy(*keys).agg(
                 F.count_if(~F.col("collision")).alias("positions"),
                 F.count_if(F.col("collision") & (F.col("side") == 0)).alias("collisions"),
-                F.collect_set("ballId").alias("ball_ids"),
             )
-        )
-        upsert_version(spark, table_dir, batch_id, part, keys, _merge_minute_activity(keys))
+            upsert_version(
+                spark, f"{table_dir}/counts", batch_id, counts, keys, _add_minute_counts(keys)
+            )
+            members = (
+                stamped.where(F.col("ballId").isNotNull())
+                .select(*MINUTE_MEMBERS.fieldNames())
+                .distinct()
+            )
+            write_batch(members, f"{table_dir}/members", batch_id)
+        finally:
+            stamped.unpersist()
 
     writer = updates.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
 
 
 def read_minute_activity(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_latest_version(spark, table_dir).select(
-        "sessionId",
-        "minute_ms",
+    """The minute activity table: counts joined with the distinct active balls."""
+    keys = ["sessionId", "minute_ms"]
+    counts = read_latest_version(spark, f"{table_dir}/counts")
+    balls = (
+        spark.read.schema(MINUTE_MEMBERS)
+        .parquet(f"{table_dir}/members")
+        .select(*MINUTE_MEMBERS.fieldNames())
+        .groupBy(*keys)
+        .agg(F.count_distinct("ballId").alias("balls"))
+        .select(F.col("sessionId").alias("_s"), F.col("minute_ms").alias("_m"), "balls")
+    )
+    cond = [counts["sessionId"].eqNullSafe(balls["_s"]), counts["minute_ms"] == balls["_m"]]
+    return counts.join(balls, cond, "left").select(
+        *keys,
         "positions",
         "collisions",
-        F.size("ball_ids").cast("bigint").alias("balls"),
+        F.coalesce(F.col("balls"), F.lit(0)).cast("bigint").alias("balls"),
     )
 
 
