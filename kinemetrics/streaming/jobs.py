@@ -21,6 +21,7 @@ from kinemetrics.schemas import ANALYTICS_COLUMNS, OUTPUT_FIELDS
 from kinemetrics.streaming.analytics import stream_ball_analytics
 from kinemetrics.streaming.tables import (
     read_batches,
+    read_latest_bucketed,
     read_latest_version,
     replace_by_key,
     upsert_version,
@@ -216,7 +217,8 @@ def start_minute_activity(
     """Per-session, per-minute activity kept current every micro-batch, with no watermark.
 
     Two tables under ``table_dir``: ``counts``, one row per (session, minute) upserted with
-    the batch's position and collision counts, and ``members``, the distinct (session,
+    the batch's position and collision counts in hourly buckets (a batch rewrites only the
+    hours it touches), and ``members``, the distinct (session,
     minute, ball) rows of each batch in that batch's folder. Active balls are counted from
     ``members`` when read, so late events update old minutes exactly and no row ever holds
     the balls of a busy session together.
@@ -231,7 +233,13 @@ def start_minute_activity(
                 F.count_if(F.col("collision") & (F.col("side") == 0)).alias("collisions"),
             )
             upsert_version(
-                spark, f"{table_dir}/counts", batch_id, counts, keys, _add_minute_counts(keys)
+                spark,
+                f"{table_dir}/counts",
+                batch_id,
+                counts,
+                keys,
+                _add_minute_counts(keys),
+                bucket=F.floor(F.col("minute_ms") / F.lit(3_600_000)),
             )
             members = (
                 stamped.where(F.col("ballId").isNotNull())
@@ -249,7 +257,7 @@ def start_minute_activity(
 def read_minute_activity(spark: SparkSession, table_dir: str) -> DataFrame:
     """The minute activity table: counts joined with the distinct active balls."""
     keys = ["sessionId", "minute_ms"]
-    counts = read_latest_version(spark, f"{table_dir}/counts")
+    counts = read_latest_bucketed(spark, f"{table_dir}/counts")
     balls = (
         spark.read.schema(MINUTE_MEMBERS)
         .parquet(f"{table_dir}/members")

@@ -4,21 +4,27 @@ Every micro-batch writes into a folder named after its batch id with mode overwr
 batch that is replayed after a failure rewrites the same folder instead of adding rows
 twice. Readers see the folders of all committed batches.
 
-Upserted tables (one row per key) are kept as versions: batch ``b`` writes the whole
-table as version ``b``, merged from the newest earlier version and the batch's rows.
-Such tables hold one row per key (a ball, a session minute), so they stay small next to
-the event streams that feed them.
+Upserted tables (one row per key) are kept as versions: batch ``b`` writes version ``b``,
+merged from the newest earlier version and the batch's rows. A table can be split into
+buckets by a column of its key (e.g. the hour of a minute); then a batch writes new
+versions only of the buckets its rows fall in, and a reader takes the newest version of
+every bucket. A table that grows with time but is updated near its end (per-minute
+activity) so costs each batch the recent buckets, not the whole table.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch_id"
 VERSION_COL = "version"
+BUCKET_COL = "bucket"
+NULL_BUCKET = -(2**63)
+_BUCKET_DIR = re.compile(rf"/{VERSION_COL}=(\d+)/{BUCKET_COL}=(-?\d+)/")
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -50,24 +56,68 @@ def upsert_version(
     batch_rows: DataFrame,
     keys: list[str],
     combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+    bucket: Column | None = None,
 ) -> None:
     """Write version ``batch_id`` of an upserted table.
 
-    ``combine(previous, batch_rows)`` returns the new whole table from the newest version
-    written by an earlier batch (None for the first) and this batch's rows.
+    ``combine(previous, batch_rows)`` returns the new rows from the newest version written
+    by an earlier batch (None for the first) and this batch's rows. With ``bucket`` (a
+    long-valued expression over the key columns), only the buckets the batch touches are
+    read and written.
     """
-    earlier = [v for v in _versions(spark, root) if v < batch_id]
-    previous = None
-    if earlier:
-        previous = (
-            spark.read.parquet(root).where(F.col(VERSION_COL) == earlier[-1]).drop(VERSION_COL)
-        )
-    table = combine(previous, batch_rows)
-    table.write.mode("overwrite").parquet(f"{root}/{VERSION_COL}={int(batch_id)}")
+    if bucket is None:
+        earlier = [v for v in _versions(spark, root) if v < batch_id]
+        previous = None
+        if earlier:
+            previous = (
+                spark.read.parquet(root).where(F.col(VERSION_COL) == earlier[-1]).drop(VERSION_COL)
+            )
+        table = combine(previous, batch_rows)
+        table.write.mode("overwrite").parquet(f"{root}/{VERSION_COL}={int(batch_id)}")
+        return
+
+    # A null bucket value goes to a bucket of its own.
+    bucket = F.coalesce(bucket.cast("bigint"), F.lit(NULL_BUCKET).cast("bigint"))
+    # The distinct buckets of one micro-batch: a few values read back by the driver.
+    touched = {r[0] for r in batch_rows.select(bucket).distinct().collect()}
+    newest = _newest_bucket_versions(spark, root, before=batch_id)
+    paths = [_bucket_path(root, newest[b], b) for b in sorted(touched) if b in newest]
+    previous = spark.read.parquet(*paths) if paths else None
+    table = combine(previous, batch_rows).withColumn(BUCKET_COL, bucket)
+    table.write.partitionBy(BUCKET_COL).mode("overwrite").parquet(
+        f"{root}/{VERSION_COL}={int(batch_id)}"
+    )
+
+
+def _bucket_path(root: str, version: int, bucket: int) -> str:
+    return f"{root}/{VERSION_COL}={int(version)}/{BUCKET_COL}={int(bucket)}"
+
+
+def _newest_bucket_versions(spark: SparkSession, root: str, before: int | None = None) -> dict:
+    """Bucket -> its newest version (below ``before``), from the file listing alone."""
+    try:
+        files = spark.read.parquet(root).inputFiles()
+    except Exception:
+        return {}
+    newest: dict[int, int] = {}
+    for f in files:
+        m = _BUCKET_DIR.search(f)
+        if not m:
+            continue
+        v, b = int(m.group(1)), int(m.group(2))
+        if (before is None or v < before) and v > newest.get(b, -1):
+            newest[b] = v
+    return newest
+
+
+def read_latest_bucketed(spark: SparkSession, root: str) -> DataFrame:
+    """A bucketed upserted table: the newest version of every bucket."""
+    newest = _newest_bucket_versions(spark, root)
+    return spark.read.parquet(*[_bucket_path(root, v, b) for b, v in sorted(newest.items())])
 
 
 def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of an upserted table."""
+    """The newest version of an upserted table (without buckets)."""
     versions = _versions(spark, root)
     df = spark.read.parquet(root)
     if not versions:

@@ -30,3 +30,33 @@ def test_stream_restarts_equal_batch(spark, scratch_dir):
     batch = arrival_analytics(updates_of(spark, pos, col))
     assert streamed.count() == batch.count()
     assert brute.same(brute.spark_rows(streamed), brute.spark_rows(batch))
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from kinemetrics.streaming.tables import read_latest_bucketed, upsert_version
+
+    root = os.path.join(scratch_dir, "minute-counts")
+    keys = ["sessionId", "minute_ms"]
+    combine = jobs._add_minute_counts(keys)
+    hour = F.floor(F.col("minute_ms") / F.lit(3_600_000))
+    schema = "sessionId string, minute_ms long, positions long, collisions long"
+    batches = [
+        [("s", 0, 2, 0), ("s", 3_600_000, 1, 1), (None, 60_000, 5, 0)],
+        [("s", 3_600_000, 4, 0)],
+        [("s", 7_200_000, 1, 0), (None, 60_000, 1, 2)],
+    ]
+    for b, rows in enumerate(batches):
+        upsert_version(spark, root, b, spark.createDataFrame(rows, schema), keys, combine, hour)
+    # Replaying a batch rewrites its own version and changes nothing.
+    upsert_version(spark, root, 1, spark.createDataFrame(batches[1], schema), keys, combine, hour)
+    written = [d for d in os.listdir(os.path.join(root, "version=1")) if d.startswith("bucket=")]
+    assert written == ["bucket=1"]
+    got = {(r[0], r[1]): (r[2], r[3]) for r in read_latest_bucketed(spark, root).select(*keys, "positions", "collisions").collect()}
+    assert got == {
+        ("s", 0): (2, 0),
+        ("s", 3_600_000): (5, 1),
+        (None, 60_000): (6, 2),
+        ("s", 7_200_000): (1, 0),
+    }
