@@ -166,15 +166,22 @@ def start_ball_snapshot(
     available_now: bool = True,
     interval: str | None = None,
 ):
-    """A current-analytics table, one row per ball, upserted every micro-batch."""
+    """A current-analytics table, one row per ball, upserted every micro-batch.
+
+    Versions this query wrote are removed once superseded by a committed one, so the
+    table folder holds about two versions per run.
+    """
     rows = stream_ball_analytics(updates)
     metrics = [c for c in ANALYTICS_COLUMNS if c not in BALL]
+    written: list = []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         latest = batch.groupBy(*BALL).agg(
             F.max_by(F.struct(*metrics), F.struct("seq", "side", "_k")).alias("r")
         ).select(*BALL, *[F.col(f"r.{c}").alias(c) for c in metrics])
-        upsert_version(spark, table_dir, batch_id, latest, BALL, replace_by_key(BALL))
+        upsert_version(
+            spark, table_dir, batch_id, latest, BALL, replace_by_key(BALL), written=written
+        )
 
     writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
@@ -224,6 +231,7 @@ def start_minute_activity(
     the balls of a busy session together.
     """
     keys = ["sessionId", "minute_ms"]
+    written: list = []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn("minute_ms", minute_of()).persist()
@@ -240,6 +248,7 @@ def start_minute_activity(
                 keys,
                 _add_minute_counts(keys),
                 bucket=F.floor(F.col("minute_ms") / F.lit(3_600_000)),
+                written=written,
             )
             members = (
                 stamped.where(F.col("ballId").isNotNull())

@@ -24,6 +24,7 @@ BATCH_COL = "batch_id"
 VERSION_COL = "version"
 BUCKET_COL = "bucket"
 NULL_BUCKET = -(2**63)
+_VERSION_DIR = re.compile(rf"/{VERSION_COL}=(\d+)/")
 _BUCKET_DIR = re.compile(rf"/{VERSION_COL}=(\d+)/{BUCKET_COL}=(-?\d+)/")
 
 
@@ -40,13 +41,24 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions of an upserted table (without buckets), from the file listing alone."""
     try:
-        df = spark.read.parquet(root)
+        files = spark.read.parquet(root).inputFiles()
     except Exception:
         return []
-    if VERSION_COL not in df.columns:
-        return []
-    return sorted(r[0] for r in df.select(VERSION_COL).distinct().collect())
+    found = {int(m.group(1)) for m in map(_VERSION_DIR.search, files) if m}
+    return sorted(found)
+
+
+def _remove(spark: SparkSession, paths: list[str]) -> None:
+    """Remove folders this run wrote, on whatever file system holds them."""
+    if not paths:
+        return
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        path.getFileSystem(conf).delete(path, True)
 
 
 def upsert_version(
@@ -57,6 +69,7 @@ def upsert_version(
     keys: list[str],
     combine: Callable[[DataFrame | None, DataFrame], DataFrame],
     bucket: Column | None = None,
+    written: list | None = None,
 ) -> None:
     """Write version ``batch_id`` of an upserted table.
 
@@ -64,16 +77,23 @@ def upsert_version(
     by an earlier batch (None for the first) and this batch's rows. With ``bucket`` (a
     long-valued expression over the key columns), only the buckets the batch touches are
     read and written.
+
+    ``written`` is the caller's record of the versions it wrote in this run. When given,
+    a version it wrote is removed once a newer one of the same bucket is older than this
+    batch: all earlier batches have committed then, and a replay of this batch reads only
+    the newest version before it.
     """
     if bucket is None:
         earlier = [v for v in _versions(spark, root) if v < batch_id]
         previous = None
         if earlier:
-            previous = (
-                spark.read.parquet(root).where(F.col(VERSION_COL) == earlier[-1]).drop(VERSION_COL)
-            )
+            previous = spark.read.parquet(f"{root}/{VERSION_COL}={int(earlier[-1])}")
         table = combine(previous, batch_rows)
         table.write.mode("overwrite").parquet(f"{root}/{VERSION_COL}={int(batch_id)}")
+        if written is not None:
+            stale = [v for v in written if earlier and v < earlier[-1]]
+            _remove(spark, [f"{root}/{VERSION_COL}={int(v)}" for v in stale])
+            written[:] = [v for v in written if v not in stale] + [int(batch_id)]
         return
 
     # A null bucket value goes to a bucket of its own.
@@ -87,6 +107,12 @@ def upsert_version(
     table.write.partitionBy(BUCKET_COL).mode("overwrite").parquet(
         f"{root}/{VERSION_COL}={int(batch_id)}"
     )
+    if written is not None:
+        stale = [(v, b) for (v, b) in written if v < newest.get(b, -1)]
+        _remove(spark, [_bucket_path(root, v, b) for (v, b) in stale])
+        written[:] = [w for w in written if w not in stale] + [
+            (int(batch_id), b) for b in sorted(touched)
+        ]
 
 
 def _bucket_path(root: str, version: int, bucket: int) -> str:
@@ -119,10 +145,9 @@ def read_latest_bucketed(spark: SparkSession, root: str) -> DataFrame:
 def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
     """The newest version of an upserted table (without buckets)."""
     versions = _versions(spark, root)
-    df = spark.read.parquet(root)
     if not versions:
-        return df.drop(VERSION_COL)
-    return df.where(F.col(VERSION_COL) == versions[-1]).drop(VERSION_COL)
+        return spark.read.parquet(root).drop(VERSION_COL)
+    return spark.read.parquet(f"{root}/{VERSION_COL}={int(versions[-1])}")
 
 
 def replace_by_key(keys: list[str]):

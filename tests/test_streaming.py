@@ -47,12 +47,26 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark, scratch_dir):
         [("s", 3_600_000, 4, 0)],
         [("s", 7_200_000, 1, 0), (None, 60_000, 1, 2)],
     ]
-    for b, rows in enumerate(batches):
-        upsert_version(spark, root, b, spark.createDataFrame(rows, schema), keys, combine, hour)
+    written = []
+
+    def run(b):
+        rows = spark.createDataFrame(batches[b], schema)
+        upsert_version(spark, root, b, rows, keys, combine, hour, written=written)
+
+    run(0)
+    run(1)
     # Replaying a batch rewrites its own version and changes nothing.
-    upsert_version(spark, root, 1, spark.createDataFrame(batches[1], schema), keys, combine, hour)
-    written = [d for d in os.listdir(os.path.join(root, "version=1")) if d.startswith("bucket=")]
-    assert written == ["bucket=1"]
+    run(1)
+    run(2)
+
+    def buckets(v):
+        folder = os.path.join(root, f"version={v}")
+        return sorted(d for d in os.listdir(folder) if d.startswith("bucket="))
+
+    assert buckets(1) == ["bucket=1"]
+    # Hour 1 of version 0 was superseded by version 1 before batch 2 ran.
+    assert buckets(0) == ["bucket=0"]
+    assert buckets(2) == ["bucket=0", "bucket=2"]
     got = {(r[0], r[1]): (r[2], r[3]) for r in read_latest_bucketed(spark, root).select(*keys, "positions", "collisions").collect()}
     assert got == {
         ("s", 0): (2, 0),
@@ -60,3 +74,27 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark, scratch_dir):
         (None, 60_000): (6, 2),
         ("s", 7_200_000): (1, 0),
     }
+
+
+def test_snapshot_versions_are_replaced_and_pruned(spark, scratch_dir):
+    from kinemetrics.streaming.tables import read_latest_version, replace_by_key, upsert_version
+
+    root = os.path.join(scratch_dir, "snapshot")
+    keys = ["sessionId", "ballId"]
+    schema = "sessionId string, ballId string, speed double"
+    batches = [
+        [("s", "a", 1.0), ("s", None, 2.0)],
+        [("s", "a", 3.0)],
+        [("s", None, 4.0), ("t", "a", 5.0)],
+    ]
+    written = []
+    for b, rows in enumerate(batches):
+        upsert_version(
+            spark, root, b, spark.createDataFrame(rows, schema), keys, replace_by_key(keys),
+            written=written,
+        )
+    assert sorted(d for d in os.listdir(root) if d.startswith("version=")) == [
+        "version=1", "version=2"
+    ]
+    got = {(r[0], r[1]): r[2] for r in read_latest_version(spark, root).collect()}
+    assert got == {("s", "a"): 3.0, ("s", None): 4.0, ("t", "a"): 5.0}
