@@ -71,6 +71,8 @@ def event_time_analytics(
     b = int(bucket_ms) if bucket_ms else default_bucket_ms(ws, wc)
     if b < max(ws, wc, 1):
         raise ValueError("bucket_ms must be at least the longest window")
+    if b > 5 * 10**18:
+        raise ValueError("bucket_ms must be at most 5e18")
 
     is_pos = ~F.col("collision")
     offset = F.pmod(F.col("timestampMs"), F.lit(b))
@@ -89,12 +91,32 @@ def event_time_analytics(
 
     # The last position in each (ball, bucket), then the last one strictly before each
     # bucket: a window over buckets, whose size is the number of buckets a ball spans.
+    # Positions all have side 0, so (offset in bucket, seq) orders them; packed into one
+    # exact DECIMAL(38,0) key (offset * 2^64 + seq + 2^63), the aggregate keeps primitive
+    # buffers and runs as a hash aggregate. max_by keeps the first row among equal keys
+    # in every step, so x, y and speed come from the same row.
+    last_key = F.when(
+        is_pos,
+        F.expr(
+            "CAST(offset AS DECIMAL(38,0)) * CAST(18446744073709551616 AS DECIMAL(38,0))"
+            " + CAST(seq AS DECIMAL(38,0)) + CAST(9223372036854775808 AS DECIMAL(38,0))"
+        ),
+    )
     pos_struct = F.struct(
         F.col("x").alias("x"), F.col("y").alias("y"), F.col("speed").alias("speed")
     )
-    order_struct = F.struct("timestampMs", "seq", "side")
     per_bucket = tagged.groupBy(*BALL, "bucket").agg(
-        F.max_by(F.when(is_pos, pos_struct), F.when(is_pos, order_struct)).alias("last_pos")
+        F.max(last_key).alias("_last_key"),
+        F.max_by("x", last_key).alias("_lx"),
+        F.max_by("y", last_key).alias("_ly"),
+        F.max_by("speed", last_key).alias("_ls"),
+    ).select(
+        *BALL,
+        "bucket",
+        F.when(
+            F.col("_last_key").isNotNull(),
+            F.struct(F.col("_lx").alias("x"), F.col("_ly").alias("y"), F.col("_ls").alias("speed")),
+        ).alias("last_pos"),
     )
     before = Window.partitionBy(*BALL).orderBy("bucket").rowsBetween(
         Window.unboundedPreceding, -1
