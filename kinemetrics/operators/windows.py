@@ -237,6 +237,18 @@ def latest_snapshot_by(analytics: DataFrame, order_cols: list[str]) -> DataFrame
     per task and no task ever holds a ball's rows together.
     """
     metrics = [c for c in ANALYTICS_COLUMNS if c not in BALL]
+    if list(order_cols) == ["seq", "side"] and "_k" in analytics.columns:
+        # Arrival order: (seq, side, _k) packed into one exact DECIMAL(38,0) key,
+        # ((seq + 2^63) * 2 + side) * 2^61 + _k (_k counts a ball's rows, far below 2^61).
+        # Primitive buffers let Spark use a hash aggregate instead of sorting every row;
+        # max_by keeps the first row among equal keys, so all metrics come from one row.
+        key = F.expr(
+            "((CAST(seq AS DECIMAL(38,0)) + CAST(9223372036854775808 AS DECIMAL(38,0)))"
+            " * CAST(2 AS DECIMAL(38,0)) + CAST(side AS DECIMAL(38,0)))"
+            " * CAST(2305843009213693952 AS DECIMAL(38,0)) + CAST(_k AS DECIMAL(38,0))"
+        )
+        picked = analytics.groupBy(*BALL).agg(*[F.max_by(c, key).alias(c) for c in metrics])
+        return picked.select(*BALL, *metrics)
     # Copies of one update tie on the order columns; _k (when present) picks the copy
     # applied last.
     order = list(order_cols) + (["_k"] if "_k" in analytics.columns else [])

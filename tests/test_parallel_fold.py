@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from kinemetrics.operators.arrival import arrival_analytics, rebuild_states, run_fold
 from tests import brute
+from tests.helpers import close
 from tests.test_properties import as_dicts, generate, updates_of
 from tests.test_state_jobs import seeds, states_df
 
@@ -76,3 +77,25 @@ def test_chunked_equals_sequential_on_tables(spark, data_root, folder):
     chunked = brute.spark_rows(arrival_analytics(u, rows_per_chunk=300))
     whole = brute.spark_rows(arrival_analytics(u, rows_per_chunk=None))
     assert brute.same(chunked, whole)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_snapshot_of_chunked_rows_equals_sequential(spark, data_root, folder):
+    import os
+
+    from kinemetrics.operators.windows import latest_snapshot_by
+    from kinemetrics.plans import inputs
+
+    u = inputs.updates(spark, os.path.join(data_root, folder))
+
+    def snap(rows_per_chunk):
+        rows = arrival_analytics(u, ordinal=True, rows_per_chunk=rows_per_chunk)
+        return {
+            (r["sessionId"], r["ballId"]): tuple(r)[2:]
+            for r in latest_snapshot_by(rows, ["seq", "side"]).collect()
+        }
+
+    chunked, whole = snap(300), snap(None)
+    assert chunked.keys() == whole.keys()
+    for k in whole:
+        assert all(close(a, b) for a, b in zip(chunked[k], whole[k])), k
