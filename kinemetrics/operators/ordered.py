@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def seq_chunk_width(
@@ -34,6 +35,23 @@ def part_of(col: str, width: int) -> Column:
     return F.expr(f"({col} - pmod({col}, {int(width)}L)) div {int(width)}L")
 
 
+_INT_BITS = {"bigint": 64, "int": 32, "smallint": 16, "tinyint": 8}
+
+
+def _packed_order(df: DataFrame, order: list[str]) -> Column | None:
+    """One exact DECIMAL(38,0) key ordering rows as the non-null integral ``order``
+    columns do (each shifted to be non-negative, then concatenated in binary), or None
+    when a column is not integral or they need more than 126 bits."""
+    widths = [_INT_BITS.get(df.schema[c].dataType.simpleString()) for c in order]
+    if any(w is None for w in widths) or sum(widths) > 126:
+        return None
+    key = None
+    for c, w in zip(order, widths):
+        term = f"(CAST({c} AS DECIMAL(38,0)) + CAST({2 ** (w - 1)} AS DECIMAL(38,0)))"
+        key = term if key is None else f"({key} * CAST({2 ** w} AS DECIMAL(38,0)) + {term})"
+    return F.expr(key)
+
+
 def previous_value(
     df: DataFrame,
     keys: list[str],
@@ -49,13 +67,29 @@ def previous_value(
     (``how='max'``). Null when no row precedes.
     """
     tagged = df.withColumn("_v", value).withColumn("_carry", F.lit(False))
-    if how == "last":
-        summary = F.max_by(F.col("_v"), F.struct(*order))
-    elif how == "max":
-        summary = F.max("_v")
-    else:
+    if how not in ("last", "max"):
         raise ValueError(how)
-    per_part = tagged.groupBy(*keys, part).agg(summary.alias("_pv"))
+    key = _packed_order(tagged, order) if how == "last" else None
+    if how == "max":
+        per_part = tagged.groupBy(*keys, part).agg(F.max("_v").alias("_pv"))
+    elif key is not None:
+        # Primitive buffers: a hash aggregate. max_by keeps the first row among equal keys
+        # in every step, so the fields of a struct value come from one row.
+        vtype = tagged.schema["_v"].dataType
+        if isinstance(vtype, T.StructType):
+            names = [f.name for f in vtype.fields]
+            per_part = tagged.groupBy(*keys, part).agg(
+                *[F.max_by(F.col("_v")[n], key).alias(f"_pv{i}") for i, n in enumerate(names)]
+            ).select(
+                *keys, part,
+                F.struct(*[F.col(f"_pv{i}").alias(n) for i, n in enumerate(names)]).alias("_pv"),
+            )
+        else:
+            per_part = tagged.groupBy(*keys, part).agg(F.max_by(F.col("_v"), key).alias("_pv"))
+    else:
+        per_part = tagged.groupBy(*keys, part).agg(
+            F.max_by(F.col("_v"), F.struct(*order)).alias("_pv")
+        )
     before = Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     agg_before = (
         F.last("_pv", ignorenulls=True).over(before) if how == "last" else F.max("_pv").over(before)

@@ -86,13 +86,18 @@ def distance_travelled(position_updates: DataFrame, bucket_ms: int = 3_600_000)
     hourly buckets, and the last point of earlier buckets is carried in, so a busy ball
     is spread over many tasks.
     """
+    if not 0 < bucket_ms < 2**31:
+        raise ValueError("bucket_ms must be between 1 and 2^31 - 1")
+    # Within a bucket, (offset in bucket, seq) orders points as (timestampMs, seq) does,
+    # and fits one exact packed key.
     pts = (
         position_updates.select(*BALL, "seq", "timestampMs", "x", "y")
         .dropDuplicates([*BALL, "seq"])
         .withColumn("_part", part_of("timestampMs", bucket_ms))
+        .withColumn("_off", F.pmod(F.col("timestampMs"), F.lit(bucket_ms)).cast("int"))
     )
     with_prev = previous_value(
-        pts, BALL, "_part", ["timestampMs", "seq"], F.struct("x", "y"), how="last", out="_prev"
+        pts, BALL, "_part", ["_off", "seq"], F.struct("x", "y"), how="last", out="_prev"
     )
     step = F.coalesce(
         F.hypot(F.col("x") - F.col("_prev.x"), F.col("y") - F.col("_prev.y")), F.lit(0.0)
