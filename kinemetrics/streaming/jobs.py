@@ -17,6 +17,7 @@ from kinemetrics.functions.json_codec import encode_output
 from kinemetrics.operators import decode as dec
 from kinemetrics.operators.reports import minute_of
 from kinemetrics.operators.updates import collision_fanout, position_updates
+from kinemetrics.operators.windows import latest_snapshot_by
 from kinemetrics.schemas import ANALYTICS_COLUMNS, OUTPUT_FIELDS
 from kinemetrics.streaming.analytics import stream_ball_analytics
 from kinemetrics.streaming.tables import (
@@ -172,13 +173,10 @@ def start_ball_snapshot(
     table folder holds about two versions per run.
     """
     rows = stream_ball_analytics(updates)
-    metrics = [c for c in ANALYTICS_COLUMNS if c not in BALL]
     written: list = []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy(*BALL).agg(
-            F.max_by(F.struct(*metrics), F.struct("seq", "side", "_k")).alias("r")
-        ).select(*BALL, *[F.col(f"r.{c}").alias(c) for c in metrics])
+        latest = latest_snapshot_by(batch, ["seq", "side"])
         upsert_version(
             spark, table_dir, batch_id, latest, BALL, replace_by_key(BALL), written=written
         )
