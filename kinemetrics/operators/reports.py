@@ -159,10 +159,13 @@ def window_occupancy(analytics: DataFrame) -> DataFrame:
     and the first update at which the speed samples peak -- the size of state a ball needs.
 
     ``analytics`` is the event-time job's output with ``speedSamples``. One grouped
-    aggregation: the first peak is the row with the greatest (samples, -time, -seq, -side).
+    aggregation: the first peak is the row with the greatest (samples, ~time, ~seq, ~side).
     """
     first_at = F.struct(
-        F.col("speedSamples"), -F.col("timestampMs"), -F.col("seq"), -F.col("side")
+        F.col("speedSamples"),
+        F.bitwise_not("timestampMs"),
+        F.bitwise_not("seq"),
+        F.bitwise_not("side"),
     )
     per_ball = analytics.groupBy(*BALL).agg(
         F.count(F.lit(1)).alias("updates"),

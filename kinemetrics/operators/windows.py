@@ -264,9 +264,30 @@ def first_peak(
     """Per ball: the greatest value of ``metric`` and the first row reaching it.
 
     "First" is in (timestampMs, seq, side) order. With ``rel_tol`` > 0, values within that
-    relative distance of the peak count as reaching it. Two grouped aggregations and a
-    join on the ball, no window over a whole ball.
+    relative distance of the peak count as reaching it; that takes two grouped
+    aggregations and a join on the ball. An exact peak takes one aggregation. Neither
+    holds a whole ball in one window.
     """
+    if rel_tol <= 0:
+        # Exact peak: one aggregation picks the first row reaching it, ordering by
+        # (value, then the position reversed); bitwise_not reverses without overflow.
+        first_key = F.struct(
+            F.col(metric),
+            F.bitwise_not("timestampMs"),
+            F.bitwise_not("seq"),
+            F.bitwise_not("side"),
+        )
+        picked = analytics.where(F.col(metric).isNotNull()).groupBy(*BALL).agg(
+            F.max(metric).alias("peak"),
+            F.max_by(F.struct("timestampMs", "seq", "side"), first_key).alias("at"),
+        )
+        return picked.select(
+            *BALL,
+            "peak",
+            F.col("at.timestampMs").alias("peak_timestampMs"),
+            F.col("at.seq").alias("peak_seq"),
+            F.col("at.side").alias("peak_side"),
+        )
     peaks = analytics.groupBy(*BALL).agg(F.max(metric).alias("peak")).select(
         *[F.col(c).alias(f"_p_{c}") for c in BALL], "peak"
     )
