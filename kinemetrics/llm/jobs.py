@@ -13,7 +13,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinemetrics.llm import byte_bpe, decontamination, quality, secret_scan, simhash, token_counts
+from kinemetrics.llm import byte_bpe, class_lm, decontamination, quality, secret_scan, simhash, token_counts
 from kinemetrics.sources.tables import read_table, shared_dir
 
 
@@ -96,3 +96,21 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         digest=_digest,
         values="n_tokens long, ids_sha256 string, decoded_sha256 string",
     )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under word frequencies and under the class model,
+    both learned from six sevenths of the documents."""
+    documents = read_table(spark, tables_dir, "documents")
+    held_out = class_lm.fold(F.col("doc_id"), 7) == 2
+    model, counts = class_lm.fit(documents.where(~held_out).select("text"))
+    scored = class_lm.score(documents, model, counts, "doc_id")
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
