@@ -13,7 +13,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinemetrics.llm import byte_bpe, class_lm, decontamination, quality, secret_scan, simhash, token_counts
+from kinemetrics.llm import byte_bpe, class_lm, decontamination, quality, secret_scan, simhash, token_counts, toxicity
 from kinemetrics.sources.tables import read_table, shared_dir
 
 
@@ -114,3 +114,20 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that a document is toxic, learned from four fifths of the labelled ones."""
+    documents = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    held_out = class_lm.fold(F.col("doc_id"), 5) == 0
+    labelled = documents.where(~held_out).select("doc_id", "text").join(labels, "doc_id")
+    model = toxicity.fit_toxicity_model(labelled)
+    scored = toxicity.score_toxicity(documents, model, ["doc_id"])
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "spans",
+    )
