@@ -136,13 +136,13 @@ def encode_texts(
     rank_file: str,
     text: str = "text",
     pattern: str = SPLIT_PATTERN,
-    digest: Callable[[bytes, bytes], tuple] | None = None,
+    digest: Callable[[str, bytes, bytes], tuple] | None = None,
     values: str = "ids binary, decoded binary",
 ) -> DataFrame:
     """Per document: the kept columns, the token ids as little-endian unsigned 32-bit
     integers, and the UTF-8 bytes that they decode to.
 
-    ``digest`` may replace the two by smaller ``values`` computed from them. A null text is
+    ``digest`` may replace the two by other ``values``, computed from the text and them. A null text is
     an empty one; strings that look like special tokens are ordinary text. The rank file is
     read once and sent to the workers.
     """
@@ -154,7 +154,7 @@ def encode_texts(
 
         def both(texts: list[str]) -> list[tuple]:
             pairs = ((ids, bpe.decode(ids)) for ids in bpe.encode(texts))
-            return [digest(*pair) if digest else pair for pair in pairs]
+            return [digest(text, *pair) if digest else pair for text, pair in zip(texts, pairs)]
 
         return both
 

@@ -13,10 +13,31 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinemetrics.llm import byte_bpe, class_lm, decontamination, quality, secret_scan, simhash, token_counts, toxicity
+from kinemetrics.llm import (
+    byte_bpe,
+    class_lm,
+    decontamination,
+    html_text,
+    quality,
+    secret_scan,
+    simhash,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from kinemetrics.sources.tables import read_table, shared_dir
 
 
+#: Parts of the web that are crawled or left alone whatever the model says.
+URL_RULES = [
+    url_filter.Rule(True, "com/"),
+    url_filter.Rule(False, "example.com/en/"),
+    url_filter.Rule(True, "www.example.com/en/"),
+    url_filter.Rule(False, "net/es/"),
+    url_filter.Rule(False, "net/fr/"),
+]
+
+
 def tokenizer_path(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -83,7 +104,7 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def _digest(ids: bytes, decoded: bytes) -> tuple:
+def _digest(text: str, ids: bytes, decoded: bytes) -> tuple:
     return len(ids) // 4, sha256(ids).hexdigest(), sha256(decoded).hexdigest()
 
 
@@ -131,3 +152,16 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "spans",
     )
+
+
+def page_main_text(spark: SparkSession, tables_dir: str, model: html_text.BlockModel) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, tables_dir, "pages")
+    return html_text.extract_main_text(pages, model, ["page_id", "url"])
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str, labelled: DataFrame) -> DataFrame:
+    """Whether to crawl every page's address: by ``URL_RULES``, else by a model trained on the
+    ``labelled`` addresses (``url``, ``blocked``)."""
+    pages = read_table(spark, tables_dir, "pages")
+    return url_filter.judge_urls(pages, ["page_id"], URL_RULES, url_filter.fit_url_model(labelled))
