@@ -80,7 +80,7 @@ def measure(text: str) -> tuple:
         + (_vote(dup_lines / len(lines), 0.1, 0.3) if len(lines) > 3 else "-")
         + (_vote(upper / letters, 0.2, 0.5) if letters else "-")
         + _vote(text.count("!") / n, 0.05, 0.3)
-        + ("g" if known >= 0.1 * n else "-")
+        + _vote(-known / n, -0.1, -0.03)
         + _vote(abs(chars / n - 6.5), 3, 6)
     )
     return n, chars, symbols, dup_lines, repeats, votes
