@@ -68,15 +68,20 @@ def label_words(toxic: list[list[bytes]], clean: list[list[bytes]], chance: floa
 @dataclass(frozen=True)
 class ToxicityModel:
     """``weights``: what each hashed feature adds to "toxic" against "clean"; ``moves``: scores
-    of label pairs; ``slope`` and ``offset`` turn the expected number of toxic words into a probability."""
+    of label pairs; ``document``: turns the expected number of toxic words and the length of a
+    text into a probability."""
 
     weights: np.ndarray
     moves: np.ndarray
-    slope: float
-    offset: float
+    document: np.ndarray
 
-    def probability(self, expected: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * np.log(expected + 1e-3) + self.offset, -30, 30)))
+    def probability(self, expected: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(_document_features(expected, lengths) @ self.document, -30, 30)))
+
+
+def _document_features(expected: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """One toxic word says less in a long text, where one may be found by mistake."""
+    return np.stack([np.log(expected + 1e-3), np.log1p(lengths) * (expected > 0), np.ones(len(lengths))], axis=1)
 
 
 def marginals(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,7 +148,7 @@ def train(texts: list[str], labels: list[int], rounds: int = 60) -> ToxicityMode
     weights, moves = np.zeros(FEATURES), np.zeros((2, 2))
     if not toxic or not clean:
         share = (len(toxic) + 0.5) / (len(kept) + 1)
-        return ToxicityModel(weights, moves, 0.0, float(np.log(share / (1 - share))))
+        return ToxicityModel(weights, moves, np.array([0.0, 0.0, np.log(share / (1 - share))]))
     marks = label_words(toxic, clean)
     documents = toxic + clean
     ids: dict[bytes, int] = {}
@@ -177,19 +182,19 @@ def train(texts: list[str], labels: list[int], rounds: int = 60) -> ToxicityMode
         move_squares += slope**2
         moves += 0.2 * slope / np.sqrt(move_squares)
     found = word_probabilities(weights[features].sum(1)[flat], lengths, moves)
-    expected = toxic_words(found, lengths)
-    slope, offset = _calibrate(np.log(expected + 1e-3), np.arange(len(documents)) < len(toxic))
-    return ToxicityModel(weights.astype(np.float32), moves, slope, offset)
+    rows = _document_features(toxic_words(found, lengths), lengths)
+    document = _calibrate(rows, np.arange(len(documents)) < len(toxic))
+    return ToxicityModel(weights.astype(np.float32), moves, document)
 
 
-def _calibrate(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, float]:
-    """Logistic regression on one value by Newton's method, lightly regularised."""
-    rows, w = np.stack([x, np.ones_like(x)], axis=1), np.zeros(2)
+def _calibrate(rows: np.ndarray, y: np.ndarray, rounds: int = 50) -> np.ndarray:
+    """Logistic regression by Newton's method, lightly regularised."""
+    w = np.zeros(rows.shape[1])
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(rows @ w, -30, 30)))
-        bend = (rows * (p * (1 - p))[:, None]).T @ rows + 0.1 * np.eye(2)
+        bend = (rows * (p * (1 - p))[:, None]).T @ rows + 0.1 * np.eye(len(w))
         w += np.linalg.solve(bend, rows.T @ (y - p) - 0.1 * w)
-    return float(w[0]), float(w[1])
+    return w
 
 
 class WordScores(dict):
@@ -242,7 +247,7 @@ def score_toxicity(
             flat = np.fromiter((scores[w] for text in words for w in text), float, lengths.sum())
             found = word_probabilities(flat, lengths, model.moves)
             ends = np.cumsum(lengths)
-            probability = model.probability(toxic_words(found, lengths))
+            probability = model.probability(toxic_words(found, lengths), lengths)
             spans: list[list[tuple[int, int]]] = [[] for _ in texts]
             hits = np.flatnonzero(found >= least)
             owners = np.searchsorted(ends, hits, side="right")
