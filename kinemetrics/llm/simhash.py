@@ -169,7 +169,11 @@ def near_duplicate_groups(
     linked = groups.join(members, F.col("fingerprint") == F.col("node"))
     named = linked.groupBy("root").agg(F.min("first").alias("reached"))
     linked = linked.join(named, "root").select("fingerprint", "reached")
-    names = groups.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("reached", "first").alias("component_id")
+    # Written, so that the last join has a shuffle of its own: Spark can then split a fingerprint
+    # that many documents share.
+    names = (
+        groups.join(linked, "fingerprint", "left")
+        .select("fingerprint", F.coalesce("reached", "first").alias("component_id"))
+        .checkpoint()
     )
     return prints.join(names, "fingerprint", "left").select(doc_id, "fingerprint", "component_id")
