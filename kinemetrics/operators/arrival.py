@@ -4,14 +4,19 @@ Each ball's updates are applied in (seq, side) order by :class:`BallFold`; late
 are applied when they arrive, moving the ball's clock back. Because the queue rule
 depends on the exact arrival sequence, the fold is sequential per ball.
 
-How it runs on Spark: rows are hash-partitioned by ball and sorted within each partition
-by (ball, seq, side) -- an external sort that spills -- and then streamed through
-``mapInPandas`` in Arrow batches. A Python worker only ever holds one batch plus the
-state of the ball it is on (two short queues), never a ball's whole history, so a ball
-with a third of all rows costs time in one task but no extra memory.
-
-Optionally each ball starts from a stored state row (``ball_states`` layout); such seed
-rows sort before the ball's updates.
+How it runs on Spark: a ball's updates are cut into groups of consecutive ``seq``, and each
+group is folded on its own. Rows are partitioned by ball and group, sorted -- an external
+sort that spills -- and streamed through ``mapInPandas`` in Arrow batches. A worker only
+holds one batch plus the state of the ball it is on (two short queues).
+
+A group starts from the exact state its predecessor ends in, without waiting for it. An
+update later than everything before its chunk by more than the longest window empties both
+queues of what came before that chunk. So where a chunk has such an update, replaying that
+chunk alone, from empty queues and the last position before it, gives the true state at its
+end, and a new group may begin there. Without one, the next chunk stays in the same group.
+
+Optionally each ball starts from a stored state row (``ball_states`` layout), which counts as
+a chunk before all others.
 """
 
 from __future__ import annotations
@@ -20,11 +25,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kinemetrics.operators.ball_fold import BallFold
+from kinemetrics.operators.ordered import packed_order, part_of, seq_chunk_width
 from kinemetrics.schemas import (
     ANALYTICS,
     ANALYTICS_COLUMNS,
@@ -37,30 +43,12 @@ from kinemetrics.workers import ship_by_value
 
 BALL = ["sessionId", "ballId"]
 
-# Balls with at least this many updates are folded in parallel chunks.
-DEFAULT_ROWS_PER_CHUNK = 1_000_000
-
-
-# Layout of the rows fed to the fold: updates (kind 1) and optional seed states (kind 0).
-_FOLD_INPUT = [
-    "sessionId",
-    "ballId",
-    "kind",
-    "seq",
-    "side",
-    "timestampMs",
-    "x",
-    "y",
-    "speed",
-    "collision",
-    "s_clock",
-    "s_x",
-    "s_y",
-    "s_speed",
-    "s_sample_times",
-    "s_sample_speeds",
-    "s_collision_times",
-]
+#: Updates of one ball that are folded in one go, where a new group can begin by then.
+ROWS_PER_GROUP = 1_000_000
+
+#: Rows fed to the fold, in this order within a group: a stored state, the position carried
+#: in, updates replayed to reach the state at the group's start, and its own updates.
+STORED, CARRIED, REPLAYED, OWN = range(4)
 
 _STATE_ONLY = ["key", "latestTimestampMs", "speedSamples", "collisionTimestamps", "speedSum10s"]
 
@@ -71,12 +59,23 @@ BOTH = T.StructType(
 )
 
 
-def _fold_input(updates: DataFrame, states: DataFrame | None) -> DataFrame:
-    """Rows fed to the fold. Seed-state columns are only carried when there are seeds:
-    all-null array columns would still cost Arrow conversion on every row."""
-    base = [
+_STORED_COLUMNS = {
+    "s_clock": "bigint",
+    "s_sample_times": "array<bigint>",
+    "s_sample_speeds": "array<double>",
+    "s_collision_times": "array<bigint>",
+}
+
+
+def _fold_input(updates: DataFrame, states: DataFrame | None, width: int) -> DataFrame:
+    """Updates with their chunk, and stored states in a chunk (null) before all others.
+
+    Columns of stored states are only carried when there are any: all-null array columns
+    would still cost Arrow conversion on every row."""
+    rows = updates.select(
         *BALL,
-        F.lit(1).alias("kind"),
+        part_of("seq", width).alias("chunk"),
+        F.lit(OWN).alias("kind"),
         "seq",
         "side",
         "timestampMs",
@@ -84,41 +83,92 @@ def _fold_input(updates: DataFrame, states: DataFrame | None) -> DataFrame:
         "y",
         "speed",
         "collision",
-    ]
-    if states is None:
-        return updates.select(*base)
-    ups = updates.select(
-        *base,
-        F.lit(None).cast("bigint").alias("s_clock"),
-        F.lit(None).cast("double").alias("s_x"),
-        F.lit(None).cast("double").alias("s_y"),
-        F.lit(None).cast("double").alias("s_speed"),
-        F.lit(None).cast("array<bigint>").alias("s_sample_times"),
-        F.lit(None).cast("array<double>").alias("s_sample_speeds"),
-        F.lit(None).cast("array<bigint>").alias("s_collision_times"),
     )
-    # Seed rows are told apart by kind; their update columns hold placeholders rather
-    # than nulls, because a null would turn the whole column into floating point on its
-    # way to pandas, and seq values do not fit a double exactly.
-    seeds = states.select(
+    if states is None:
+        return rows
+    times = F.transform("speedSamples", lambda s: s["timestampMs"])
+    # Update columns hold placeholders rather than nulls, because a null would turn the whole
+    # column into floating point on its way to pandas, and seq values do not fit a double
+    # exactly. The timestamp is the greatest that the state holds.
+    stored = states.select(
         *BALL,
-        F.lit(0).alias("kind"),
+        F.lit(None).cast("bigint").alias("chunk"),
+        F.lit(STORED).alias("kind"),
         F.lit(-(2**63)).cast("bigint").alias("seq"),
         F.lit(0).cast("int").alias("side"),
-        F.lit(0).cast("bigint").alias("timestampMs"),
-        F.lit(0.0).alias("x"),
-        F.lit(0.0).alias("y"),
-        F.lit(0.0).alias("speed"),
+        F.greatest("latestTimestampMs", F.array_max(times), F.array_max("collisionTimestamps")).alias("timestampMs"),
+        F.col("latestX").alias("x"),
+        F.col("latestY").alias("y"),
+        F.col("currentSpeed").alias("speed"),
         F.lit(False).alias("collision"),
         F.col("latestTimestampMs").alias("s_clock"),
-        F.col("latestX").alias("s_x"),
-        F.col("latestY").alias("s_y"),
-        F.col("currentSpeed").alias("s_speed"),
-        F.transform("speedSamples", lambda s: s["timestampMs"]).alias("s_sample_times"),
+        times.alias("s_sample_times"),
         F.transform("speedSamples", lambda s: s["speed"]).alias("s_sample_speeds"),
         F.col("collisionTimestamps").alias("s_collision_times"),
     )
-    return ups.unionByName(seeds)
+    return _with_stored_columns(rows).unionByName(stored)
+
+
+def _with_stored_columns(rows: DataFrame) -> DataFrame:
+    return rows.select("*", *[F.lit(None).cast(t).alias(c) for c, t in _STORED_COLUMNS.items()])
+
+
+def _chunk_groups(rows: DataFrame, longest_ms: int, rows_per_group: int) -> DataFrame:
+    """One row per ball and chunk: its ``group``, the ball's ``last_group``, whether the next
+    group has to replay the chunk, and the last position before it."""
+    position = F.when(~F.col("collision"), packed_order(rows, ["seq", "side"]))
+    chunks = rows.groupBy(*BALL, "chunk").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max("timestampMs").cast("decimal(20,0)").alias("top"),
+        *[F.max_by(c, position).alias(c) for c in ("x", "y", "speed")],
+    )
+    ball = Window.partitionBy(*BALL)
+    order = ball.orderBy("chunk")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    full = F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / rows_per_group)
+    later = F.col("top") > F.max("top").over(before) + longest_ms
+    chunks = chunks.select(
+        *BALL,
+        "chunk",
+        full.alias("full"),
+        F.coalesce(later, F.lit(True)).alias("resets"),
+        *[F.last(c, ignorenulls=True).over(before).alias(c) for c in ("x", "y", "speed")],
+    )
+    begins = F.lag("resets").over(order) & (F.col("full") > F.lag("full").over(order))
+    chunks = chunks.withColumn("begins", F.coalesce(begins, F.lit(False)))
+    chunks = chunks.withColumn("group", F.sum(F.col("begins").cast("int")).over(order)).withColumn(
+        "replay", F.coalesce(F.lead("begins").over(order), F.lit(False))
+    )
+    return chunks.withColumn("last_group", F.max("group").over(ball))
+
+
+def _grouped(rows: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Every row under its group, and once more under the next one where that replays it."""
+    own = chunks.select(*[F.col(c).alias(f"_{c}") for c in [*BALL, "chunk"]], "group", "last_group", "replay")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*BALL, "chunk"]]
+    again = F.struct((F.col("group") + 1).alias("group"), F.least("kind", F.lit(REPLAYED)).alias("kind"))
+    places = F.when(F.col("replay"), F.array(F.struct("group", "kind"), again)).otherwise(
+        F.array(F.struct("group", "kind"))
+    )
+    values = [c for c in rows.columns if c not in (*BALL, "chunk", "kind")]
+    placed = rows.join(own, same).select(*BALL, *values, "last_group", F.explode(places).alias("place"))
+    placed = placed.select(*BALL, "place.group", "place.kind", *values, "last_group")
+    carried = chunks.where(F.col("replay") & F.col("x").isNotNull()).select(
+        *BALL,
+        (F.col("group") + 1).alias("group"),
+        F.lit(CARRIED).alias("kind"),
+        F.lit(-(2**63)).cast("bigint").alias("seq"),
+        F.lit(0).cast("int").alias("side"),
+        F.lit(0).cast("bigint").alias("timestampMs"),
+        "x",
+        "y",
+        "speed",
+        F.lit(False).alias("collision"),
+        "last_group",
+    )
+    if "s_clock" in values:
+        carried = _with_stored_columns(carried)
+    return placed.unionByName(carried)
 
 
 def _state_record(fold: BallFold, session, ball) -> dict:
@@ -148,13 +198,13 @@ def _frame(records: dict | list, out_cols: list[str]) -> pd.DataFrame:
     return frame[out_cols]
 
 
-def _segments(sessions, balls):
-    """Start offsets of the runs of equal (sessionId, ballId) in a sorted batch (null = null)."""
+def _segments(sessions, balls, groups):
+    """Start offsets of the runs of equal ball and group in a sorted batch (null = null)."""
     def changed(col):
         prev = col.shift()
         return col.ne(prev) & ~(col.isna() & prev.isna())
 
-    flags = (changed(sessions) | changed(balls)).to_numpy()
+    flags = (changed(sessions) | changed(balls) | changed(groups)).to_numpy()
     flags[0] = True
     return np.flatnonzero(flags).tolist() + [len(flags)]
 
@@ -180,7 +230,8 @@ def _make_folder(speed_window_ms: int, collision_window_ms: int, emit: str, ordi
         out_cols = [f.name for f in BOTH.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current = None  # (sessionId, ballId) being folded, carried across batches
+        current = None  # (sessionId, ballId, group) being folded, carried across batches
+        is_last = False
         fold = None
         applied = 0
         last_order = None
@@ -191,6 +242,8 @@ def _make_folder(speed_window_ms: int, collision_window_ms: int, emit: str, ordi
             balls = pdf["ballId"]
             sess_v = sess.to_numpy(dtype=object)
             ball_v = balls.to_numpy(dtype=object)
+            groups = pdf["group"].to_numpy()
+            last_groups = pdf["last_group"].to_numpy()
             kinds = pdf["kind"].to_numpy()
             seqs = pdf["seq"].to_numpy()
             sides = pdf["side"].to_numpy()
@@ -201,24 +254,28 @@ def _make_folder(speed_window_ms: int, collision_window_ms: int, emit: str, ordi
             sps = pdf["speed"].tolist()
             take, avg_all, cnt_all, x_all, y_all, s_all, k_all = [], [], [], [], [], [], []
             states = []
-            bounds = _segments(sess, balls)
+            bounds = _segments(sess, balls, pdf["group"])
             for lo, hi in zip(bounds[:-1], bounds[1:]):
-                key = (sess_v[lo], ball_v[lo])
+                key = (sess_v[lo], ball_v[lo], groups[lo])
                 if key != current:
-                    if want_state and fold is not None and fold.clock is not None:
+                    if want_state and is_last and fold.clock is not None:
                         states.append(_state_record(fold, current[0], current[1]))
                     current = key
+                    is_last = groups[lo] == last_groups[lo]
                     fold = BallFold(speed_window_ms, collision_window_ms)
                     applied = 0
                     last_order = None
                 start = lo
-                while start < hi and kinds[start] == 0:
-                    r = pdf.iloc[start]
-                    fold.load(
-                        r["s_clock"], r["s_x"], r["s_y"], r["s_speed"],
-                        list(r["s_sample_times"]), list(r["s_sample_speeds"]),
-                        list(r["s_collision_times"]),
-                    )
+                while start < hi and kinds[start] <= CARRIED:
+                    if kinds[start] == STORED:
+                        r = pdf.iloc[start]
+                        fold.load(
+                            r["s_clock"], xs[start], ys[start], sps[start],
+                            list(r["s_sample_times"]), list(r["s_sample_speeds"]),
+                            list(r["s_collision_times"]),
+                        )
+                    else:
+                        fold.x, fold.y, fold.speed = xs[start], ys[start], sps[start]
                     start += 1
                 if start >= hi:
                     continue
@@ -229,6 +286,14 @@ def _make_folder(speed_window_ms: int, collision_window_ms: int, emit: str, ordi
                 if last_order is not None and first < last_order:
                     raise RuntimeError("ball updates reached the fold out of (seq, side) order")
                 last_order = (int(seg_seq[-1]), int(seg_side[-1]))
+                own = start + int(np.searchsorted(kinds[start:hi], OWN))
+                if own > start:
+                    fold.apply_many(
+                        times[start:own], cols[start:own], xs[start:own], ys[start:own], sps[start:own]
+                    )
+                    start = own
+                if start >= hi:
+                    continue
                 avg, cnt, lx, ly, ls = fold.apply_many(
                     times[start:hi], cols[start:hi], xs[start:hi], ys[start:hi], sps[start:hi]
                 )
@@ -266,7 +331,7 @@ def _make_folder(speed_window_ms: int, collision_window_ms: int, emit: str, ordi
                     for rec in states:
                         rec["record"] = "state"
                 yield _frame(states, out_cols)
-        if want_state and fold is not None and fold.clock is not None:
+        if want_state and is_last and fold.clock is not None:
             rec = _state_record(fold, current[0], current[1])
             if emit == "both":
                 rec["record"] = "state"
@@ -282,36 +347,25 @@ def run_fold(
     collision_window_ms: int = COLLISION_WINDOW_MS,
     emit: str = "rows",
     ordinal: bool = False,
-    rows_per_chunk: int | None = None,
+    rows_per_group: int = ROWS_PER_GROUP,
 ) -> DataFrame:
     """Apply every ball's updates in arrival order; see the module docstring.
 
-    With ``rows_per_chunk``, balls with at least that many updates are folded in
-    parallel chunks of about that many rows overall (see ``arrival_parallel``); the
-    result is the same.
-
     ``emit='rows'`` gives one analytics row per update, ``'state'`` one state row per ball
-    (every ball with updates or a seed state), ``'both'`` the two kinds in one table
-    told apart by ``record``.
+    (every ball with updates or a stored state), ``'both'`` the two kinds in one table
+    told apart by ``record``. ``rows_per_group`` changes how the work is split, never the result.
     """
-    if rows_per_chunk and emit in ("rows", "state"):
-        from kinemetrics.operators.arrival_parallel import busiest_ball_rows, parallel_fold
-
-        if busiest_ball_rows(updates) >= rows_per_chunk:
-            out = parallel_fold(
-                updates, states, speed_window_ms, collision_window_ms, rows_per_chunk, emit
-            )
-            if emit == "rows" and not ordinal:
-                out = out.drop("_k")
-            return out
     schema = {"rows": ANALYTICS, "state": BALL_STATE, "both": BOTH}[emit]
     if ordinal and emit == "rows":
         schema = T.StructType(list(ANALYTICS.fields) + [T.StructField("_k", T.LongType())])
-    feed = (
-        _fold_input(updates, states)
-        .repartition(*BALL)
-        .sortWithinPartitions(*BALL, "kind", "seq", "side")
-    )
+    # Chunks are a quarter of a group, so that replaying one costs little.
+    width = seq_chunk_width(updates, rows_per_chunk=max(1, rows_per_group // 4))
+    rows = _fold_input(updates, states, width)
+    longest = max(int(speed_window_ms), int(collision_window_ms))
+    feed = _grouped(rows, _chunk_groups(rows, longest, rows_per_group))
+    if emit == "state":
+        feed = feed.where(F.col("group") == F.col("last_group"))
+    feed = feed.repartition(*BALL, "group").sortWithinPartitions(*BALL, "group", "kind", "seq", "side")
     return feed.mapInPandas(
         _make_folder(int(speed_window_ms), int(collision_window_ms), emit, ordinal), schema
     )
@@ -323,14 +377,14 @@ def arrival_analytics(
     speed_window_ms: int = SPEED_WINDOW_MS,
     collision_window_ms: int = COLLISION_WINDOW_MS,
     ordinal: bool = False,
-    rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
+    rows_per_group: int = ROWS_PER_GROUP,
 ) -> DataFrame:
     """One analytics row per update, applying each ball's updates in arrival order.
 
     With ``ordinal``, adds ``_k``, which orders copies of one update (same seq and side)
     the way they were applied."""
     return run_fold(
-        updates, states, speed_window_ms, collision_window_ms, "rows", ordinal, rows_per_chunk
+        updates, states, speed_window_ms, collision_window_ms, "rows", ordinal, rows_per_group
     )
 
 
@@ -339,11 +393,12 @@ def rebuild_states(
     states: DataFrame | None = None,
     speed_window_ms: int = SPEED_WINDOW_MS,
     collision_window_ms: int = COLLISION_WINDOW_MS,
-    rows_per_chunk: int | None = DEFAULT_ROWS_PER_CHUNK,
+    rows_per_group: int = ROWS_PER_GROUP,
 ) -> DataFrame:
     """The per-ball state after applying all updates (on top of ``states`` if given)."""
-    return run_fold(updates, states, speed_window_ms, collision_window_ms, "state",
-                    rows_per_chunk=rows_per_chunk)
+    return run_fold(
+        updates, states, speed_window_ms, collision_window_ms, "state", rows_per_group=rows_per_group
+    )
 
 
 # Tasks run this module's functions without importing the package.

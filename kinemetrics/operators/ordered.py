@@ -38,7 +38,7 @@ def part_of(col: str, width: int) -> Column:
 _INT_BITS = {"bigint": 64, "int": 32, "smallint": 16, "tinyint": 8}
 
 
-def _packed_order(df: DataFrame, order: list[str]) -> Column | None:
+def packed_order(df: DataFrame, order: list[str]) -> Column | None:
     """One exact DECIMAL(38,0) key ordering rows as the non-null integral ``order``
     columns do (each shifted to be non-negative, then concatenated in binary), or None
     when a column is not integral or they need more than 126 bits."""
@@ -69,7 +69,7 @@ def previous_value(
     tagged = df.withColumn("_v", value).withColumn("_carry", F.lit(False))
     if how not in ("last", "max"):
         raise ValueError(how)
-    key = _packed_order(tagged, order) if how == "last" else None
+    key = packed_order(tagged, order) if how == "last" else None
     if how == "max":
         per_part = tagged.groupBy(*keys, part).agg(F.max("_v").alias("_pv"))
     elif key is not None:

@@ -1,5 +1,5 @@
-"""The chunked arrival-order fold equals the definition, whether its speculation holds
-(in-order balls) or fails and falls back (late events, sparse balls)."""
+"""The arrival-order fold equals the definition however its balls are split: where groups can
+begin often (in-order balls) and where they can't (late events, sparse balls)."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,16 +11,16 @@ from tests.test_properties import as_dicts, generate, updates_of
 from tests.test_state_jobs import seeds, states_df
 
 
-@pytest.mark.parametrize("seed,late,rows_per_chunk", [(1, False, 20), (2, True, 20), (3, True, 7), (4, False, 3)])
-def test_chunked_rows_match_definition(spark, seed, late, rows_per_chunk):
+@pytest.mark.parametrize("seed,late,rows_per_group", [(1, False, 20), (2, True, 20), (3, True, 7), (4, False, 3)])
+def test_chunked_rows_match_definition(spark, seed, late, rows_per_group):
     u = updates_of(spark, *generate(seed, n=300, late=late))
-    got = brute.spark_rows(arrival_analytics(u, rows_per_chunk=rows_per_chunk))
+    got = brute.spark_rows(arrival_analytics(u, rows_per_group=rows_per_group))
     assert brute.same(got, brute.arrival(as_dicts(u)))
 
 
 def test_chunked_with_seed_states(spark):
     u = updates_of(spark, *generate(21, n=300))
-    got = brute.spark_rows(arrival_analytics(u, states_df(spark), rows_per_chunk=15))
+    got = brute.spark_rows(arrival_analytics(u, states_df(spark), rows_per_group=15))
     assert brute.same(got, brute.arrival(as_dicts(u), seeds=seeds()))
 
 
@@ -37,7 +37,7 @@ def test_chunked_states_equal_sequential(spark, with_states):
             out[(d["sessionId"], d["ballId"])] = d
         return out
 
-    a = key(rebuild_states(u, st, rows_per_chunk=12))
+    a = key(rebuild_states(u, st, rows_per_group=12))
     b = key(run_fold(u, st, emit="state"))
     assert a.keys() == b.keys()
     for k in a:
@@ -48,23 +48,23 @@ def test_chunked_states_equal_sequential(spark, with_states):
 
 def test_ordinal_orders_copies(spark):
     u = updates_of(spark, *generate(23, n=300))
-    rows = arrival_analytics(u, ordinal=True, rows_per_chunk=10)
+    rows = arrival_analytics(u, ordinal=True, rows_per_group=10)
     dup = rows.groupBy("seq", "side").agg(F.count("*").alias("n"), F.countDistinct("_k").alias("k"))
     assert dup.where("n != k").count() == 0
 
 
-def test_in_order_speculation_mostly_holds(spark):
-    from kinemetrics.operators.arrival_parallel import speculative_fold, verified
+def test_busy_ball_is_split_and_replays_little(spark):
+    from kinemetrics.operators.arrival import _chunk_groups, _fold_input
 
-    # One busy ball reporting every 100 ms, in order. Chunks of 500 updates span about
-    # 37 s, more than the longest window, so every chunk's warm-up reaches the true state.
-    pos = [(10 * i, "s", "a", 1_000_000 + 100 * i, 1.0, 1.0, 1.0, float(i % 7)) for i in range(1200)]
-    col = [(30 * i + 5, "s", "a", "b", 1_000_000 + 300 * i, 1.0, 1.0, 2.0) for i in range(400)]
-    u = updates_of(spark, pos, col)
-    spec, _, groups = speculative_fold(u, None, 10000, 30000, 500)
-    checks = [r for r in verified(spec, groups).collect() if r["ballId"] == "a"]
-    assert len(checks) == 4
-    assert all(r["exact"] for r in checks)
+    # One busy ball reporting every 100 ms, in order: chunks span more than the longest window.
+    pos = [(10 * i, "s", "a", 1_000_000 + 100 * i, 1.0, 1.0, 1.0, float(i % 7)) for i in range(4000)]
+    u = updates_of(spark, pos, [])
+    groups = _chunk_groups(_fold_input(u, None, 5000), 30000, 1000).collect()
+    assert len(groups) == 8 and {r["group"] for r in groups} == {0, 1, 2, 3}
+    assert sum(r["replay"] for r in groups) == 3
+    assert brute.same(
+        brute.spark_rows(arrival_analytics(u, rows_per_group=1000)), brute.spark_rows(arrival_analytics(u))
+    )
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -74,8 +74,8 @@ def test_chunked_equals_sequential_on_tables(spark, data_root, folder):
     from kinemetrics.plans import inputs
 
     u = inputs.updates(spark, os.path.join(data_root, folder))
-    chunked = brute.spark_rows(arrival_analytics(u, rows_per_chunk=300))
-    whole = brute.spark_rows(arrival_analytics(u, rows_per_chunk=None))
+    chunked = brute.spark_rows(arrival_analytics(u, rows_per_group=300))
+    whole = brute.spark_rows(arrival_analytics(u, rows_per_group=10**9))
     assert brute.same(chunked, whole)
 
 
@@ -88,14 +88,14 @@ def test_snapshot_of_chunked_rows_equals_sequential(spark, data_root, folder):
 
     u = inputs.updates(spark, os.path.join(data_root, folder))
 
-    def snap(rows_per_chunk):
-        rows = arrival_analytics(u, ordinal=True, rows_per_chunk=rows_per_chunk)
+    def snap(rows_per_group):
+        rows = arrival_analytics(u, ordinal=True, rows_per_group=rows_per_group)
         return {
             (r["sessionId"], r["ballId"]): tuple(r)[2:]
             for r in latest_snapshot_by(rows, ["seq", "side"]).collect()
         }
 
-    chunked, whole = snap(300), snap(None)
+    chunked, whole = snap(300), snap(10**9)
     assert chunked.keys() == whole.keys()
     for k in whole:
         assert all(close(a, b) for a, b in zip(chunked[k], whole[k])), k
