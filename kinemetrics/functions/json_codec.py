@@ -40,52 +40,61 @@ JSON_OPTIONS = {
 }
 
 
-def text_schema(fields: list[str]) -> T.StructType:
-    return T.StructType(
-        [T.StructField(f, T.StringType()) for f in fields]
-        + [T.StructField(CORRUPT, T.StringType())]
-    )
+#: Numbers as text: plain decimal ones, and the names of those that aren't finite.
+PLAIN_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+NAMED_NUMBER = r"^\s*(NaN|[+-]?Infinity)\s*$"
 
 
 def _is_one_object(value: Column) -> Column:
     # Exactly one JSON value that starts with "{": wrapping it in [ ] must give a valid
-    # array of length one, which rejects trailing text and a second object.
+    # array of length one, which rejects a second object and most trailing text. A closing
+    # bracket would end that array early; ``parse_text`` finds those.
     braced = value.rlike(r"^\s*\{") & value.rlike(r"\}\s*$")
     one_value = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))).eqNullSafe(1)
     return F.coalesce(braced & one_value, F.lit(False))
 
 
 def _timestamp(text: Column) -> Column:
-    # Through a decimal so that a fractional timestamp truncates toward zero.
-    return text.try_cast("decimal(38,10)").try_cast("bigint")
+    """Truncated toward zero by cutting the fraction off; with an exponent, through a decimal."""
+    whole = F.regexp_replace(F.trim(text), r"\.[0-9]*$", "")
+    whole = F.when(whole.isin("", "+", "-"), "0").otherwise(whole)
+    number = F.when(text.rlike("[eE]"), text.try_cast("decimal(38,10)").try_cast("bigint"))
+    return F.when(text.rlike(PLAIN_NUMBER), F.coalesce(number, whole.try_cast("bigint")))
 
 
 def _double(text: Column) -> Column:
-    return text.try_cast("double")
+    """Null for other text than numbers, and for plain numbers that don't fit a double."""
+    number = text.try_cast("double")
+    fits = text.rlike(PLAIN_NUMBER) & is_finite(number)
+    return F.when(fits | text.rlike(NAMED_NUMBER), number)
 
 
 def parse_text(value: Column, ids: list[str], numbers: list[str]) -> Column:
-    """Parse a payload into a struct of text fields plus the corrupt-record column."""
-    return F.from_json(value, text_schema(ids + numbers), JSON_OPTIONS)
+    """Parse a payload into a struct of text fields (``v``) and the corrupt-record column.
+
+    The payload is read as a field of an object around it, so that text after its end breaks
+    that object instead of being ignored."""
+    fields = T.StructType([T.StructField(f, T.StringType()) for f in ids + numbers])
+    around = T.StructType([T.StructField("v", fields), T.StructField(CORRUPT, T.StringType())])
+    return F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), around, JSON_OPTIONS)
 
 
 def reason_for(parsed: str, value: Column, numbers: list[str], speed_pair=None) -> Column:
     """Rejection reason for a payload parsed into struct column ``parsed`` (null if valid)."""
-    p = F.col(parsed)
+    p = F.col(parsed)["v"]
     malformed = (
         value.isNull()
         | ~_is_one_object(value)
         | p.isNull()
-        | p[CORRUPT].isNotNull()
+        | F.col(parsed)[CORRUPT].isNotNull()
     )
     typed = {n: (_timestamp(p[n]) if n == "timestampMs" else _double(p[n])) for n in numbers}
     invalid = F.lit(False)
-    for n in numbers:
-        invalid = invalid | typed[n].isNull()
     out_of_range = F.lit(False)
     for n in numbers:
-        if n != "timestampMs":
-            out_of_range = out_of_range | ~is_finite(typed[n])
+        named = F.coalesce(p[n].rlike(NAMED_NUMBER), F.lit(False))
+        invalid = invalid | (typed[n].isNull() & ~named)
+        out_of_range = out_of_range | named
     if speed_pair is not None:
         vx, vy = speed_pair
         out_of_range = out_of_range | ~F.coalesce(
@@ -99,7 +108,7 @@ def reason_for(parsed: str, value: Column, numbers: list[str], speed_pair=None)
 
 
 def typed_fields(parsed: str, ids: list[str], numbers: list[str]) -> list[Column]:
-    p = F.col(parsed)
+    p = F.col(parsed)["v"]
     cols = [p[i].alias(i) for i in ids]
     for n in numbers:
         cols.append((_timestamp(p[n]) if n == "timestampMs" else _double(p[n])).alias(n))

@@ -44,7 +44,7 @@ from kinemetrics.workers import ship_by_value
 BALL = ["sessionId", "ballId"]
 
 #: Updates of one ball that are folded in one go, where a new group can begin by then.
-ROWS_PER_GROUP = 1_000_000
+ROWS_PER_GROUP = 250_000
 
 #: Rows fed to the fold, in this order within a group: a stored state, the position carried
 #: in, updates replayed to reach the state at the group's start, and its own updates.

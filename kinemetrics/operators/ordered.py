@@ -32,7 +32,7 @@ def seq_chunk_width(
 
 def part_of(col: str, width: int) -> Column:
     """Floor of ``col / width`` as an exact integer."""
-    return F.expr(f"({col} - pmod({col}, {int(width)}L)) div {int(width)}L")
+    return F.expr(f"({col} div {int(width)}L) - CAST({col} % {int(width)}L < 0 AS BIGINT)")
 
 
 _INT_BITS = {"bigint": 64, "int": 32, "smallint": 16, "tinyint": 8}

@@ -202,31 +202,25 @@ def redelivered_records(records: DataFrame) -> DataFrame:
 def order_disagreement(batch: DataFrame, arrival: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
     """Updates whose analytics differ between event-time and arrival-order processing.
 
-    Copies of one update (same seq and side) are paired in metric order on both sides.
+    Copies of one update (same seq and side) are paired in the order they were applied, which
+    ``_k`` gives on both sides. Values differ by more than ``rel_tol`` of the larger one.
     """
-    rank_order = ["collisionsCount30s", "avgSpeed10s", "currentSpeed"]
-    by_update = Window.partitionBy("seq", "side").orderBy(*rank_order)
-    b = batch.select(
-        "seq", "side", *BALL,
-        F.col("currentSpeed").alias("batch_speed"),
-        F.col("avgSpeed10s").alias("batch_avg"),
-        F.col("collisionsCount30s").alias("batch_count"),
-        F.row_number().over(Window.partitionBy("seq", "side").orderBy(
-            "collisionsCount30s", "avgSpeed10s", "currentSpeed")).alias("_n"),
-    )
-    a = arrival.select(
-        "seq", "side",
-        F.col("currentSpeed").alias("arrival_speed"),
-        F.col("avgSpeed10s").alias("arrival_avg"),
-        F.col("collisionsCount30s").alias("arrival_count"),
-        F.row_number().over(by_update).alias("_n"),
-    )
+    nth = F.row_number().over(Window.partitionBy("seq", "side").orderBy("_k")).alias("_n")
+
+    def side(rows: DataFrame, name: str, *more: str) -> DataFrame:
+        return rows.select(
+            "seq", "side", *more,
+            F.col("currentSpeed").alias(f"{name}_speed"),
+            F.col("avgSpeed10s").alias(f"{name}_avg"),
+            F.col("collisionsCount30s").alias(f"{name}_count"),
+            nth,
+        )
+
+    b, a = side(batch, "batch", *BALL), side(arrival, "arrival")
     j = b.join(a, ["seq", "side", "_n"], "inner")
 
     def differs(x, y):
-        return F.abs(F.col(x) - F.col(y)) > F.lit(rel_tol) * F.greatest(
-            F.lit(1.0), F.abs(F.col(x)), F.abs(F.col(y))
-        )
+        return F.abs(F.col(x) - F.col(y)) > F.lit(rel_tol) * F.greatest(F.abs(F.col(x)), F.abs(F.col(y)))
 
     diff = (
         differs("batch_speed", "arrival_speed")

@@ -30,6 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinemetrics.operators.ordered import part_of
 from kinemetrics.schemas import (
     ANALYTICS_COLUMNS,
     COLLISION_WINDOW_MS,
@@ -85,7 +86,7 @@ def event_time_analytics(
         "x",
         "y",
         "speed",
-        F.expr(f"(timestampMs - pmod(timestampMs, {b}L)) div {b}L").alias("bucket"),
+        part_of("timestampMs", b).alias("bucket"),
         offset.alias("offset"),
     )
 

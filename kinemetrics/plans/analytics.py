@@ -135,7 +135,7 @@ def window_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Updates whose analytics differ between event-time and arrival-order processing."""
     u = inputs.updates(spark, tables_dir)
-    return disagreement(event_time_analytics(u), arrival_analytics(u))
+    return disagreement(event_time_analytics(u, ordinal=True), arrival_analytics(u, ordinal=True))
 
 
 def encode_records(analytics: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +61,10 @@ def incremental_run(
     spark: SparkSession, updates: DataFrame, state_dir: str | None, out_dir: str, run_dir: str
 ) -> tuple[DataFrame, str]:
     """One incremental run: continue from the state at ``state_dir`` (None: empty),
-    append the new analytics rows to ``out_dir`` and write the new state to ``run_dir``.
+    add the new analytics rows to ``out_dir`` and write the new state to ``run_dir``.
+
+    The rows go to a folder of the run's own, which a repeated run writes anew: no row is
+    there twice after a run that broke off between its writes.
 
     One pass of the fold produces both rows and states; it is staged once and split.
     Returns (new rows, new state folder).
@@ -67,7 +72,7 @@ def incremental_run(
     prior = spark.read.parquet(state_dir) if state_dir else None
     staged = write_and_read(spark, run_fold(updates, prior, emit="both"), f"{run_dir}/fold")
     new_rows = staged.where(F.col("record") == "row").select(*ANALYTICS_COLUMNS)
-    write_table(new_rows, out_dir, mode="append")
+    write_table(new_rows, f"{out_dir}/run={os.path.basename(run_dir)}")
     state_path = f"{run_dir}/state"
     write_table(staged.where(F.col("record") == "state").select(*BALL_STATE_COLUMNS), state_path)
     return new_rows, state_path

@@ -40,13 +40,20 @@ def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return df.drop(BATCH_COL)
 
 
+def _files(spark: SparkSession, root: str) -> list[str]:
+    """The table's files; none before its first version. Any other failure to list them has to
+    stop the batch: taken for an empty table, it would lose every earlier row."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return []
+    # Read as text, a format whose columns don't depend on there being a file.
+    listing = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    return list(listing.text(root).inputFiles())
+
+
 def _versions(spark: SparkSession, root: str) -> list[int]:
     """Versions of an upserted table (without buckets), from the file listing alone."""
-    try:
-        files = spark.read.parquet(root).inputFiles()
-    except Exception:
-        return []
-    found = {int(m.group(1)) for m in map(_VERSION_DIR.search, files) if m}
+    found = {int(m.group(1)) for m in map(_VERSION_DIR.search, _files(spark, root)) if m}
     return sorted(found)
 
 
@@ -121,12 +128,8 @@ def _bucket_path(root: str, version: int, bucket: int) -> str:
 
 def _newest_bucket_versions(spark: SparkSession, root: str, before: int | None = None) -> dict:
     """Bucket -> its newest version (below ``before``), from the file listing alone."""
-    try:
-        files = spark.read.parquet(root).inputFiles()
-    except Exception:
-        return {}
     newest: dict[int, int] = {}
-    for f in files:
+    for f in _files(spark, root):
         m = _BUCKET_DIR.search(f)
         if not m:
             continue

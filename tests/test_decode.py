@@ -42,6 +42,18 @@ POSITION_CASES = [
     (POSITION + " x", "malformed_json"),
     (POSITION + POSITION, "malformed_json"),
     (POSITION + "]", "malformed_json"),
+    (POSITION + "]}", "malformed_json"),
+    (POSITION + "}", "malformed_json"),
+    (POSITION + "] {}", "malformed_json"),
+    (POSITION + "],[{}", "malformed_json"),
+    (POSITION + ',"w":{}', "malformed_json"),
+    (sub(POSITION, '"vx":3.0', '"vx":"3.0d"'), "invalid_number"),
+    (sub(POSITION, '"vx":3.0', '"vx":"3f"'), "invalid_number"),
+    (sub(POSITION, '"vx":3.0', '"vx":"0x1p3"'), "invalid_number"),
+    (sub(POSITION, '"vx":3.0', '"vx":"1e999"'), "invalid_number"),
+    (sub(POSITION, '"vx":3.0', '"vx":"inf"'), "invalid_number"),
+    (sub(POSITION, '"timestampMs":1000', '"timestampMs":"NaN"'), "out_of_range"),
+    (sub(POSITION, '"timestampMs":1000', '"timestampMs":"99999999999999999999"'), "invalid_number"),
     (sub(POSITION, '"vx":3.0', '"vx":"fast"'), "invalid_number"),
     (sub(POSITION, '"vx":3.0', '"vx":true'), "invalid_number"),
     (sub(POSITION, '"vx":3.0', '"vx":1e999'), "invalid_number"),
@@ -125,3 +137,13 @@ def test_ingest_writes_typed_and_quarantine(spark, data_root, scratch_dir):
     total = spark.read.parquet(os.path.join(tables, "position_records.parquet")).count()
     assert typed.count() + quarantine.count() == total
     assert typed.columns == ["seq", "sessionId", "ballId", "timestampMs", "x", "y", "vx", "vy"]
+
+
+@pytest.mark.parametrize(
+    "text,want",
+    [("1772446800000.9999999999999", 1772446800000), ("-1.9", -1), (".5", 0), ("-.5", 0), ("12e2", 1200), ("7.", 7)],
+)
+def test_timestamps_are_cut_not_rounded(spark, text, want):
+    payload = sub(POSITION, '"timestampMs":1000', f'"timestampMs":"{text}"')
+    rows = decoded(classify(records(spark, [payload]), "position"), "position").collect()
+    assert [r["timestampMs"] for r in rows] == [want]

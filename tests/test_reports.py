@@ -8,7 +8,9 @@ from collections import defaultdict
 
 import pytest
 
+from kinemetrics.operators.arrival import arrival_analytics
 from kinemetrics.operators.reports import with_delay
+from kinemetrics.operators.windows import event_time_analytics
 from kinemetrics.plans import analytics, ingest, inputs, reports
 from kinemetrics.plans.inputs import classified_records
 from kinemetrics.schemas import OUTPUT_FIELDS
@@ -113,16 +115,17 @@ def test_order_disagreement_lists_exactly_the_differences(spark, tables):
         out = defaultdict(list)
         for r in df.collect():
             out[(r["seq"], r["side"])].append(
-                (r["collisionsCount30s"], r["avgSpeed10s"], r["currentSpeed"])
+                (r["_k"], r["collisionsCount30s"], r["avgSpeed10s"], r["currentSpeed"])
             )
-        return {k: sorted(v) for k, v in out.items()}
+        return {k: [x[1:] for x in sorted(v)] for k, v in out.items()}
 
-    b = by_update(analytics.ball_analytics_batch(spark, tables))
-    a = by_update(analytics.ball_analytics_arrival(spark, tables))
+    updates = inputs.updates(spark, tables)
+    b = by_update(event_time_analytics(updates, ordinal=True))
+    a = by_update(arrival_analytics(updates, ordinal=True))
 
     def differ(x, y):
         return any(
-            abs(u - v) > 1e-9 * max(1.0, abs(u), abs(v)) for u, v in zip(x, y)
+            abs(u - v) > 1e-9 * max(abs(u), abs(v)) for u, v in zip(x, y)
         )
 
     expected = {k for k in b if any(differ(x, y) for x, y in zip(b[k], a[k]))}

@@ -98,3 +98,22 @@ def test_incremental_second_run_is_the_tail(spark, data_root, scratch_dir):
     assert brute.same(brute.spark_rows(second), brute.spark_rows(whole))
     appended = spark.read.parquet(os.path.join(scratch_dir, "analytics"))
     assert appended.count() == u.count()
+
+
+def test_repeating_an_incremental_run_adds_no_row_twice(spark, scratch_dir):
+    from kinemetrics.plans.state_jobs import incremental_run
+
+    u = updates_of(spark, *generate(31, n=60))
+    for _ in range(2):
+        incremental_run(spark, u, None, f"{scratch_dir}/rows", f"{scratch_dir}/run1")
+    assert spark.read.parquet(f"{scratch_dir}/rows").count() == u.count()
+
+
+def test_extreme_timestamps_do_not_stop_the_event_time_job(spark):
+    from kinemetrics.operators.windows import event_time_analytics
+
+    times = [-(2**63), -(2**63) + 5, 0, 2**63 - 1]
+    pos = [(i, "s", "a", t, 1.0, 1.0, 3.0, 4.0) for i, t in enumerate(times)]
+    u = updates_of(spark, pos, [])
+    for job in (event_time_analytics, arrival_analytics):
+        assert sorted(r["timestampMs"] for r in job(u).collect()) == times

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from kinemetrics.operators.arrival import arrival_analytics
 from kinemetrics.schemas import COLLISION_EVENT, POSITION_EVENT
 from kinemetrics.streaming import jobs, sources
@@ -98,3 +100,22 @@ def test_snapshot_versions_are_replaced_and_pruned(spark, scratch_dir):
     ]
     got = {(r[0], r[1]): r[2] for r in read_latest_version(spark, root).collect()}
     assert got == {("s", "a"): 3.0, ("s", None): 4.0, ("t", "a"): 5.0}
+
+
+def test_a_failed_listing_stops_the_batch_and_keeps_the_rows(spark, scratch_dir, monkeypatch):
+    from kinemetrics.streaming import tables
+
+    root = f"{scratch_dir}/snapshot"
+    combine = tables.replace_by_key(["k"])
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    tables.upsert_version(spark, root, 0, rows, ["k"], combine)
+
+    def fail(*args):
+        raise OSError("the store did not answer")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(tables, "_files", fail)
+        with pytest.raises(OSError):
+            tables.upsert_version(spark, root, 1, rows.where("k = 2"), ["k"], combine)
+    tables.upsert_version(spark, root, 1, spark.createDataFrame([(2, "c")], "k int, v string"), ["k"], combine)
+    assert {tuple(r) for r in tables.read_latest_version(spark, root).collect()} == {(1, "a"), (2, "c")}
