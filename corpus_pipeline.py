@@ -18,8 +18,8 @@ ROW, DOCUMENT = "_pipeline_row", "_pipeline_document"
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """Each document as one value beside its text, so that no column name can clash."""
-    return docs.select(F.struct("*").alias(DOCUMENT), "text")
+    """Each document as one value beside what stages read, so that no column name can clash."""
+    return docs.select(F.struct("*").alias(DOCUMENT), "text", "lang", "source")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,7 +31,11 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of every group whose fingerprints differ by two bits at most."""
-    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
+    # Written once: numbers given anew by a second scan can differ, as its splits depend on the
+    # cores that are there at that moment.
+    path = f"{new_work_dir(spark, 'numbered')}/documents"
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
     groups = simhash.near_duplicate_groups(rows.select(ROW, "text"), ROW, shingle=3, radius=2)
     first = groups.where(F.col(ROW) == F.col("component_id")).select(ROW)
     return rows.join(first, ROW, "left_semi").drop(ROW)
@@ -46,17 +50,14 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark; ``n_chars`` follows the new text."""
-    rows = docs.withColumn(ROW, F.monotonically_increasing_id())
-    found = secret_scan.scan_secrets(rows, [ROW]).where(F.size("spans") > 0)
-    found = found.select(F.col(ROW), F.col("spans").alias(DOCUMENT))
-    text = F.when(F.col(DOCUMENT).isNull(), F.col("text")).otherwise(
-        secret_scan.redact(F.col("text"), F.col(DOCUMENT))
-    )
-    changed = rows.join(found, ROW, "left").withColumn("text", text)
+    # Documents travel with their spans, so no offset can meet another document's text.
+    found = secret_scan.scan_secrets(_packed(docs), [DOCUMENT])
+    old, spans = F.col(DOCUMENT), F.col("spans")
+    new = {"text": secret_scan.redact(old["text"], spans)}
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changed = changed.withColumn("n_chars", F.when(F.col(DOCUMENT).isNull(), F.col("n_chars")).otherwise(length))
-    return changed.select(*docs.columns)
+        length = F.length(new["text"]).cast(docs.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(F.size(spans) > 0, length).otherwise(old["n_chars"])
+    return found.select(*[new.get(name, old[name]).alias(name) for name in docs.columns])
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
