@@ -43,6 +43,8 @@ ENDS_OPEN = {
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([A-Za-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S
 )
+#: What ends a hidden element: only its own end tag, since scripts may hold any other text.
+_END = {name: re.compile(rf"</{name}(?:[\s/][^>]*)?>", re.I) for name in HIDDEN}
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME = re.compile(r"[a-z]+")
 
@@ -75,7 +77,6 @@ def blocks_of(page: str) -> list[Block]:
     open_marks: list[tuple[int, ...]] = []
     texts: list[str] = []
     linked = 0
-    hidden = ""
     at = 0
 
     def close(name: str) -> None:
@@ -99,21 +100,20 @@ def blocks_of(page: str) -> list[Block]:
         texts.clear()
         linked = 0
 
-    for tag in _TAG.finditer(page):
+    while tag := _TAG.search(page, at):
         ends, name, attributes = tag.groups()
         name = name.lower() if name else ""
-        if not hidden:
-            text = page[at : tag.start()]
-            if text:
-                texts.append(text)
-                linked += len(text) if "a" in open_names else 0
+        text = page[at : tag.start()]
+        if text:
+            texts.append(text)
+            linked += len(text) if "a" in open_names else 0
         at = tag.end()
-        if hidden:
-            hidden = "" if ends and name == hidden else hidden
-        elif not name:
+        if not name:
             continue
         elif name in HIDDEN:
-            hidden = "" if ends or attributes.endswith("/") else name
+            if not ends and not attributes.endswith("/"):
+                end = _END[name].search(page, at)
+                at = end.end() if end else len(page)
         elif name == "br":
             texts.append(" ")
         else:
@@ -126,8 +126,7 @@ def blocks_of(page: str) -> list[Block]:
                     end_open(ENDS_OPEN.get(name, ENDS_PARAGRAPH))
                 open_names.append(name)
                 open_marks.append(_path_features(name, attributes))
-    if not hidden:
-        texts.append(page[at:])
+    texts.append(page[at:])
     end_block()
     return found
 

@@ -75,6 +75,11 @@ def test_blocks_of_untidy_pages():
     assert [b.text for b in html_text.blocks_of(untidy)] == ["a&b cd e", "one", "two words é", "i", "j"]
 
 
+def test_scripts_with_comparisons_end_at_their_own_tag():
+    script = "<script>for(i=0;i<n;i++){}</script><p>Text</p><SCRIPT>a<b;'</p>'</Script ><p>more<script>i<n"
+    assert [b.text for b in html_text.blocks_of(script)] == ["Text", "more"]
+
+
 def test_addresses(spark):
     def urls(seed):
         rng = random.Random(seed)
