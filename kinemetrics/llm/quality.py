@@ -9,6 +9,7 @@ at most three to the power of the number of rules.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +20,15 @@ from kinemetrics.llm.rows import map_texts
 
 SPACES = " \t\n\r\x0b\x0c"
 SYMBOLS = "#*$%&|<>"
-#: Frequent function words of English, German, French and Spanish.
+#: Frequent function words of English, German, French and Spanish, and what those languages'
+#: codes look like (``en``, ``en-GB``). Texts in other languages get no vote from these words.
+KNOWN_LANGUAGES = "(?i)^(en|de|fr|es)(?![a-z])"
 FUNCTION_WORDS = frozenset(
     "the of and to in is that it for with der die das und ist ein von mit nicht zu "
     "le la les et des un une que est pour el los las y en por con se del".encode().split()
 )
+#: Letters of scripts that put no spaces between words: Thai to Tibetan, Burmese, Khmer, kana, Han.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 _NOT_UPPER = bytes(b for b in range(256) if not 65 <= b <= 90)
 _NOT_LETTER = bytes(b for b in range(128) if not (65 <= b <= 90 or 97 <= b <= 122))
 
@@ -59,6 +64,12 @@ def _vote(value: float, good_to: float, bad_from: float) -> str:
     return "g" if value <= good_to else "b" if value >= bad_from else "-"
 
 
+def _length_vote(text: str, chars: int, n: int) -> str:
+    """Words of usual length are good; no vote on texts whose script doesn't part words."""
+    vote = _vote(abs(chars / n - 6.5), 3, 6)
+    return "-" if vote == "b" and len(_UNSPACED.findall(text)) * 2 > chars else vote
+
+
 def measure(text: str) -> tuple:
     """The measures of one text and its votes, a letter per rule: g, b or - (abstains)."""
     data = text.encode()
@@ -81,23 +92,28 @@ def measure(text: str) -> tuple:
         + (_vote(upper / letters, 0.2, 0.5) if letters else "-")
         + _vote(text.count("!") / n, 0.05, 0.3)
         + _vote(-known / n, -0.1, -0.03)
-        + _vote(abs(chars / n - 6.5), 3, 6)
+        + _length_vote(text, chars, n)
     )
     return n, chars, symbols, dup_lines, repeats, votes
 
 
-def measure_quality(documents: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
+def measure_quality(documents: DataFrame, keep: list[str], text: str = "text", lang: str = "lang") -> DataFrame:
     """The kept columns, the measures and the rules' ``votes`` of every document.
 
-    A null or empty text has no words and no votes.
+    A null or empty text has no words and no votes. The rule on function words abstains where
+    ``lang`` names none of the languages it knows.
     """
-    return map_texts(
-        documents,
-        keep,
+    known = F.coalesce(F.col(lang).rlike(KNOWN_LANGUAGES), F.lit(False))
+    measured = map_texts(
+        documents.withColumn("_known_language", known),
+        [*keep, "_known_language"],
         text,
         lambda: lambda texts: [measure(t) for t in texts],
         f"{MEASURES}, votes string",
     )
+    abstained = F.overlay("votes", F.lit("-"), RULES.index("function_words") + 1)
+    votes = F.when(F.col("_known_language"), F.col("votes")).otherwise(abstained)
+    return measured.withColumn("votes", votes).drop("_known_language")
 
 
 @dataclass(frozen=True)

@@ -121,6 +121,23 @@ def test_votes_find_bad_texts_without_labels():
     assert kept == {"ggggggg": True, "gg-gggg": True, "bggggbg": False, "bg-ggbg": False, "gbggggg": True}
 
 
+def test_clean_texts_of_other_languages_are_kept(spark):
+    rng = random.Random(7)
+    polish = "rzeka kamień ogród ranek list okno muzyka chleb zima lampa pole nauczyciel jest nie się na".split()
+    japanese = ["".join(rng.choices("川の近くに古い庭があります朝鳥声先生手紙を書", k=16)) for _ in range(90)]
+    english = "the river of stones and a garden in morning for that letter with music it is bread".split()
+    junk = "qwe rty uio asd fgh jkl zxc vbn mnb poi".split()
+    kinds = [("en", english, 60), ("pl", polish, 40), ("ja", japanese, 40), ("en", [f"{w}#$%" for w in junk], 10)]
+    rows = [
+        (kind, lang, " ".join(f"{rng.choice(words)}" + (f" x{i}" if lang == "en" else "") for i in range(80)))
+        for kind, (lang, words, n) in enumerate(kinds)
+        for _ in range(n)
+    ]
+    measured = quality.measure_quality(spark.createDataFrame(rows, "kind int, lang string, text string"), ["kind"])
+    judged = quality.judge_quality(measured, quality.fit_quality_model(measured)).where("not base_failed")
+    assert {(r["kind"], r["kept"]) for r in judged.collect()} == {(0, True), (1, True), (2, True), (3, False)}
+
+
 def test_classes_predict_word_order(spark):
     rng = random.Random(6)
     nouns, verbs = [f"noun{i}" for i in range(30)], [f"do{i}" for i in range(30)]
