@@ -40,11 +40,17 @@ BASE_KINDS = (
     Kind("access", r"AKIA[A-Z0-9]+", 0, 20, r"AKIA[A-Z0-9]{16}"),
     Kind("hex", r"[0-9a-f]+", 0, 24, r"[0-9a-f]{24}"),
 )
-#: Long mixtures of letters and digits: reported only if their owner is the only one.
+#: Long mixtures of letters and digits: reported only if their owner is the only one. Twelve
+#: characters in a row must mix both, which dates, paths and hyphenated words don't. Addresses
+#: are matched without a value up to their query, so that links stay whole; a query, or an
+#: address with a user's name and password, is searched like other text.
 OWNED_KIND = Kind(
     "owned",
-    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}",
-    0,
+    r"""(?i:https?://|ftp://|www\.)(?![^\s/?#]*@)[^\s?#"'<>]*+"""
+    r"|(?<![A-Za-z0-9+/_=-])"
+    r"(?=[A-Za-z0-9+/_=-]*?(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{12})"
+    r"([A-Za-z0-9+/_=-]{20,})",
+    1,
     20,
     r"[A-Za-z0-9+/_=-]{20}",
 )

@@ -151,6 +151,24 @@ def test_values_of_one_owner_are_live_and_copied_ones_are_not(spark):
     }
 
 
+def test_links_and_long_words_are_no_secrets(spark):
+    """The keys are made up."""
+    key = "Zx81Qp27Lm93Vt45Kd60"
+    cases = {
+        "see https://site.org/news/2024-05-article now": [],
+        f"(https://site.org/p/{key}/a)": [],
+        "docs/releases/2024-05/notes_for_version_12": [],
+        "a state-of-the-art-2024-model": [],
+        f"https://site.org/a?key={key}": [key],
+        f"https://user:{key}@site.org/a": [key],
+        f"https://site.org/a {key}": [key],
+    }
+    documents = spark.createDataFrame([(t, "a") for t in cases], "text string, source string")
+    found = secret_scan.scan_secrets(documents, ["text"], repository=("source",)).collect()
+    got = {r["text"]: [r["text"][s["start"] : s["end"]] for s in r["spans"]] for r in found}
+    assert {t: [key in v for v in values] for t, values in got.items()} == {t: [True] * len(v) for t, v in cases.items()}
+
+
 def test_redaction_covers_overlapping_spans(spark):
     text = "😀 token: " + "0123456789abcdef" * 2 + " and password=abc123 end"
     documents = spark.createDataFrame([(1, text, "a")], "doc_id int, text string, source string")
