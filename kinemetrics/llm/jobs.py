@@ -142,8 +142,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
     held_out = class_lm.fold(F.col("doc_id"), 5) == 0
-    labelled = documents.where(~held_out).select("doc_id", "text").join(labels, "doc_id")
-    model = toxicity.fit_toxicity_model(labelled)
+    model = toxicity.fit_toxicity_model(documents, labels.where(~held_out))
     scored = toxicity.score_toxicity(documents, model, ["doc_id"])
     return scored.select(
         "doc_id",

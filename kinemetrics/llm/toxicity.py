@@ -24,7 +24,7 @@ from kinemetrics.llm.rows import map_texts
 #: Labelled documents of each class that training looks at, and the longest text it takes.
 SAMPLE = 2_500
 SAMPLE_CHARS = 20_000
-#: Words are read in stretches of this many; every stretch is one chain.
+#: Words are read in stretches of this many, side by side; messages cross their borders.
 STRETCH = 64
 FEATURES = 1 << 18
 MAX_REMEMBERED = 500_000
@@ -84,20 +84,25 @@ def _document_features(expected: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.stack([np.log(expected + 1e-3), np.log1p(lengths) * (expected > 0), np.ones(len(lengths))], axis=1)
 
 
-def marginals(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def marginals(
+    scores: np.ndarray, moves: np.ndarray, enter: np.ndarray | None = None, leave: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over chains (one per row): every word's probability of being toxic,
-    and the expected number of each label pair."""
+    and the expected number of each label pair. ``enter`` and ``leave`` are the messages that
+    reach each chain's first and last word from outside; without them a chain stands alone."""
     chains, length = scores.shape
-    emit = np.stack([1 / (1 + np.exp(scores)), 1 / (1 + np.exp(-scores))], axis=2)
+    emit = _emissions(scores)
     step = np.exp(moves)
     ahead = np.empty((length, chains, 2))
-    ahead[0] = emit[:, 0] / emit[:, 0].sum(1, keepdims=True)
+    x = emit[:, 0] if enter is None else emit[:, 0] * enter
+    ahead[0] = x / x.sum(1, keepdims=True)
     for t in range(1, length):
         x = ahead[t - 1] @ step * emit[:, t]
         ahead[t] = x / x.sum(1, keepdims=True)
-    back, pairs = np.ones((chains, 2)), np.zeros((2, 2))
+    back, pairs = np.ones((chains, 2)) if leave is None else leave, np.zeros((2, 2))
     toxic = np.empty_like(scores)
-    toxic[:, -1] = ahead[-1][:, 1]
+    x = ahead[-1] * back
+    toxic[:, -1] = x[:, 1] / x.sum(1)
     for t in range(length - 1, 0, -1):
         later = back * emit[:, t]
         both = later @ step.T
@@ -109,6 +114,32 @@ def marginals(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.nda
     return toxic, pairs
 
 
+def _emissions(scores: np.ndarray) -> np.ndarray:
+    return np.stack([1 / (1 + np.exp(scores)), 1 / (1 + np.exp(-scores))], axis=-1)
+
+
+def _messages(scores: np.ndarray, moves: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What reaches each stretch from the stretches before and after it in its text.
+
+    ``at`` is a stretch's place in its text. A whole stretch acts on a message as one 2 x 2
+    matrix, so a message crosses it in one step, in all texts at once."""
+    emit, step = _emissions(scores), np.exp(moves)
+    through = emit[:, 0, :, None] * np.eye(2)
+    for t in range(1, scores.shape[1]):
+        through = through @ step * emit[:, t, None, :]
+        through /= through.sum((1, 2), keepdims=True)
+    enter, leave = np.ones((len(scores), 2)), np.ones((len(scores), 2))
+    order = np.argsort(at, kind="stable")
+    rounds = np.split(order, np.cumsum(np.bincount(at))[:-1])[1:]
+    for rows in rounds:
+        x = (enter[rows - 1, None] @ through[rows - 1] @ step)[:, 0]
+        enter[rows] = x / x.sum(1, keepdims=True)
+    for rows in reversed(rounds):
+        x = (step @ (through[rows] @ leave[rows, :, None]))[:, :, 0]
+        leave[rows - 1] = x / x.sum(1, keepdims=True)
+    return enter, leave
+
+
 def _chains(lengths: np.ndarray) -> tuple[np.ndarray, int]:
     """Where each word of texts laid end to end goes in rows of one stretch each."""
     rows = -(-lengths // STRETCH)
@@ -122,11 +153,16 @@ _CLEAN = -30.0
 
 
 def word_probabilities(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Marginals of the words of texts laid end to end."""
+    """Marginals of the words of texts laid end to end; every text is one chain."""
     at, rows = _chains(lengths)
+    if not rows:
+        return scores
     filled = np.full(rows * STRETCH, _CLEAN)
     filled[at] = scores
-    return marginals(filled.reshape(-1, STRETCH), moves)[0].reshape(-1)[at] if rows else scores
+    filled = filled.reshape(-1, STRETCH)
+    of_text = -(-lengths // STRETCH)
+    place = np.arange(rows) - np.repeat(np.cumsum(of_text) - of_text, of_text)
+    return marginals(filled, moves, *_messages(filled, moves, place))[0].reshape(-1)[at]
 
 
 def toxic_words(found: np.ndarray, lengths: np.ndarray, least: float = 0.5) -> np.ndarray:
@@ -211,19 +247,29 @@ class WordScores(dict):
         return score
 
 
+def choose_sample(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", toxic: str = "toxic") -> DataFrame:
+    """The ``id`` and ``label`` of about ``SAMPLE`` labelled documents of each class, or of all
+    where there are fewer, picked by a hash of their id. Only ids and labels are read."""
+    labelled = labels.where(F.col(toxic).isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(toxic).alias("label"))
+    known = labelled.join(documents.select(F.col(doc_id).alias("id")), "id", "left_semi").distinct()
+    sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    pick = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / (1 << 30)
+    shares = F.when(F.col("label") == 1, SAMPLE / max(1, sizes.get(1, 0))).otherwise(SAMPLE / max(1, sizes.get(0, 0)))
+    return known.where(pick < shares)
+
+
 def fit_toxicity_model(
-    labelled: DataFrame, text: str = "text", toxic: str = "toxic", doc_id: str = "doc_id"
+    documents: DataFrame, labels: DataFrame, text: str = "text", toxic: str = "toxic", doc_id: str = "doc_id"
 ) -> ToxicityModel:
-    """Train on at most ``SAMPLE`` labelled documents of each class, of up to ``SAMPLE_CHARS``
-    characters, picked by a hash of their id."""
-    usable = labelled.where(
-        F.col(toxic).isin(0, 1) & (F.length(text) <= SAMPLE_CHARS)
-    ).select(F.col(text).alias("text"), F.col(toxic).alias("label"), F.xxhash64(doc_id).alias("pick"))
-    rows = [
-        row
-        for label in (0, 1)
-        for row in usable.where(F.col("label") == label).orderBy("pick", "text").limit(SAMPLE).collect()
-    ]
+    """Train on the documents of ``choose_sample`` that have up to ``SAMPLE_CHARS`` characters.
+
+    Both tables have ``doc_id``. The chosen ids, of which there are about 2 x ``SAMPLE``, go to
+    the texts, so that no other text leaves its place. Null labels and texts are left out.
+    """
+    chosen = choose_sample(documents, labels, doc_id, toxic)
+    texts = documents.where(F.length(text) <= SAMPLE_CHARS).select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    rows = texts.join(F.broadcast(chosen), "id").select("label", "text", F.xxhash64("id").alias("pick")).collect()
+    rows.sort(key=lambda r: (r["label"], r["pick"], r["text"]))
     return train([r["text"] for r in rows], [r["label"] for r in rows])
 
 

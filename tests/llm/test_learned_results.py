@@ -30,7 +30,8 @@ def labelled_texts(seed, n=200):
 
 def test_toxic_texts_and_their_offsets(spark):
     schema = "doc_id int, text string, toxic int"
-    model = toxicity.fit_toxicity_model(spark.createDataFrame(labelled_texts(1), schema))
+    known = spark.createDataFrame(labelled_texts(1), schema)
+    model = toxicity.fit_toxicity_model(known.drop("toxic"), known.drop("text"))
     unseen = labelled_texts(2)
     odd = [(1000, None, 0), (1001, "", 0), (1002, "river " * 20_000, 0), (1002, "river", 0)]
     documents = spark.createDataFrame(unseen + odd, schema)
@@ -42,6 +43,25 @@ def test_toxic_texts_and_their_offsets(spark):
     assert np.mean([word in RUDE for word in marked]) > 0.95 and len(marked) > 150
 
 
+def test_word_probabilities_by_every_labelling():
+    """Texts around the length of a stretch, against sums over all labellings of the text."""
+    rng = np.random.default_rng(5)
+    moves, size = rng.normal(size=(2, 2)), toxicity.STRETCH
+    lengths = np.array([3, 0, size - 1, size, 3 * size + 5])
+    scores = rng.normal(size=lengths.sum())
+    found = np.split(toxicity.word_probabilities(scores, lengths, moves), np.cumsum(lengths)[:-1])
+    for given, got in zip(np.split(scores, np.cumsum(lengths)[:-1]), found):
+        given = np.concatenate([given, np.full(-len(given) % size, -30.0)])
+        ahead, back = [np.zeros(2)], [np.zeros(2)]
+        for x in given:
+            ahead.append(np.logaddexp.reduce(ahead[-1][:, None] + moves * (len(ahead) > 1) + [0, x], axis=0))
+        for x in given[:0:-1]:
+            back.append(np.logaddexp.reduce(moves + [0, x] + back[-1], axis=1))
+        both = np.array(ahead[1:]) + np.array(back[::-1]) if len(given) else np.zeros((0, 2))
+        want = 1 / (1 + np.exp(both[:, 0] - both[:, 1]))
+        np.testing.assert_allclose(got, want[: len(got)], atol=1e-9)
+
+
 @pytest.mark.parametrize("labels", [[], [0, 0], [1]])
 def test_toxicity_without_both_classes(labels):
     model = toxicity.train(["some words"] * len(labels), labels)
