@@ -2,7 +2,7 @@
 
 import itertools
 
-from kinemetrics.operators.ordered import _packed_order
+from kinemetrics.operators.ordered import packed_order
 
 LONGS = [-(2**63), -(2**63) + 1, -1, 0, 1, 2**31, 2**63 - 2, 2**63 - 1]
 INTS = [-(2**31), -1, 0, 1, 2**31 - 1]
@@ -11,7 +11,7 @@ INTS = [-(2**31), -1, 0, 1, 2**31 - 1]
 def test_packed_key_orders_like_the_columns(spark):
     rows = list(itertools.product(LONGS, INTS))
     df = spark.createDataFrame(rows, "seq bigint, side int")
-    keyed = df.select("seq", "side", _packed_order(df, ["seq", "side"]).alias("k")).collect()
+    keyed = df.select("seq", "side", packed_order(df, ["seq", "side"]).alias("k")).collect()
     by_key = [(r["seq"], r["side"]) for r in sorted(keyed, key=lambda r: r["k"])]
     assert by_key == sorted(rows)
     assert len({r["k"] for r in keyed}) == len(rows)
@@ -19,5 +19,5 @@ def test_packed_key_orders_like_the_columns(spark):
 
 def test_too_wide_or_non_integral_orders_are_not_packed(spark):
     df = spark.createDataFrame([(1, 2, 1.0)], "a bigint, b bigint, c double")
-    assert _packed_order(df, ["a", "b"]) is None
-    assert _packed_order(df, ["a", "c"]) is None
+    assert packed_order(df, ["a", "b"]) is None
+    assert packed_order(df, ["a", "c"]) is None
