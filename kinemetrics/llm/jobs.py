@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kinemetrics.llm import (
     byte_bpe,
     class_lm,
+    collocations,
     decontamination,
     html_text,
     quality,
@@ -153,6 +154,11 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 best collocations of every language."""
+    return collocations.mine_collocations(read_table(spark, tables_dir, "documents"))
+
+
 def page_main_text(spark: SparkSession, tables_dir: str, model: html_text.BlockModel) -> DataFrame:
     """Main text of every page."""
     pages = read_table(spark, tables_dir, "pages")
