@@ -10,6 +10,7 @@ import os
 from collections.abc import Callable
 from hashlib import sha256
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +20,14 @@ from kinemetrics.llm import (
     collocations,
     decontamination,
     html_text,
+    line_dedup,
     quality,
     secret_scan,
     simhash,
     token_counts,
     toxicity,
     url_filter,
+    whitening,
 )
 from kinemetrics.sources.tables import read_table, shared_dir
 
@@ -159,6 +162,28 @@ def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collocations.mine_collocations(read_table(spark, tables_dir, "documents"))
 
 
+def _kept_digest(text: str, stays: np.ndarray) -> tuple:
+    kept = line_dedup.kept_text(text, stays)
+    return len(stays), int((~stays).sum()), sha256(kept.encode()).hexdigest()
+
+
+def unshared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, how many of them ten or more documents share, and a digest of
+    the text without those."""
+    return line_dedup.deduplicate_lines(
+        read_table(spark, tables_dir, "documents"),
+        ["doc_id"],
+        least=10,
+        result=_kept_digest,
+        values="n_lines long, n_dropped long, kept_sha256 string",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four strongest whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding")
+
+
 def page_main_text(spark: SparkSession, tables_dir: str, model: html_text.BlockModel) -> DataFrame:
     """Main text of every page."""
     pages = read_table(spark, tables_dir, "pages")
