@@ -463,6 +463,91 @@ LEFT JOIN starts st
 LEFT JOIN sessions s ON p.sessionId IS NOT DISTINCT FROM s.sessionId
 """
 
+# One position per ball and time, then pairs of consecutive ones.
+LEGS_CTE = UPDATES_CTE + """
+, latest AS (
+    SELECT sessionId, ballId, timestampMs, arg_max(x, seq) AS x, arg_max(y, seq) AS y, arg_max(speed, seq) AS speed
+    FROM pos GROUP BY sessionId, ballId, timestampMs
+),
+legs AS (
+    SELECT *, lead(timestampMs) OVER w AS next_ms, lead(x) OVER w AS next_x, lead(y) OVER w AS next_y
+    FROM latest WINDOW w AS (PARTITION BY sessionId, ballId ORDER BY timestampMs)
+)
+"""
+
+
+def tracks_cte(step_ms: int) -> str:
+    return LEGS_CTE + f"""
+, ticks AS (
+    SELECT *, unnest(range(
+        CAST(ceil(timestampMs::DECIMAL(20, 0) / {step_ms}) AS BIGINT) * {step_ms},
+        CASE WHEN next_ms - timestampMs <= 5000 THEN next_ms ELSE timestampMs + 1 END,
+        {step_ms}
+    )) AS tick_ms
+    FROM legs
+),
+tracks AS (
+    SELECT sessionId, ballId, tick_ms,
+        CASE WHEN tick_ms = timestampMs THEN x
+             ELSE x + (next_x - x) * (tick_ms - timestampMs) / (next_ms - timestampMs) END AS x,
+        CASE WHEN tick_ms = timestampMs THEN y
+             ELSE y + (next_y - y) * (tick_ms - timestampMs) / (next_ms - timestampMs) END AS y
+    FROM ticks
+)
+"""
+
+
+BALL_TRACKS_SQL = tracks_cte(1_000) + "SELECT * FROM tracks"
+
+NEAR_MISSES_SQL = tracks_cte(100) + """
+SELECT a.sessionId, a.ballId AS ball_lo, b.ballId AS ball_hi, a.tick_ms,
+       sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2) AS distance
+FROM tracks a JOIN tracks b ON a.sessionId = b.sessionId AND a.tick_ms = b.tick_ms AND a.ballId < b.ballId
+WHERE sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2) < 0.2
+  AND NOT EXISTS (
+    SELECT 1 FROM valid_collisions c
+    WHERE c.sessionId = a.sessionId AND c.timestampMs BETWEEN a.tick_ms - 1000 AND a.tick_ms + 1000
+      AND ((c.ballAId = a.ballId AND c.ballBId = b.ballId) OR (c.ballAId = b.ballId AND c.ballBId = a.ballId))
+  )
+"""
+
+COLLISION_SPEED_CHANGE_SQL = LEGS_CTE + """
+, hits AS (
+    SELECT DISTINCT seq, ballId, sessionId, timestampMs, relativeSpeed
+    FROM (SELECT *, unnest([ballAId, ballBId]) AS ballId FROM valid_collisions) WHERE ballId IS NOT NULL
+)
+SELECT h.seq, h.ballId, h.sessionId, h.timestampMs, h.relativeSpeed,
+       arg_max(p.speed, p.timestampMs) FILTER (WHERE p.timestampMs < h.timestampMs) AS speed_before,
+       arg_min(p.speed, p.timestampMs) FILTER (WHERE p.timestampMs > h.timestampMs) AS speed_after
+FROM hits h LEFT JOIN latest p
+  ON p.ballId = h.ballId AND p.sessionId IS NOT DISTINCT FROM h.sessionId
+ AND p.timestampMs BETWEEN h.timestampMs - 5000 AND h.timestampMs + 5000
+GROUP BY ALL
+"""
+
+BALL_STOPS_SQL = UPDATES_CTE + """
+, numbered AS (
+    SELECT *, count(*) FILTER (WHERE speed >= 0.5) OVER (
+        PARTITION BY sessionId, ballId ORDER BY timestampMs, seq ROWS UNBOUNDED PRECEDING) AS run
+    FROM (SELECT DISTINCT * FROM pos)
+)
+SELECT sessionId, ballId, min(timestampMs) AS start_ms, max(timestampMs) AS end_ms,
+       first(x ORDER BY timestampMs, seq) AS x, first(y ORDER BY timestampMs, seq) AS y
+FROM numbered WHERE speed < 0.5
+GROUP BY sessionId, ballId, run HAVING max(timestampMs) - min(timestampMs) >= 1000
+"""
+
+SESSION_POSITION_GRID_SQL = UPDATES_CTE + """
+, cells AS (
+    SELECT *, greatest(least(floor(x)::DECIMAL(38, 0), 9223372036854775807), -9223372036854775808)::BIGINT AS cell_x,
+           greatest(least(floor(y)::DECIMAL(38, 0), 9223372036854775807), -9223372036854775808)::BIGINT AS cell_y
+    FROM pos
+)
+SELECT sessionId, cell_x, cell_y, count(*) AS positions, count(DISTINCT ballId) AS balls
+FROM cells GROUP BY sessionId, cell_x, cell_y
+"""
+
+
 # Query name -> reference SQL.
 BY_QUERY = {
     "position_updates": POSITION_UPDATES_SQL,
@@ -508,4 +593,9 @@ BY_QUERY = {
     "repeated_payloads": REPEATED_PAYLOADS_SQL,
     "window_occupancy": WINDOW_OCCUPANCY_SQL,
     "ball_idle_gaps": BALL_IDLE_GAPS_SQL,
+    "ball_tracks": BALL_TRACKS_SQL,
+    "near_misses": NEAR_MISSES_SQL,
+    "collision_speed_change": COLLISION_SPEED_CHANGE_SQL,
+    "ball_stops": BALL_STOPS_SQL,
+    "session_position_grid": SESSION_POSITION_GRID_SQL,
 }

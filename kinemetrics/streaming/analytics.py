@@ -37,7 +37,9 @@ STATE = T.StructType(
     ]
 )
 
-OUTPUT = T.StructType(list(ANALYTICS.fields) + [T.StructField("_k", T.LongType())])
+OUTPUT = T.StructType(
+    list(ANALYTICS.fields) + [T.StructField("_k", T.LongType()), T.StructField("_before", T.LongType())]
+)
 
 
 def _stateful_fold(speed_window_ms: int, collision_window_ms: int):
@@ -50,6 +52,8 @@ def _stateful_fold(speed_window_ms: int, collision_window_ms: int):
             clock, x, y, speed, st, ss, ct, applied = state.get
             fold.load(clock, x, y, speed, list(st), list(ss), list(ct))
         session, ball = key
+        # The queue still holds what the last update left in it; -1 says that there was none.
+        before = len(fold.collisions) if applied else -1
         avg, cnt, lx, ly, ls = fold.apply_many(
             pdf["timestampMs"].tolist(),
             pdf["collision"].tolist(),
@@ -71,6 +75,7 @@ def _stateful_fold(speed_window_ms: int, collision_window_ms: int):
                 "seq": pdf["seq"].to_numpy().astype("int64"),
                 "side": pdf["side"].to_numpy().astype("int32"),
                 "_k": list(range(applied + 1, applied + m + 1)),
+                "_before": [before, *cnt[:-1]],
             }
         )
         applied += m
@@ -99,7 +104,9 @@ def stream_ball_analytics(
     """One analytics row per update of a streaming update DataFrame, appended.
 
     The result has the analytics columns plus ``_k``, the update's position in its
-    ball's arrival order (used to pick a ball's latest row among copies of one update).
+    ball's arrival order (used to pick a ball's latest row among copies of one update), and
+    ``_before``, the ball's collision count after the update before it (-1 for the first).
+    A ball's rows come out in arrival order.
     """
     return updates.groupBy("sessionId", "ballId").applyInPandasWithState(
         _stateful_fold(int(speed_window_ms), int(collision_window_ms)),

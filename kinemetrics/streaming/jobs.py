@@ -18,8 +18,10 @@ from kinemetrics.operators import decode as dec
 from kinemetrics.operators.reports import minute_of
 from kinemetrics.operators.updates import collision_fanout, position_updates
 from kinemetrics.operators.windows import latest_snapshot_by
-from kinemetrics.schemas import ANALYTICS_COLUMNS, OUTPUT_FIELDS
+from kinemetrics.schemas import ANALYTICS, ANALYTICS_COLUMNS, OUTPUT_FIELDS
+from kinemetrics.sources.sinks import publish_to_topic
 from kinemetrics.streaming.analytics import stream_ball_analytics
+from kinemetrics.streaming.sources import kafka_record_stream
 from kinemetrics.streaming.tables import (
     read_batches,
     read_latest_bucketed,
@@ -100,6 +102,43 @@ def start_analytics_with_output(
     return _trigger(writer, available_now, interval).start()
 
 
+#: An alert: the update that raised it and the ball's metrics at that moment.
+ALERT_COLUMNS = [
+    "seq", "side", "sessionId", "ballId", "timestampMs", "latestX", "latestY", "currentSpeed", "avgSpeed10s",
+]
+
+
+def start_collision_alerts(
+    updates: DataFrame,
+    out_dir: str,
+    checkpoint_dir: str,
+    limit: int = 30,
+    available_now: bool = True,
+    interval: str | None = None,
+):
+    """Append an alert whenever a ball's thirty-second collision count climbs to ``limit``.
+
+    A ball that stays there raises no further alert until it has been below. The count before
+    an update comes from the ball's stored state, so batch borders and restarts change nothing.
+    """
+    climbs = (F.col("collisionsCount30s") >= limit) & (F.col("_before") < limit)
+    writer = (
+        stream_ball_analytics(updates)
+        .where(climbs)
+        .select(*ALERT_COLUMNS)
+        .writeStream.format("parquet")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    fields = [f for c in ALERT_COLUMNS for f in ANALYTICS.fields if f.name == c]
+    return spark.read.schema(T.StructType(fields)).parquet(out_dir)
+
+
 def start_quarantine(
     position_records: DataFrame,
     collision_records: DataFrame,
@@ -176,10 +215,14 @@ def start_ball_snapshot(
     written: list = []
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_snapshot_by(batch, ["seq", "side"])
-        upsert_version(
-            spark, table_dir, batch_id, latest, BALL, replace_by_key(BALL), written=written
-        )
+        # The upsert reads these rows twice; stored, the fold before them runs once.
+        latest = latest_snapshot_by(batch, ["seq", "side"]).persist()
+        try:
+            upsert_version(
+                spark, table_dir, batch_id, latest, BALL, replace_by_key(BALL), written=written
+            )
+        finally:
+            latest.unpersist()
 
     writer = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
@@ -338,3 +381,59 @@ def start_live_job(
         f"{checkpoint_dir}/analytics", available_now, interval,
     )
     return quarantine, analytics
+
+
+def start_live_publish(
+    position_records: DataFrame,
+    collision_records: DataFrame,
+    checkpoint_dir: str,
+    bootstrap_servers: str | None = None,
+    topic: str | None = None,
+    folder: str | None = None,
+    available_now: bool = False,
+    interval: str | None = None,
+):
+    """From both record streams to the output topic in one query: a message per update, its key
+    the ball and its value the eight output fields as JSON.
+
+    Each ball's messages are sent by one task in the order of its updates, and batches follow
+    each other, so the topic keeps that order. A batch that fails is sent again as a whole:
+    messages may repeat after a restart, but none is missing. With ``folder``, messages go to
+    one folder per batch instead of a topic, and a repeated batch replaces its folder.
+    """
+    rows = stream_ball_analytics(records_updates_stream(position_records, collision_records))
+    messages = rows.select(ball_key().alias("key"), encode_output(OUTPUT_FIELDS).alias("value"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if folder is not None:
+            write_batch(batch, folder, batch_id)
+        else:
+            publish_to_topic(batch, bootstrap_servers, topic)
+
+    writer = messages.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now, interval).start()
+
+
+def publish_topics(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    position_topic: str,
+    collision_topic: str,
+    output_topic: str,
+    checkpoint_dir: str,
+    starting_offsets: str = "latest",
+    interval: str | None = None,
+):
+    """:func:`start_live_publish` between Kafka topics. ``starting_offsets`` counts on the first
+    start only; later ones go on where the checkpoint ends."""
+    inputs = [
+        kafka_record_stream(spark, bootstrap_servers, name, starting_offsets, place=i)
+        for i, name in enumerate([position_topic, collision_topic])
+    ]
+    return start_live_publish(*inputs, checkpoint_dir, bootstrap_servers, output_topic, interval=interval)
+
+
+def read_messages(messages: DataFrame) -> DataFrame:
+    """Published messages as their ``key`` and the eight fields of their value."""
+    fields = T.StructType([f for f in ANALYTICS.fields if f.name in OUTPUT_FIELDS])
+    return messages.select("key", F.from_json("value", fields).alias("v")).select("key", "v.*")

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from kinemetrics.plans import analytics, checks, ingest, reports, state_jobs
+from kinemetrics.plans import analytics, checks, ingest, motion, reports, state_jobs
 from kinemetrics.plans.reference_sql import BY_QUERY
 from tests.oracle import assert_same_rows
 
@@ -53,6 +53,11 @@ QUERIES = {
     "repeated_payloads": ingest.repeated_payloads,
     "window_occupancy": analytics.window_occupancy,
     "ball_idle_gaps": reports.ball_idle_gaps,
+    "ball_tracks": motion.ball_tracks,
+    "near_misses": motion.near_misses,
+    "collision_speed_change": motion.collision_speed_change,
+    "ball_stops": motion.ball_stops,
+    "session_position_grid": motion.session_position_grid,
 }
 
 
