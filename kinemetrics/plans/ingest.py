@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinemetrics.operators import decode as dec
-from kinemetrics.operators import quality, reports
+from kinemetrics.functions.columns import valid_collision, valid_position
+from kinemetrics.operators import history, quality, reports
 from kinemetrics.operators.arrival import arrival_analytics
+from kinemetrics.operators.replay_order import replay_order
 from kinemetrics.operators.updates import merge_updates
 from kinemetrics.plans import inputs
 from kinemetrics.plans.analytics import encode_records
@@ -129,3 +131,27 @@ def ball_analytics_records_batch(spark: SparkSession, tables_dir: str, out_dir:
         read_table(spark, tables_dir, "collision_records"),
         out,
     )
+
+
+def topic_record_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One order in which to replay the records of both topics, from offsets and broker times."""
+    return replay_order(inputs.raw_records(spark, tables_dir))
+
+
+def event_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge landed typed events and newly decoded records into the history in
+    ``out_dir/history``; payloads that fail to decode go to a quarantine beside it."""
+    out = out_dir or new_work_dir(spark, "event-history")
+    landed = new_work_dir(spark, "event-history-input")
+    decoded = [
+        land_records(spark, _classified(spark, tables_dir, s), s, f"{landed}/{s}", f"{out}/rejected/source={s}")
+        for s in ("position", "collision")
+    ]
+    typed = [
+        inputs.positions(spark, tables_dir).where(valid_position()),
+        inputs.collisions(spark, tables_dir).where(valid_collision()),
+    ]
+    events = history.as_events(*typed).unionByName(history.as_events(*decoded))
+    history.merge_into_history(spark, events, f"{out}/history")
+    found = history.read_history(spark, f"{out}/history")
+    return history.single_events(events) if found is None else found

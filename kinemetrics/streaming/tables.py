@@ -145,6 +145,18 @@ def read_latest_bucketed(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(*[_bucket_path(root, v, b) for b, v in sorted(newest.items())])
 
 
+def newest_version(spark: SparkSession, root: str) -> int:
+    """The newest version of any bucket; -1 before the first."""
+    return max(_newest_bucket_versions(spark, root).values(), default=-1)
+
+
+def read_buckets(spark: SparkSession, root: str, buckets: list[int] | None = None) -> DataFrame | None:
+    """The newest version of all or the given buckets; None where none of them exists."""
+    newest = _newest_bucket_versions(spark, root)
+    chosen = sorted(newest if buckets is None else newest.keys() & set(buckets))
+    return spark.read.parquet(*[_bucket_path(root, newest[b], b) for b in chosen]) if chosen else None
+
+
 def read_latest_version(spark: SparkSession, root: str) -> DataFrame:
     """The newest version of an upserted table (without buckets)."""
     versions = _versions(spark, root)
