@@ -42,6 +42,7 @@ JSON_OPTIONS = {
 
 #: Numbers as text: plain decimal ones, and the names of those that aren't finite.
 PLAIN_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 NAMED_NUMBER = r"^\s*(NaN|[+-]?Infinity)\s*$"
 
 
@@ -72,8 +73,12 @@ def _double(text: Column) -> Column:
 def parse_text(value: Column, ids: list[str], numbers: list[str]) -> Column:
     """Parse a payload into a struct of text fields (``v``) and the corrupt-record column.
 
-    The payload is read as a field of an object around it, so that text after its end breaks
+    Bare numbers that have to keep their text (ids and the time) get quotes first, since the
+    reader would print them anew: 1.50 as 1.5. An id that is an object stays as it is. The payload is read as a field of an object around it, so that text after its end breaks
     that object instead of being ignored."""
+    bare = rf'("(?:{"|".join([*ids, "timestampMs"])})"\s*:\s*)({JSON_NUMBER})(?=\s*[,}}])'
+    nested = rf'"(?:{"|".join(ids)})"\s*:\s*[{{\[]'
+    value = F.when(value.rlike(nested), value).otherwise(F.regexp_replace(value, bare, '$1"$2"'))
     fields = T.StructType([T.StructField(f, T.StringType()) for f in ids + numbers])
     around = T.StructType([T.StructField("v", fields), T.StructField(CORRUPT, T.StringType())])
     return F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), around, JSON_OPTIONS)

@@ -9,11 +9,12 @@ group is folded on its own. Rows are partitioned by ball and group, sorted -- an
 sort that spills -- and streamed through ``mapInPandas`` in Arrow batches. A worker only
 holds one batch plus the state of the ball it is on (two short queues).
 
-A group starts from the exact state its predecessor ends in, without waiting for it. An
-update later than everything before its chunk by more than the longest window empties both
-queues of what came before that chunk. So where a chunk has such an update, replaying that
-chunk alone, from empty queues and the last position before it, gives the true state at its
-end, and a new group may begin there. Without one, the next chunk stays in the same group.
+A group starts from the exact state its predecessor ends in, without waiting for it. A ball's
+greatest timestamp never falls. Once it is later by more than the longest window than it was
+before some chunk, both queues have lost everything from before that chunk. So replaying from
+there, from empty queues and the last position before it, gives the true state, and a new group
+may begin. At high event rates a replay spans several chunks; groups are then made longer, so
+that a ball's replays stay shorter than the work they spread.
 
 Optionally each ball starts from a stored state row (``ball_states`` layout), which counts as
 a chunk before all others.
@@ -113,49 +114,82 @@ def _with_stored_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *[F.lit(None).cast(t).alias(c) for c, t in _STORED_COLUMNS.items()])
 
 
+#: Timestamps beyond these are taken as these, which only makes replays longer.
+_FIRST, _LAST = -(2**62), 2**62
+
+
 def _chunk_groups(rows: DataFrame, longest_ms: int, rows_per_group: int) -> DataFrame:
-    """One row per ball and chunk: its ``group``, the ball's ``last_group``, whether the next
-    group has to replay the chunk, and the last position before it."""
+    """One row per chunk of every ball that needs several groups: the chunk's number ``index`` in
+    its ball, its ``group``, the ball's ``last_group``, the last position before the chunk, and
+    where it ``begins`` a group, the number ``replay_from`` of the chunk to replay from."""
     position = F.when(~F.col("collision"), packed_order(rows, ["seq", "side"]))
     chunks = rows.groupBy(*BALL, "chunk").agg(
         F.count(F.lit(1)).alias("n"),
-        F.max("timestampMs").cast("decimal(20,0)").alias("top"),
+        F.max("timestampMs").alias("top"),
         *[F.max_by(c, position).alias(c) for c in ("x", "y", "speed")],
     )
     ball = Window.partitionBy(*BALL)
     order = ball.orderBy("chunk")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    full = F.floor(F.coalesce(F.sum("n").over(before), F.lit(0)) / rows_per_group)
-    later = F.col("top") > F.max("top").over(before) + longest_ms
+    top = F.least(F.greatest(F.max("top").over(before), F.lit(_FIRST)), F.lit(_LAST))
     chunks = chunks.select(
         *BALL,
         "chunk",
-        full.alias("full"),
-        F.coalesce(later, F.lit(True)).alias("resets"),
+        F.row_number().over(order).alias("index"),
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("done"),
+        # Nothing comes before a ball's first chunk, so a replay can always begin there.
+        F.when(F.row_number().over(order) == 1, F.lit(_FIRST * 3 // 2)).otherwise(top).alias("clock"),
         *[F.last(c, ignorenulls=True).over(before).alias(c) for c in ("x", "y", "speed")],
     )
-    begins = F.lag("resets").over(order) & (F.col("full") > F.lag("full").over(order))
+    expired = ball.orderBy("clock").rangeBetween(Window.unboundedPreceding, -(longest_ms + 1))
+    chunks = chunks.withColumn("_from", F.max(F.struct("index", "done")).over(expired))
+    replayed = F.coalesce(F.col("done") - F.col("_from.done"), F.lit(0))
+    size = F.greatest(F.lit(float(rows_per_group)), 2 * F.avg(replayed).over(ball))
+    chunks = chunks.select("*", replayed.alias("replayed"), size.alias("size"))
+    full = F.floor(F.col("done") / F.col("size"))
+    chunks = chunks.withColumn("full", full)
+    begins = (F.col("full") > F.lag("full").over(order)) & (F.col("replayed") <= 2 * F.col("size"))
     chunks = chunks.withColumn("begins", F.coalesce(begins, F.lit(False)))
-    chunks = chunks.withColumn("group", F.sum(F.col("begins").cast("int")).over(order)).withColumn(
-        "replay", F.coalesce(F.lead("begins").over(order), F.lit(False))
-    )
-    return chunks.withColumn("last_group", F.max("group").over(ball))
+    chunks = chunks.withColumn("group", F.sum(F.col("begins").cast("int")).over(order))
+    return chunks.select(
+        *BALL, "chunk", "index", "group", F.max("group").over(ball).alias("last_group"), "x", "y", "speed",
+        F.when(F.col("begins"), F.col("_from.index")).alias("replay_from"),
+    ).where("last_group > 0")
 
 
 def _grouped(rows: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Every row under its group, and once more under the next one where that replays it."""
-    own = chunks.select(*[F.col(c).alias(f"_{c}") for c in [*BALL, "chunk"]], "group", "last_group", "replay")
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*BALL, "chunk"]]
-    again = F.struct((F.col("group") + 1).alias("group"), F.least("kind", F.lit(REPLAYED)).alias("kind"))
-    places = F.when(F.col("replay"), F.array(F.struct("group", "kind"), again)).otherwise(
-        F.array(F.struct("group", "kind"))
+    """Every row under its group, and once more under each later group that replays it. Balls
+    without chunks here are one group."""
+    numbers = F.explode(F.sequence("replay_from", F.col("index") - 1))
+    replays = chunks.where("replay_from IS NOT NULL").select(
+        *[F.col(c).alias(f"_{c}") for c in BALL], F.col("group").alias("later"), F.col("replay_from").alias("_first"), numbers.alias("_index")
+    )
+    again = chunks.join(
+        replays, [F.col("index") == F.col("_index"), *[F.col(c).eqNullSafe(F.col(f"_{c}")) for c in BALL]]
+    )
+    columns = [*BALL, "chunk", "group", "last_group"]
+    places = chunks.select(*columns, F.lit(False).alias("again")).unionByName(
+        again.select(*BALL, "chunk", F.col("later").alias("group"), "last_group", F.lit(True).alias("again"))
     )
+    places = places.select(*[F.col(c).alias(f"_{c}") for c in [*BALL, "chunk"]], "group", "last_group", "again")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*BALL, "chunk"]]
     values = [c for c in rows.columns if c not in (*BALL, "chunk", "kind")]
-    placed = rows.join(own, same).select(*BALL, *values, "last_group", F.explode(places).alias("place"))
-    placed = placed.select(*BALL, "place.group", "place.kind", *values, "last_group")
-    carried = chunks.where(F.col("replay") & F.col("x").isNotNull()).select(
+    placed = rows.join(places, same, "left").select(
+        *BALL,
+        F.coalesce("group", F.lit(0)).alias("group"),
+        F.when(F.col("again"), F.least("kind", F.lit(REPLAYED))).otherwise(F.col("kind")).alias("kind"),
+        *values,
+        F.coalesce("last_group", F.lit(0)).alias("last_group"),
+    )
+    carried = again.where((F.col("index") == F.col("_first")) & F.col("x").isNotNull())
+    return placed.unionByName(_carried(carried, "s_clock" in values))
+
+
+def _carried(starts: DataFrame, with_stored: bool) -> DataFrame:
+    """The last position before each replay."""
+    rows = starts.select(
         *BALL,
-        (F.col("group") + 1).alias("group"),
+        F.col("later").alias("group"),
         F.lit(CARRIED).alias("kind"),
         F.lit(-(2**63)).cast("bigint").alias("seq"),
         F.lit(0).cast("int").alias("side"),
@@ -166,9 +200,7 @@ def _grouped(rows: DataFrame, chunks: DataFrame) -> DataFrame:
         F.lit(False).alias("collision"),
         "last_group",
     )
-    if "s_clock" in values:
-        carried = _with_stored_columns(carried)
-    return placed.unionByName(carried)
+    return _with_stored_columns(rows) if with_stored else rows
 
 
 def _state_record(fold: BallFold, session, ball) -> dict:
@@ -359,10 +391,14 @@ def run_fold(
     if ordinal and emit == "rows":
         schema = T.StructType(list(ANALYTICS.fields) + [T.StructField("_k", T.LongType())])
     # Chunks are a quarter of a group, so that replaying one costs little.
-    width = seq_chunk_width(updates, rows_per_chunk=max(1, rows_per_group // 4))
+    width, chunks = seq_chunk_width(updates, rows_per_chunk=max(1, rows_per_group // 4), with_count=True)
     rows = _fold_input(updates, states, width)
-    longest = max(int(speed_window_ms), int(collision_window_ms))
-    feed = _grouped(rows, _chunk_groups(rows, longest, rows_per_group))
+    if chunks <= 4:
+        # So few rows can't fill a group: every ball is one.
+        feed = rows.drop("chunk").select("*", F.lit(0).alias("group"), F.lit(0).alias("last_group"))
+    else:
+        longest = max(int(speed_window_ms), int(collision_window_ms))
+        feed = _grouped(rows, _chunk_groups(rows, longest, rows_per_group))
     if emit == "state":
         feed = feed.where(F.col("group") == F.col("last_group"))
     feed = feed.repartition(*BALL, "group").sortWithinPartitions(*BALL, "group", "kind", "seq", "side")

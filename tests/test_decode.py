@@ -147,3 +147,21 @@ def test_timestamps_are_cut_not_rounded(spark, text, want):
     payload = sub(POSITION, '"timestampMs":1000', f'"timestampMs":"{text}"')
     rows = decoded(classify(records(spark, [payload]), "position"), "position").collect()
     assert [r["timestampMs"] for r in rows] == [want]
+
+
+def test_numbers_keep_their_text(spark):
+    """Bare numbers as ids and times come out as written; the payloads are made up for the test."""
+    late = "1772446800000.9999999999999"
+    cases = [
+        (sub(POSITION, '"a"', "1.50"), "1.50", 1000),
+        (sub(POSITION, '"a"', " 1e3 "), "1e3", 1000),
+        (sub(POSITION, '"a"', "123456789012345678901234567890"), "123456789012345678901234567890", 1000),
+        (sub(POSITION, "1000", late), "a", 1772446800000),
+        (sub(POSITION, "1000", "-0.9"), "a", 0),
+        (sub(POSITION, '"a"', '"\\"ballId\\": 5, "'), '"ballId": 5, ', 1000),
+        (POSITION[:-1] + ',"more":{"ballId":2.50}}', "a", 1000),
+        (sub(POSITION, '"a"', '{"ballId": 2}'), '{"ballId":2}', 1000),
+    ]
+    rows = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "seq long, value string")
+    found = decoded(classify(rows, "position"), "position").orderBy("seq").collect()
+    assert [(r["ballId"], r["timestampMs"]) for r in found] == [c[1:] for c in cases]

@@ -61,12 +61,27 @@ def test_busy_ball_is_split_and_replays_little(spark):
     u = updates_of(spark, pos, [])
     groups = _chunk_groups(_fold_input(u, None, 5000), 30000, 1000).collect()
     assert len(groups) == 8 and {r["group"] for r in groups} == {0, 1, 2, 3}
-    assert sum(r["replay"] for r in groups) == 3
+    assert sorted(r["index"] - r["replay_from"] for r in groups if r["replay_from"]) == [1, 1, 1]
     assert brute.same(
         brute.spark_rows(arrival_analytics(u, rows_per_group=1000)), brute.spark_rows(arrival_analytics(u))
     )
 
 
+def test_busy_ball_is_split_at_high_event_rates(spark):
+    from kinemetrics.operators.arrival import _chunk_groups, _fold_input
+
+    # Forty updates a second: a replay has to reach back over several chunks of 250 updates.
+    pos = [(i, "s", "a", 1_000_000 + 25 * i - (i % 97 == 0) * 900, 1.0 * i, 1.0, 1.0, float(i % 7)) for i in range(20_000)]
+    hits = [(20_000 + i, "s", "a", "b", 1_500_000 + 25 * i, 1.0, 1.0, 1.0) for i in range(4_000)]
+    u = updates_of(spark, pos, hits)
+    groups = [r for r in _chunk_groups(_fold_input(u, None, 250), 30_000, 1_000).collect() if r["ballId"] == "a"]
+    begins = [r["index"] - r["replay_from"] for r in groups if r["replay_from"]]
+    assert len(begins) >= 6 and 4 <= min(begins) and sum(begins) <= 1.2 * len(groups)
+    assert brute.same(
+        brute.spark_rows(arrival_analytics(u, rows_per_group=1_000)), brute.spark_rows(arrival_analytics(u))
+    )
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_chunked_equals_sequential_on_tables(spark, data_root, folder):
     import os

@@ -119,3 +119,33 @@ def test_a_failed_listing_stops_the_batch_and_keeps_the_rows(spark, scratch_dir,
             tables.upsert_version(spark, root, 1, rows.where("k = 2"), ["k"], combine)
     tables.upsert_version(spark, root, 1, spark.createDataFrame([(2, "c")], "k int, v string"), ["k"], combine)
     assert {tuple(r) for r in tables.read_latest_version(spark, root).collect()} == {(1, "a"), (2, "c")}
+
+
+def test_messages_keep_each_balls_order(spark, scratch_dir):
+    """Published after restarts; every file of a batch holds a task's messages as it sent them."""
+    import json
+
+    from pyspark.sql import functions as F
+
+    from kinemetrics.schemas import RAW_RECORD
+
+    pos, _ = generate(33, n=240)
+    pos = [r for r in pos if all(v is not None and v == v and abs(v) < 1e15 for v in r[3:])]
+    fields = [f.name for f in POSITION_EVENT][1:]
+    rows = [(r[0], "motion", 0, i, None, None, json.dumps(dict(zip(fields, r[1:])))) for i, r in enumerate(sorted(pos))]
+    folder, hits = f"{scratch_dir}/records", f"{scratch_dir}/hits"
+    spark.createDataFrame([], RAW_RECORD).write.parquet(hits)
+    for part in (rows[:90], rows[90:91], rows[91:]):
+        spark.createDataFrame(part, RAW_RECORD).write.mode("append").parquet(folder)
+        jobs.start_live_publish(
+            sources.record_file_stream(spark, folder), sources.record_file_stream(spark, hits),
+            f"{scratch_dir}/ckpt", folder=f"{scratch_dir}/topic", available_now=True,
+        ).awaitTermination()
+    place = ["batch_id", F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    sent = spark.read.parquet(f"{scratch_dir}/topic").select("*", *[F.col(p).alias(f"p{i}") if isinstance(p, str) else p.alias(f"p{i}") for i, p in enumerate(place)])
+    got, want = {}, {}
+    for r in sent.orderBy("p0", "p1", "p2").collect():
+        got.setdefault(r["key"], []).append(json.loads(r["value"])["timestampMs"])
+    for r in sorted(pos):
+        want.setdefault("|".join("null" if v is None else v for v in r[1:3]), []).append(r[3])
+    assert got == want
