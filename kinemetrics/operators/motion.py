@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinemetrics.functions.columns import valid_collision
-from kinemetrics.operators.ordered import part_of, previous_value
+from kinemetrics.operators.ordered import packed_order, part_of, previous_value
 
 BALL = ["sessionId", "ballId"]
 BUCKET_MS = 600_000
@@ -201,3 +201,64 @@ def position_grid(position_updates: DataFrame, cell: float = 1.0) -> DataFrame:
     return position_updates.groupBy("sessionId", *cells).agg(
         F.count(F.lit(1)).alias("positions"), F.count_distinct("ballId").alias("balls")
     )
+
+
+#: Stretches of up to 2^32 seconds are cut into blocks.
+_LEVELS = 32
+
+
+def motion_timeline(position_updates: DataFrame) -> DataFrame:
+    """Per session and ``second`` with a position: how many ``balls`` have reported so far, and
+    the mean and greatest of their latest speeds. A silent ball keeps its last speed.
+
+    The mean comes from running sums of what changes. For the greatest speed, the time a ball
+    keeps a speed is cut into blocks whose length and place are powers and multiples of two. A
+    few blocks cover any stretch, and a second looks up the one of each length that holds it,
+    so silent balls cost nothing.
+    """
+    rows = position_updates.select(
+        *BALL, "seq", "speed", part_of("timestampMs", 1_000).alias("second"),
+        F.pmod("timestampMs", F.lit(1_000)).cast("int").alias("_off"),
+    )
+    latest = rows.groupBy(*BALL, "second").agg(F.max_by("speed", packed_order(rows, ["_off", "seq"])).alias("speed"))
+    latest = latest.withColumn("_part", part_of("second", 86_400))
+    changes = previous_value(latest, BALL, "_part", ["second"], F.struct("second", "speed"), out="_last")
+
+    exact = F.col("speed").cast("decimal(27,12)")
+    change = exact - F.coalesce(F.col("_last.speed"), F.lit(0.0)).cast("decimal(27,12)")
+    seconds = changes.groupBy("sessionId", "second").agg(
+        F.count_if(F.col("_last").isNull()).alias("new"), F.sum(change).alias("change")
+    )
+    so_far = Window.partitionBy("sessionId").orderBy("second")
+    seconds = seconds.select(
+        "sessionId", "second", F.sum("new").over(so_far).alias("balls"), F.sum("change").over(so_far).alias("total")
+    )
+
+    # Speeds held until the next change, and each ball's last one from then on.
+    held = changes.where(F.col("_last").isNotNull()).select(
+        "sessionId", F.col("_last.second").alias("start"), F.col("second").alias("end"), F.col("_last.speed").alias("speed")
+    )
+    last = changes.groupBy(*BALL).agg(F.max(F.struct("second", "speed")).alias("at"))
+    ends = seconds.groupBy(F.col("sessionId").alias("_session")).agg((F.max("second") + 1).alias("end"))
+    last = last.join(ends, F.col("sessionId").eqNullSafe(F.col("_session"))).select(
+        "sessionId", F.col("at.second").alias("start"), "end", F.col("at.speed").alias("speed")
+    )
+    # On each level, a stretch from block a up to block b has at most one block at either end
+    # that no longer block covers: an odd a, and the one before an odd b.
+    level = F.explode(F.sequence(F.lit(0), F.lit(_LEVELS))).alias("level")
+    cut = held.unionByName(last).select("*", level).selectExpr(
+        "sessionId", "speed", "level", "-shiftright(-start, level) AS a", "shiftright(end, level) AS b"
+    )
+    sides = F.array(F.when(F.col("a") % 2 != 0, F.col("a")), F.when(F.col("b") % 2 != 0, F.col("b") - 1))
+    blocks = cut.where("a < b").select("sessionId", "speed", "level", F.explode(sides).alias("block"))
+    blocks = blocks.where("block IS NOT NULL").groupBy(F.col("sessionId").alias("_session"), "level", "block").agg(
+        F.max("speed").alias("speed")
+    )
+    looked = seconds.select("*", level).selectExpr("*", "shiftright(second, level) AS block")
+    same = F.col("sessionId").eqNullSafe(F.col("_session"))
+    found = looked.alias("s").join(
+        blocks.alias("b"), [same, F.col("s.level") == F.col("b.level"), F.col("s.block") == F.col("b.block")]
+    )
+    return found.groupBy("sessionId", "second", "balls", "total").agg(F.max("speed").alias("max_speed")).select(
+        "sessionId", "second", "balls", (F.col("total").cast("double") / F.col("balls")).alias("mean_speed"), "max_speed"
+    )

@@ -92,18 +92,19 @@ def distance_travelled(position_updates: DataFrame, bucket_ms: int = 3_600_000)
     # and fits one exact packed key.
     pts = (
         position_updates.select(*BALL, "seq", "timestampMs", "x", "y")
-        .dropDuplicates([*BALL, "seq"])
         .withColumn("_part", part_of("timestampMs", bucket_ms))
         .withColumn("_off", F.pmod(F.col("timestampMs"), F.lit(bucket_ms)).cast("int"))
     )
     with_prev = previous_value(
-        pts, BALL, "_part", ["_off", "seq"], F.struct("x", "y"), how="last", out="_prev"
+        pts, BALL, "_part", ["_off", "seq"], F.struct("x", "y", "seq"), how="last", out="_prev"
     )
+    # Copies follow each other and add no distance; only the first one is counted.
+    copy = F.coalesce(F.col("_prev.seq") == F.col("seq"), F.lit(False))
     step = F.coalesce(
         F.hypot(F.col("x") - F.col("_prev.x"), F.col("y") - F.col("_prev.y")), F.lit(0.0)
     )
     return with_prev.groupBy(*BALL).agg(
-        F.count(F.lit(1)).alias("positions"),
+        F.count_if(~copy).alias("positions"),
         F.sum(step).alias("distance"),
         F.min("timestampMs").alias("first_ms"),
         F.max("timestampMs").alias("last_ms"),

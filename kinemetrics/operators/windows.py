@@ -36,6 +36,7 @@ from kinemetrics.schemas import (
     COLLISION_WINDOW_MS,
     SPEED_WINDOW_MS,
 )
+from kinemetrics.sources.tables import shared_dir
 
 BALL = ["sessionId", "ballId"]
 SPEED_DECIMAL = "decimal(27,12)"
@@ -265,9 +266,10 @@ def first_peak(
     """Per ball: the greatest value of ``metric`` and the first row reaching it.
 
     "First" is in (timestampMs, seq, side) order. With ``rel_tol`` > 0, values within that
-    relative distance of the peak count as reaching it; that takes two grouped
-    aggregations and a join on the ball. An exact peak takes one aggregation. Neither
-    holds a whole ball in one window.
+    relative distance of the peak count as reaching it. The first such row exceeds all earlier
+    values, so only rows that do within their hour are kept, written to the shared folder and
+    compared with the peak. An exact peak takes one aggregation. Neither holds a whole ball in
+    one window.
     """
     if rel_tol <= 0:
         # Exact peak: one aggregation picks the first row reaching it, ordering by
@@ -289,6 +291,15 @@ def first_peak(
             F.col("at.seq").alias("peak_seq"),
             F.col("at.side").alias("peak_side"),
         )
+    shared_dir(analytics.sparkSession)
+    hour = Window.partitionBy(*BALL, "_hour").orderBy("timestampMs", "seq", "side")
+    earlier = F.max(metric).over(hour.rowsBetween(Window.unboundedPreceding, -1))
+    rising = (
+        analytics.select(*BALL, metric, "timestampMs", "seq", "side", part_of("timestampMs", 3_600_000).alias("_hour"))
+        .withColumn("_earlier", earlier)
+        .where(F.col("_earlier").isNull() | (F.col(metric) > F.col("_earlier")))
+    )
+    analytics = rising.checkpoint()
     peaks = analytics.groupBy(*BALL).agg(F.max(metric).alias("peak")).select(
         *[F.col(c).alias(f"_p_{c}") for c in BALL], "peak"
     )

@@ -42,3 +42,8 @@ def ball_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
 def session_position_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Position updates and balls per square metre of each session's surface, for heat maps."""
     return motion.position_grid(_updates(spark, tables_dir))
+
+
+def session_motion_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast a session's balls move, second by second, to see it speed up, calm down or stall."""
+    return motion.motion_timeline(_updates(spark, tables_dir))

@@ -537,6 +537,18 @@ FROM numbered WHERE speed < 0.5
 GROUP BY sessionId, ballId, run HAVING max(timestampMs) - min(timestampMs) >= 1000
 """
 
+SESSION_MOTION_TIMELINE_SQL = LEGS_CTE + """
+, seconds AS (SELECT DISTINCT sessionId, floor(timestampMs / 1000)::BIGINT AS second FROM pos),
+speeds AS (
+    SELECT s.sessionId, s.second, p.ballId, arg_max(p.speed, p.timestampMs) AS speed
+    FROM seconds s JOIN latest p
+      ON p.sessionId IS NOT DISTINCT FROM s.sessionId AND p.timestampMs < (s.second + 1) * 1000
+    GROUP BY s.sessionId, s.second, p.ballId
+)
+SELECT sessionId, second, count(*) AS balls, avg(speed) AS mean_speed, max(speed) AS max_speed
+FROM speeds GROUP BY sessionId, second
+"""
+
 SESSION_POSITION_GRID_SQL = UPDATES_CTE + """
 , cells AS (
     SELECT *, greatest(least(floor(x)::DECIMAL(38, 0), 9223372036854775807), -9223372036854775808)::BIGINT AS cell_x,
@@ -598,4 +610,5 @@ BY_QUERY = {
     "collision_speed_change": COLLISION_SPEED_CHANGE_SQL,
     "ball_stops": BALL_STOPS_SQL,
     "session_position_grid": SESSION_POSITION_GRID_SQL,
+    "session_motion_timeline": SESSION_MOTION_TIMELINE_SQL,
 }

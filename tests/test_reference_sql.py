@@ -58,6 +58,7 @@ QUERIES = {
     "collision_speed_change": motion.collision_speed_change,
     "ball_stops": motion.ball_stops,
     "session_position_grid": motion.session_position_grid,
+    "session_motion_timeline": motion.session_motion_timeline,
 }
 
 
