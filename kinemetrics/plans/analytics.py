@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinemetrics.functions.columns import ball_key
 from kinemetrics.functions.json_codec import encode_output
-from kinemetrics.operators import reports
+from kinemetrics.operators import corrections, reports
 from kinemetrics.operators import updates as upd
 from kinemetrics.operators.arrival import arrival_analytics
 from kinemetrics.operators.quality import order_disagreement as disagreement
@@ -152,3 +152,18 @@ def analytics_records_output(spark: SparkSession, tables_dir: str, out_dir: str
     """Keyed JSON records of the arrival-order job, written to a folder and read back."""
     out_dir = out_dir or new_work_dir(spark, "analytics-records")
     return write_and_read(spark, encode_records(ball_analytics_arrival(spark, tables_dir)), out_dir)
+
+
+def late_event_corrections(
+    spark: SparkSession, tables_dir: str, published_to: int | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Publish the analytics of the updates with a ``seq`` up to ``published_to`` (by default half
+    of all landed rows), then bring the table up to date with the rest; returns the rows that
+    late events corrected. The table is in ``out_dir``."""
+    table = out_dir or new_work_dir(spark, "published-analytics")
+    if published_to is None:
+        landed = inputs.positions(spark, tables_dir).select("seq").unionAll(inputs.collisions(spark, tables_dir).select("seq"))
+        published_to = corrections.nth_smallest(landed, "seq", -(-landed.count() // 2))
+    updates = inputs.updates(spark, tables_dir)
+    corrections.publish(spark, corrections.single_rows(updates.where(F.col("seq") <= published_to)), table)
+    return corrections.correct_published(spark, updates, published_to, table)
