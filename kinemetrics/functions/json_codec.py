@@ -76,9 +76,13 @@ def parse_text(value: Column, ids: list[str], numbers: list[str]) -> Column:
     Bare numbers that have to keep their text (ids and the time) get quotes first, since the
     reader would print them anew: 1.50 as 1.5. An id that is an object stays as it is. The payload is read as a field of an object around it, so that text after its end breaks
     that object instead of being ignored."""
-    bare = rf'("(?:{"|".join([*ids, "timestampMs"])})"\s*:\s*)({JSON_NUMBER})(?=\s*[,}}])'
-    nested = rf'"(?:{"|".join(ids)})"\s*:\s*[{{\[]'
-    value = F.when(value.rlike(nested), value).otherwise(F.regexp_replace(value, bare, '$1"$2"'))
+    names = "|".join(ids)
+    bare = rf'("(?:{names}|timestampMs)"\s*:\s*)({JSON_NUMBER})(?=\s*[,}}])'
+    nested = rf'"(?:{names})"\s*:\s*[{{\[]'
+    # Few payloads have such a number; whole times are read as they are.
+    needed = rf'"(?:(?:{names})"\s*:\s*-?[0-9]|timestampMs"\s*:\s*-?[0-9]+[.eE])'
+    quoted = F.regexp_replace(value, bare, '$1"$2"')
+    value = F.when(value.rlike(needed) & ~value.rlike(nested), quoted).otherwise(value)
     fields = T.StructType([T.StructField(f, T.StringType()) for f in ids + numbers])
     around = T.StructType([T.StructField("v", fields), T.StructField(CORRUPT, T.StringType())])
     return F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), around, JSON_OPTIONS)
