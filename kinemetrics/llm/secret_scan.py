@@ -131,17 +131,20 @@ def scan_secrets(
     ``max_owners`` do).
 
     Base kinds are always reported, the owner-dependent kind only where it is live. Null
-    owners count as one owner. Repeated rows each give a row.
+    owners count as one owner. Repeated rows each give a row. Columns may have any names.
     """
     shared_dir(documents.sparkSession)
+    # Renamed, so that columns of any name can be kept.
+    names = [f"k{i}" for i in range(len(keep))]
     places = documents.select(
-        "*",
+        *[F.col(k).alias(name) for k, name in zip(keep, names)],
+        F.col(text).alias("text"),
         F.xxhash64(F.lit("owner"), owner).alias("_owner"),
         F.xxhash64(F.lit("repository"), *repository).alias("_repository"),
         F.monotonically_increasing_id().alias("_row"),
     )
-    found = candidates(places, [*keep, "_owner", "_repository", "_row"], text).checkpoint()
-    rows = found.select(*keep, "_owner", "_repository", "_row", F.explode("spans").alias("span"))
+    found = candidates(places, [*names, "_owner", "_repository", "_row"]).checkpoint()
+    rows = found.select("_owner", "_repository", "_row", F.explode("spans").alias("span"))
     value = F.col("span.hash").alias("hash")
     held = rows.select(value, "_owner", "_repository").distinct()
     counts = held.groupBy("hash").agg(
@@ -164,7 +167,8 @@ def scan_secrets(
         )
     )
     return found.drop("spans", "_owner", "_repository").join(judged, "_row", "left").select(
-        *keep, F.coalesce("spans", F.array().cast(judged.schema["spans"].dataType)).alias("spans")
+        *[F.col(name).alias(k) for k, name in zip(keep, names)],
+        F.coalesce("spans", F.array().cast(judged.schema["spans"].dataType)).alias("spans"),
     )
 
 

@@ -250,6 +250,16 @@ def rows_by_text(model, counts, documents):
     return Counter((r["doc_id"], r["n_known"], round(r["base_score"], 5)) for r in found)
 
 
+def test_secrets_beside_columns_of_any_name(spark):
+    # The credential is made up for this test.
+    schema = "_row long, _owner string, _repository string, source string, lang string, text string"
+    rows = spark.createDataFrame([(7, "a", "b", "s", "en", "password=hunter22"), (8, None, None, None, None, None)], schema)
+    found = secret_scan.scan_secrets(rows, ["_row", "_owner", "text"]).collect()
+    assert {(r["_row"], r["_owner"], r["text"], len(r["spans"])) for r in found} == {
+        (7, "a", "password=hunter22", 1), (8, None, None, 0)
+    }
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     model, counts = class_lm.fit(none.select("text"))
