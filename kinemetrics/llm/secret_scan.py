@@ -8,6 +8,7 @@ and joins; values leave their text only as hashes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -58,8 +59,45 @@ OWNED_KIND = Kind(
 _SPANS = "array<struct<start: int, end: int, rank: int, kind: string, hash: string>>"
 
 
-def _total(parts: Column, count: Column) -> Column:
-    return F.aggregate(F.slice(parts, 1, count), F.lit(0), lambda a, x: a + F.length(x))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once: plain expressions inside a lambda are
+    computed again for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into about as many blocks as each has elements, so that work over all
+    blocks for every block, and over all of a block for each of its elements, stays small."""
+
+    def cut(items: Column) -> Column:
+        size = F.greatest(F.ceil(F.sqrt(F.size(items))), F.lit(1)).cast("int")
+        starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), size)
+        return F.transform(starts, lambda at: F.slice(items, at, size))
+
+    return _once(items, cut)
+
+
+def _sum(lengths: Column) -> Column:
+    return F.aggregate(lengths, F.lit(0), lambda total, x: total + x)
+
+
+def _running_totals(lengths: Column) -> Column:
+    """The sum of every element and all before it."""
+
+    def inside(block: Column, before: Column) -> Column:
+        return F.transform(block, lambda _, i: before + _sum(F.slice(block, F.lit(1), i + 1)))
+
+    def over(cut: Column) -> Column:
+        blocks, sums = cut["blocks"], cut["sums"]
+        return F.flatten(
+            F.transform(
+                blocks,
+                lambda block, b: _once(_sum(F.slice(sums, F.lit(1), b)), lambda before: inside(block, before)),
+            )
+        )
+
+    both = _once(_blocks(lengths), lambda b: F.struct(b.alias("blocks"), F.transform(b, _sum).alias("sums")))
+    return _once(both, over)
 
 
 def find_spans(text: Column, kind: Kind, rank: int) -> Column:
@@ -81,23 +119,48 @@ def find_spans(text: Column, kind: Kind, rank: int) -> Column:
     )
 
     def places(found: Column) -> Column:
-        matches, between = found["matches"], found["between"]
-        return F.transform(
-            found["values"],
-            lambda value, i: F.struct(
-                (_total(between, i + 1) + _total(matches, i)).alias("start"),
-                (_total(between, i + 1) + _total(matches, i + 1)).alias("end"),
-                F.lit(rank).alias("rank"),
-                F.lit(kind.name).alias("kind"),
-                F.when(F.length(value) >= kind.least, F.sha2(value, 256)).alias("hash"),
+        step = F.transform(found["matches"], lambda m, i: F.length(found["between"][i]) + F.length(m))
+        return _once(
+            _running_totals(step),
+            lambda ends: F.transform(
+                found["values"],
+                lambda value, i: F.struct(
+                    (ends[i] - F.length(found["matches"][i])).alias("start"),
+                    ends[i].alias("end"),
+                    F.lit(rank).alias("rank"),
+                    F.lit(kind.name).alias("kind"),
+                    F.when(F.length(value) >= kind.least, F.sha2(value, 256)).alias("hash"),
+                ),
             ),
         )
 
-    # The one-element array has the text searched once, not again for every match.
-    kept = F.filter(F.transform(F.array(found), places)[0], lambda x: x["hash"].isNotNull())
+    kept = F.filter(_once(found, places), lambda x: x["hash"].isNotNull())
     return F.when(text.rlike(kind.quick), kept.cast(_SPANS)).otherwise(F.array().cast(_SPANS))
 
 
+def _apart(spans: Column, others: Column) -> Column:
+    """The spans that overlap none of the others, of which only near blocks are looked at."""
+
+    def reach(block: Column) -> Column:
+        return F.struct(
+            F.array_min(F.transform(block, lambda x: x["start"])).alias("start"),
+            F.array_max(F.transform(block, lambda x: x["end"])).alias("end"),
+            block.alias("spans"),
+        )
+
+    def meets(a: Column, b: Column) -> Column:
+        return (a["start"] < b["end"]) & (b["start"] < a["end"])
+
+    def free(blocks: Column) -> Column:
+        return F.filter(
+            spans,
+            lambda x: ~F.exists(blocks, lambda b: meets(b, x) & F.exists(b["spans"], lambda o: meets(o, x))),
+        )
+
+    held = F.transform(_blocks(others), reach)
+    return F.when((F.size(spans) > 0) & (F.size(others) > 0), _once(held, free)).otherwise(spans)
+
+
 def candidates(documents: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """The kept columns and ``spans`` of every document, base kinds and owner-dependent ones.
 
@@ -108,14 +171,10 @@ def candidates(documents: DataFrame, keep: list[str], text: str = "text") -> Dat
     owned = find_spans(whole, OWNED_KIND, len(BASE_KINDS))
 
     def together(found: Column) -> Column:
-        def apart(x: Column) -> Column:
-            return ~F.exists(found["base"], lambda b: (b["start"] < x["end"]) & (x["start"] < b["end"]))
-
-        return F.array_sort(F.concat(found["base"], F.filter(found["owned"], apart)))
+        return F.array_sort(F.concat(found["base"], _apart(found["owned"], found["base"])))
 
-    # As above, a one-element array keeps Spark from searching again for every span.
-    both = F.array(F.struct(base.alias("base"), owned.alias("owned")))
-    return documents.select(*keep, F.transform(both, together)[0].alias("spans"))
+    both = F.struct(base.alias("base"), owned.alias("owned"))
+    return documents.select(*keep, _once(both, together).alias("spans"))
 
 
 def scan_secrets(
@@ -150,6 +209,9 @@ def scan_secrets(
     counts = held.groupBy("hash").agg(
         F.count_distinct("_owner").alias("owners"), F.count("*").alias("repositories")
     )
+    # Stored, so that the join has a shuffle of its own, which Spark can split where a value is
+    # copied very often.
+    counts = counts.checkpoint()
     live = F.col("owners") <= max_owners
     judged = (
         rows.withColumn("hash", value)
@@ -181,16 +243,42 @@ def spans_text(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with every stretch covered by spans (ordered by start) replaced by a mark."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(done: Column, span: Column) -> Column:
-        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        more = F.when(span["start"] >= done["at"], F.concat(done["out"], before, F.lit(mark)))
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"), more.otherwise(done["out"]).alias("out")
+    def covered(blocks: Column) -> Column:
+        return F.transform(
+            blocks,
+            lambda block: F.struct(
+                block.alias("spans"), F.array_max(F.transform(block, lambda x: x["end"])).alias("end")
+            ),
         )
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+    def rewrite(part: Column, first: Column, block: Column) -> Column:
+        """A part of the text, which begins at ``first``, up to the end of a block of spans."""
+
+        def step(done: Column, span: Column) -> Column:
+            before = F.substring(part, done["at"] - first + 1, span["start"] - done["at"])
+            more = F.when(span["start"] >= done["at"], F.concat(done["out"], before, F.lit(mark)))
+            return F.struct(
+                F.greatest(done["at"], span["end"]).alias("at"), more.otherwise(done["out"]).alias("out")
+            )
+
+        start = F.struct(first.alias("at"), F.lit("").alias("out"))
+        return F.aggregate(block, start, step, lambda done: done["out"])
+
+    def upto(blocks: Column, count: Column) -> Column:
+        ends = F.transform(F.slice(blocks, F.lit(1), count), lambda b: b["end"])
+        return F.coalesce(F.array_max(ends), F.lit(0))
+
+    def whole(blocks: Column) -> Column:
+        def one(block: Column, b: Column) -> Column:
+            return _once(
+                F.struct(upto(blocks, b).alias("at"), upto(blocks, b + 1).alias("end")),
+                lambda r: _once(
+                    F.substring(text, r["at"] + 1, r["end"] - r["at"]),
+                    lambda part: rewrite(part, r["at"], block["spans"]),
+                ),
+            )
+
+        rest = F.substring(text, upto(blocks, F.size(blocks)) + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(blocks, one), ""), rest)
+
+    return F.when(F.size(spans) > 0, _once(covered(_blocks(spans)), whole)).otherwise(text)

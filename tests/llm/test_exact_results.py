@@ -280,3 +280,23 @@ def test_empty_tables(spark, documents):
 
 def test_digests_of_token_ids():
     assert jobs._digest("a", b"\1\0\0\0", b"a") == (1, sha256(b"\1\0\0\0").hexdigest(), sha256(b"a").hexdigest())
+
+
+def test_texts_with_very_many_secrets(spark):
+    """The values are made up."""
+    hexes = [f"é {i:032x}" for i in range(25_000)]
+    mixed = [f"password=hunter{i}x.Zx81Qp27Lm93Vt45Kd{i}" if i % 2 else f"Zx81Qp27Lm93Vt45Kd{i:05}" for i in range(25_000)]
+    made = [(1, " ".join(hexes), "a"), (2, " ".join(mixed), "a"), (3, " ".join(h + m for h, m in zip(hexes, mixed)), "b")]
+    documents = spark.createDataFrame(made, "doc_id int, text string, source string").repartition(3)
+    found = secret_scan.scan_secrets(documents, ["doc_id", "text"], repository=("source",))
+    names = [k.name for k in secret_scan.BASE_KINDS]
+    base = F.filter("spans", lambda x: x["kind"].isin(names))
+    clean = secret_scan.redact(F.col("text"), F.col("spans")).alias("clean")
+    for row in found.select("doc_id", "text", secret_scan.spans_text(base).alias("base"), "spans", clean).collect():
+        assert row["base"] == brute.secrets(row["text"])
+        at, pieces = 0, []
+        for span in row["spans"]:
+            if span["start"] >= at:
+                pieces += [row["text"][at : span["start"]], "[secret]"]
+            at = max(at, span["end"])
+        assert row["clean"] == "".join(pieces) + row["text"][at:]
