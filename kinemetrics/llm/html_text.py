@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -53,11 +56,13 @@ WIDTH = PATH + WORDS + 2
 HIDDEN_SIZE = 16
 #: Labelled pages that training looks at.
 MAX_TRAINING_PAGES = 5_000
+#: Blocks that the network reads at a time, padding included; longer pages are read in pieces.
+BLOCKS_AT_ONCE = 8_192
 
 
 @dataclass
 class Block:
-    path: tuple[int, ...]
+    path: frozenset[int]
     text: str
     linked: int
 
@@ -74,29 +79,34 @@ def blocks_of(page: str) -> list[Block]:
     cells end where a browser would end them; an unclosed comment or hidden element reaches to the end."""
     found: list[Block] = []
     open_names: list[str] = []
-    open_marks: list[tuple[int, ...]] = []
+    open_count: Counter[str] = Counter()
+    #: For every open element, the features of its own and all outer marks.
+    paths: list[frozenset[int]] = [frozenset()]
     texts: list[str] = []
     linked = 0
     at = 0
 
     def close(name: str) -> None:
-        if name in open_names:
-            cut = len(open_names) - 1 - open_names[::-1].index(name)
-            del open_names[cut:], open_marks[cut:]
+        while open_count[name]:
+            last = open_names.pop()
+            paths.pop()
+            open_count[last] -= 1
+            if last == name:
+                break
 
     def end_open(names: frozenset[str]) -> None:
         """Close what a new block ends without saying so, up to the element that holds it."""
-        for name in reversed(open_names.copy()):
-            if name in names:
-                close(name)
-            elif name not in INLINE:
-                break
+        at = len(open_names) - 1
+        while at >= 0 and (open_names[at] in names or open_names[at] in INLINE):
+            if open_names[at] in names:
+                close(open_names[at])
+            at -= 1
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(texts)).split())
         if text:
-            found.append(Block(tuple({x for marks in open_marks for x in marks}), text, linked))
+            found.append(Block(paths[-1], text, linked))
         texts.clear()
         linked = 0
 
@@ -106,7 +116,7 @@ def blocks_of(page: str) -> list[Block]:
         text = page[at : tag.start()]
         if text:
             texts.append(text)
-            linked += len(text) if "a" in open_names else 0
+            linked += len(text) if open_count["a"] else 0
         at = tag.end()
         if not name:
             continue
@@ -125,7 +135,8 @@ def blocks_of(page: str) -> list[Block]:
                 if name not in INLINE:
                     end_open(ENDS_OPEN.get(name, ENDS_PARAGRAPH))
                 open_names.append(name)
-                open_marks.append(_path_features(name, attributes))
+                open_count[name] += 1
+                paths.append(paths[-1].union(_path_features(name, attributes)))
     texts.append(page[at:])
     end_block()
     return found
@@ -141,7 +152,7 @@ class WordPlaces(dict):
         return place
 
 
-def features(blocks: list[Block], places: WordPlaces) -> np.ndarray:
+def features(blocks: Sequence[Block], places: WordPlaces) -> np.ndarray:
     """One row per block."""
     out = np.zeros((len(blocks), WIDTH), np.float32)
     for row, block in zip(out, blocks):
@@ -158,14 +169,23 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def _read(x: np.ndarray, real: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, list]:
-    """An LSTM over (step, page, feature); padding leaves the state as it is."""
+State = tuple[np.ndarray, np.ndarray]
+
+
+def _read(
+    x: np.ndarray, real: np.ndarray, w: np.ndarray, start: State | None = None, kept: list | None = None
+) -> tuple[np.ndarray, State]:
+    """An LSTM over (step, page, feature); padding leaves the state as it is.
+
+    Returns the states after every step and what reading goes on from. What learning needs
+    of every step is added to ``kept``, if given.
+    """
     steps, pages, width = x.shape
     size = w.shape[1] // 4
-    state = cell = np.zeros((pages, size), np.float32)
+    state, cell = start or (np.zeros((pages, size), np.float32),) * 2
     given = x.reshape(-1, width) @ w[:width] + w[-1]
     given = given.reshape(steps, pages, -1)
-    out, kept = np.empty((steps, pages, size), np.float32), []
+    out = np.empty((steps, pages, size), np.float32)
     for t in range(steps):
         z = given[t] + state @ w[width:-1]
         gates, new = _sigmoid(z[:, : 3 * size]), np.tanh(z[:, 3 * size :])
@@ -173,11 +193,12 @@ def _read(x: np.ndarray, real: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, l
         after = keep * cell + take * new
         seen = np.tanh(after)
         on = real[t][:, None]
-        kept.append((state, cell, keep, take, show, new, seen))
+        if kept is not None:
+            kept.append((state, cell, keep, take, show, new, seen))
         cell = np.where(on, after, cell)
         state = np.where(on, show * seen, state)
         out[t] = state
-    return out, kept
+    return out, (state, cell)
 
 
 def _learn(x: np.ndarray, real: np.ndarray, w: np.ndarray, kept: list, slope: np.ndarray) -> np.ndarray:
@@ -216,23 +237,57 @@ class BlockModel:
     label: np.ndarray
 
     def forward(self, x: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray, list, list]:
-        first, kept = _read(x, real, self.ahead)
-        second, kept_back = _read(x[::-1], real[::-1], self.back)
+        """For learning: the blocks' probabilities, both directions' states and what they kept."""
+        kept, kept_back = [], []
+        first, _ = _read(x, real, self.ahead, kept=kept)
+        second, _ = _read(x[::-1], real[::-1], self.back, kept=kept_back)
         both = np.concatenate([first, second[::-1]], axis=2)
         return _sigmoid(both @ self.label[:-1] + self.label[-1]), both, kept, kept_back
 
-    def main_blocks(self, pages: list[np.ndarray]) -> list[np.ndarray]:
+    def main_blocks(self, pages: list[list[Block]], places: WordPlaces) -> list[np.ndarray]:
         """Per page, which of its blocks belong to the main text."""
         out: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
-        order = sorted((i for i, p in enumerate(pages) if len(p)), key=lambda i: len(pages[i]))
-        for at in range(0, len(order), 64):
-            part = order[at : at + 64]
-            x, real = _padded([pages[i] for i in part])
-            found = self.forward(x, real)[0] >= 0.5
+        for part in _alike([len(p) for p in pages], 64):
+            found = self._scores([pages[i] for i in part], places) >= 0
             for column, i in enumerate(part):
                 out[i] = found[: len(pages[i]), column]
         return out
 
+    def _scores(self, pages: list[list[Block]], places: WordPlaces) -> np.ndarray:
+        """Log odds of (block, page). Long pages are read in pieces, from which each direction
+        goes on with the state it had, so that only one piece's features are held."""
+        steps, size = max(map(len, pages)), len(self.label) // 2
+        length = max(1, BLOCKS_AT_ONCE // len(pages))
+
+        @lru_cache(maxsize=1)
+        def piece(at: int) -> tuple[np.ndarray, np.ndarray]:
+            return _padded([features(p[at : at + length], places) for p in pages])
+
+        score = np.full((steps, len(pages)), self.label[-1], np.float32)
+        state = None
+        for at in range(0, steps, length):
+            x, real = piece(at)
+            states, state = _read(x, real, self.ahead, state)
+            score[at : at + length] += states @ self.label[:size]
+        state = None
+        for at in reversed(range(0, steps, length)):
+            x, real = piece(at)
+            states, state = _read(x[::-1], real[::-1], self.back, state)
+            score[at : at + length] += (states @ self.label[size:-1])[::-1]
+        return score
+
+
+def _alike(lengths: Sequence[int], most: int) -> list[list[int]]:
+    """Places of the pages with blocks, put together by length: at most so many pages and,
+    unless a page is longer on its own, ``BLOCKS_AT_ONCE`` blocks with padding."""
+    groups: list[list[int]] = []
+    for i in sorted((i for i, n in enumerate(lengths) if n), key=lengths.__getitem__):
+        if groups and len(groups[-1]) < most and (len(groups[-1]) + 1) * lengths[i] <= BLOCKS_AT_ONCE:
+            groups[-1].append(i)
+        else:
+            groups.append([i])
+    return groups
+
 
 def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     steps = max(map(len, pages))
@@ -245,15 +300,18 @@ def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 def train(pages: list[np.ndarray], labels: list[np.ndarray], rounds: int = 20, seed: int = 1) -> BlockModel:
     """Fit the weights by Adam on the blocks' cross-entropy, with steps that get smaller and
-    weights that decay, so that words which say nothing are not learned by heart."""
+    weights that decay, so that words which say nothing are not learned by heart.
+
+    Without any labelled block, the model takes every block for main text.
+    """
     rng = np.random.default_rng(seed)
     shape = (WIDTH + HIDDEN_SIZE + 1, 4 * HIDDEN_SIZE)
     weights = [rng.normal(0, 0.15, shape), rng.normal(0, 0.15, shape), rng.normal(0, 0.15, 2 * HIDDEN_SIZE + 1)]
     weights = [w.astype(np.float32) for w in weights]
     means, squares = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    pages, labels = zip(*[(p, y) for p, y in zip(pages, labels) if len(p)])
-    order = np.argsort([len(p) for p in pages], kind="stable")
-    batches = [order[at : at + 32] for at in range(0, len(order), 32)]
+    batches = _alike([len(p) for p in pages], 32)
+    if not batches:
+        return BlockModel(*[np.zeros_like(w) for w in weights])
     step = 0
     for done in range(rounds):
         rate = 0.01 * (1 - done / rounds)
@@ -290,7 +348,8 @@ def fit_block_model(labelled: DataFrame, page: str = "html", main: str = "main")
     )
     rows = chosen.orderBy(F.xxhash64("html"), "html").limit(MAX_TRAINING_PAGES).collect()
     blocks, places = [blocks_of(r["html"]) for r in rows], WordPlaces()
-    labels = [np.array([b.text in set(r["main"]) for b in found]) for found, r in zip(blocks, rows)]
+    mains = [set(r["main"]) for r in rows]
+    labels = [np.array([b.text in main for b in found]) for found, main in zip(blocks, mains)]
     return train([features(b, places) for b in blocks], labels)
 
 
@@ -306,7 +365,7 @@ def extract_main_text(pages: DataFrame, model: BlockModel, keep: list[str], page
 
         def read(texts: list[str]) -> list[tuple]:
             blocks = [blocks_of(t) for t in texts]
-            main = model.main_blocks([features(b, places) for b in blocks])
+            main = model.main_blocks(blocks, places)
             out = ["\n".join(b.text for b, yes in zip(found, m) if yes) for found, m in zip(blocks, main)]
             return [(text, len(text)) for text in out]
 

@@ -1,6 +1,7 @@
 """Operators that learn: held-out accuracy on texts, pages and addresses made up for these tests."""
 
 import random
+import resource
 
 import numpy as np
 import pytest
@@ -166,3 +167,32 @@ def test_classes_predict_word_order(spark):
     found = class_lm.score(spark.createDataFrame(texts[200:], "doc_id int, text string"), model, counts, "doc_id")
     for r in found.collect():
         assert r["score"] > r["base_score"] * 0.9
+
+
+def test_very_long_pages_are_read_in_pieces(monkeypatch):
+    rng = random.Random(8)
+    made = [page(rng) for _ in range(120)]
+    blocks, places = [html_text.blocks_of(h) for h, _ in made], html_text.WordPlaces()
+    labels = [np.array([b.text in main for b in found]) for found, (_, main) in zip(blocks, made)]
+    model = html_text.train([html_text.features(b, places) for b in blocks], labels, rounds=5)
+    whole = model.main_blocks(blocks, places)
+    monkeypatch.setattr(html_text, "BLOCKS_AT_ONCE", 7)
+    for a, b in zip(whole, model.main_blocks(blocks, places)):
+        assert a.tolist() == b.tolist()
+    monkeypatch.undo()
+
+    # Neither 100,000 blocks nor as many open elements may take memory or time that others feel.
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+    for tag in ("<p>", "<div>"):
+        found = html_text.blocks_of("".join(f"{tag}w{i}" for i in range(100_000)))
+        assert [b.text for b in found[-2:]] == ["w99998", "w99999"]
+        assert len(model.main_blocks([found, *blocks[:63]], places)[0]) == 100_000
+    assert resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before < 400_000
+
+
+def test_pages_without_any_labels(spark):
+    none = spark.createDataFrame([], "html string, main array<string>")
+    model = html_text.fit_block_model(none)
+    assert html_text.extract_main_text(none, model, ["main"]).count() == 0
+    pages = spark.createDataFrame([("<p>a<p>b", 1)], "html string, text int")
+    assert html_text.extract_main_text(pages, model, ["html"]).first()["text"] == "a\nb"
