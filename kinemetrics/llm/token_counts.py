@@ -16,8 +16,10 @@ from tokenizers import Tokenizer
 
 from kinemetrics.llm.rows import map_texts
 
-#: Texts looked at to learn which pre-tokens are frequent. This only affects speed.
+#: Texts looked at to learn which pre-tokens are frequent, and the bytes up to which one is
+#: looked at. Both only affect speed: other pre-tokens are encoded by the workers.
 FREQUENT_FROM_TEXTS = 2_000
+FREQUENT_FROM_BYTES = 100_000
 FREQUENT = 50_000
 #: Rare pre-tokens that a worker remembers before it starts anew.
 MAX_REMEMBERED = 700_000
@@ -51,11 +53,11 @@ class TokenLengths(dict):
 def frequent_lengths(documents: DataFrame, text: str, tokenizer: str) -> tuple[str, bytes]:
     """The most frequent pre-tokens of some texts, space-separated, and a byte for each
     one's length. Pre-tokens of more than 255 tokens are left to the workers."""
-    rows = documents.count()
-    share = min(1.0, FREQUENT_FROM_TEXTS / max(rows, 1))
+    share = min(1.0, FREQUENT_FROM_TEXTS / max(documents.count(), 1))
+    some = documents.select(F.col(text).cast("string").alias("text")).sample(share, seed=7)
     found: Counter[str] = Counter()
-    for row in documents.select(F.col(text)).sample(share, seed=7).toLocalIterator():
-        found.update(pre_tokens(row[0] or ""))
+    for row in some.where(F.octet_length("text") <= FREQUENT_FROM_BYTES).collect():
+        found.update(pre_tokens(row["text"]))
     lengths = TokenLengths(tokenizer)
     table = {p: n for p, _ in found.most_common(FREQUENT) if (n := lengths[p]) < 256}
     return " ".join(table), bytes(table.values())
