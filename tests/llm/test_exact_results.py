@@ -300,3 +300,29 @@ def test_texts_with_very_many_secrets(spark):
                 pieces += [row["text"][at : span["start"]], "[secret]"]
             at = max(at, span["end"])
         assert row["clean"] == "".join(pieces) + row["text"][at:]
+
+
+@pytest.mark.parametrize("window", [1, 2, 5, 13])
+def test_windows_of_few_different_words(window):
+    """So few words that passages begin, end and repeat everywhere."""
+    rng = random.Random(window)
+    letters = "ab" if window > 2 else "abcdefghijk"
+    for _ in range(150):
+        items = [(rng.choice("pqr"), " ".join(rng.choices(letters, k=rng.randint(0, 3 * window)))) for _ in range(4)]
+        cut = items[0][1].split()[rng.randrange(3) :]
+        text = " ".join(rng.choices(letters, k=rng.randint(0, 20)) + cut + rng.choices(letters + "x", k=20))
+        scanner = decontamination.BenchmarkScanner(items, window)
+        n_words, n_hit, ids, spans = scanner.scan(text)
+        want = brute.contamination(text, items, window)
+        assert (n_words, n_hit, set(ids)) == want
+        assert sum(len(text[a:b].split()) for a, b in spans) == n_hit
+
+
+def test_token_counts_start_a_fixed_number_of_jobs(spark):
+    rows = spark.range(3000).selectExpr("id doc_id", "repeat('some words here ', 9) text").repartition(40)
+    context = spark.sparkContext
+    context.setJobGroup("counts", "")
+    token_counts.count_tokens(rows, ["doc_id"], file("word_bpe_49k.json")).count()
+    jobs_started = len(context.statusTracker().getJobIdsForGroup("counts"))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs_started < 12
