@@ -18,7 +18,7 @@ BALL = ["sessionId", "ballId"]
 BUCKET_MS = 600_000
 
 
-def _reached(shifts: list[int], bucket_ms: int) -> Column:
+def reached_buckets(shifts: list[int], bucket_ms: int) -> Column:
     """The buckets that hold timestampMs moved by each of the shifts."""
     moved = [F.expr(f"floor((timestampMs + {int(s)}L) / {int(bucket_ms)}BD)") for s in shifts]
     return F.explode(F.array_distinct(F.array(*[m.cast("bigint") for m in moved]))).alias("_bucket")
@@ -32,7 +32,7 @@ def ball_tracks(position_updates: DataFrame, step_ms: int = 1_000, longest_gap_m
     Of positions with equal ball and time the one with the greatest ``seq`` counts.
     """
     bucket_ms = max(BUCKET_MS, longest_gap_ms)
-    rows = position_updates.select(*BALL, "timestampMs", "seq", "x", "y", _reached([0, -longest_gap_ms], bucket_ms))
+    rows = position_updates.select(*BALL, "timestampMs", "seq", "x", "y", reached_buckets([0, -longest_gap_ms], bucket_ms))
     order = Window.partitionBy(*BALL, "_bucket").orderBy("timestampMs", "seq")
     later = F.lead("timestampMs").over(order)
     latest = rows.withColumn("_later", later).where("_later IS NULL OR _later <> timestampMs").drop("_later")
@@ -109,7 +109,7 @@ def near_misses(
         F.least("ballAId", "ballBId").alias("ball_lo"),
         F.greatest("ballAId", "ballBId").alias("ball_hi"),
         F.col("timestampMs").alias("hit_ms"),
-        _reached([-margin_ms, 0, margin_ms], length),
+        reached_buckets([-margin_ms, 0, margin_ms], length),
     )
     pair = ["sessionId", "ball_lo", "ball_hi", "_bucket"]
     missed = close.withColumn("_bucket", part_of("tick_ms", length)).alias("m")
@@ -132,7 +132,7 @@ def collision_speed_change(
     nothing = F.lit(None).cast("double")
     positions = position_updates.select(
         *BALL, "timestampMs", "seq", "speed", nothing.alias("relativeSpeed"), F.lit(False).alias("hit"),
-        _reached([-limit_ms, 0, limit_ms], bucket_ms),
+        reached_buckets([-limit_ms, 0, limit_ms], bucket_ms),
     )
     hits = (
         collisions.where(valid_collision())

@@ -58,6 +58,7 @@ def event_time_analytics(
     bucket_ms: int | None = None,
     ordinal: bool = False,
     samples: bool = False,
+    kinds: bool = False,
 ) -> DataFrame:
     """Analytics row for every update (see the module docstring).
 
@@ -65,7 +66,8 @@ def event_time_analytics(
     columns of :data:`kinemetrics.schemas.ANALYTICS`, one row per input row. With
     ``ordinal``, adds ``_k``, which orders copies of one update (equal timestampMs, seq
     and side) the way they were applied. With ``samples``, adds ``speedSamples``: the
-    number of speed samples the mean speed is taken over.
+    number of speed samples the mean speed is taken over. With ``kinds``, adds ``collision``:
+    whether the update is one.
     """
     ws, wc = int(speed_window_ms), int(collision_window_ms)
     if ws < 0 or wc < 0:
@@ -205,6 +207,7 @@ def event_time_analytics(
         n_speed.alias("n_speed"),
         sum_speed.alias("sum_speed"),
         n_coll.alias("n_coll"),
+        "is_coll",
         F.count(F.lit(1)).over(upto).alias("_k"),
     ).where(F.col("own"))
 
@@ -225,10 +228,12 @@ def event_time_analytics(
         "side",
         "_k",
         F.col("n_speed").cast("bigint").alias("speedSamples"),
+        (F.col("is_coll") == 1).alias("collision"),
     ).select(
         *ANALYTICS_COLUMNS,
         *(["_k"] if ordinal else []),
         *(["speedSamples"] if samples else []),
+        *(["collision"] if kinds else []),
     )
 
 

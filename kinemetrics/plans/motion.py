@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kinemetrics.operators import chains, motion
+from kinemetrics.operators import chains, forecast, motion
 from kinemetrics.operators.updates import position_updates
 from kinemetrics.plans import inputs
 
@@ -47,3 +47,9 @@ def session_position_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def session_motion_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How fast a session's balls move, second by second, to see it speed up, calm down or stall."""
     return motion.motion_timeline(_updates(spark, tables_dir))
+
+
+def collision_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a ball is to collide within five seconds of each of its reports in the second
+    half of a session, learned from the first halves."""
+    return forecast.collision_forecast(inputs.updates(spark, tables_dir))
