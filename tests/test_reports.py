@@ -4,7 +4,7 @@ records, peaks and disagreement rows against exact recomputation."""
 import json
 import math
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -77,22 +77,25 @@ def test_active_balls_within_error_bound(spark, tables):
 
 
 def test_encoded_records(spark, tables):
-    enc = analytics.encode_analytics(spark, tables).collect()
-    batch = {(r["seq"], r["side"]) for r in analytics.ball_analytics_batch(spark, tables).collect()}
-    assert {(r["seq"], r["side"]) for r in enc} == batch
-    for r in enc[:2000]:
+    rows = analytics.ball_analytics_batch(spark, tables).collect()
+    want = Counter((r["seq"], r["side"], *[r[f] for f in OUTPUT_FIELDS]) for r in rows)
+    found = Counter()
+    for r in analytics.encode_analytics(spark, tables).collect():
         v = json.loads(r["value"])
         assert sorted(v) == sorted(OUTPUT_FIELDS)
-        s = "null" if v["sessionId"] is None else v["sessionId"]
-        b = "null" if v["ballId"] is None else v["ballId"]
-        assert r["key"] == f"{s}|{b}"
-
-
-def test_reject_reasons_add_up(spark, tables):
-    hourly = sum(r["rejected"] for r in ingest.reject_reasons_hourly(spark, tables).collect())
-    assert hourly == ingest.rejected_records(spark, tables).count()
-    for r in ingest.reject_reasons_hourly(spark, tables).collect():
-        assert r["hour"].minute == 0 and r["hour"].second == 0
+        assert r["key"] == "|".join("null" if v[c] is None else v[c] for c in ("sessionId", "ballId"))
+        found[r["seq"], r["side"], *[v[f] for f in OUTPUT_FIELDS]] += 1
+    assert found == want
+
+
+def test_rejected_per_source_reason_and_hour(spark, tables):
+    want = Counter(
+        (r["source"], r["reason"], r["record_time"].replace(minute=0, second=0, microsecond=0))
+        for r in classified_records(spark, tables).where("reason IS NOT NULL").collect()
+    )
+    rows = ingest.reject_reasons_hourly(spark, tables).collect()
+    assert len(rows) == len(want)
+    assert {(r["source"], r["reason"], r["hour"]): r["rejected"] for r in rows} == want
 
 
 def test_peak_avg_speed_is_first_reaching(spark, tables):
