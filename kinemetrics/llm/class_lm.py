@@ -1,13 +1,14 @@
 """Language-model scores from Brown classes.
 
 Words are put into classes by exchange clustering, which moves one word at a time to the
-class that most raises the likelihood of the corpus's class bigrams. The most frequent words,
-the seeds, go first and are exchanged until none moves. Every other word then joins the class
-to which the same rule draws it by its own neighbours, all of them at once on the workers.
+class that most raises the likelihood of the corpus's class bigrams. As in Brown's algorithm,
+words enter by falling frequency and are drawn by their neighbours among those already there:
+first the most frequent ones, the seeds, which are exchanged until none moves; then the other
+frequent words, and then all the rest, each group at once on the workers.
 
 A text's probability is the product of class transitions and of words given their class, both
-smoothed by one. What a word says about the next one is its class if it is a seed; all other
-words say the same, so that no word has to wait for the class of its neighbour.
+smoothed by one. Every word has a class, and it is the class of a word, frequent or rare, that
+tells what comes next.
 
 All counts cover the whole training text. The frequent words are known to every worker; the
 counts and classes of the others, of which there is no bound, meet the texts in a join.
@@ -22,6 +23,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +32,10 @@ from kinemetrics.sources.tables import shared_dir
 
 #: At most so many words have counts that every worker knows.
 FREQUENT = 100_000
-#: The most frequent words, whose classes are what other words see of their neighbours.
+#: The most frequent words, which are clustered first.
 SEEDS = 1_024
 CLASSES = 32
-#: What all words but the seeds are to their neighbours.
+#: Stands for the class of a word that has none yet.
 OTHER = CLASSES
 #: The token after the last word of a text; words are never empty.
 END = b""
@@ -92,24 +94,23 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
 
 
 def count_seed_pairs(texts: DataFrame, seeds: list[bytes]) -> np.ndarray:
-    """How often each seed (a column) follows each other one, or in the last row another word."""
+    """How often each seed (a column) follows each other one."""
     size = len(seeds)
     sent = texts.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(seeds)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros((size + 1) * size, np.int64)
+        pairs = np.zeros(size * size, np.int64)
         for words in _stretches(batches):
             found = _numbers(sent.value, words)
-            follows = found[1:] >= 0
-            keys = found[:-1][follows] % (size + 1) * size + found[1:][follows]
-            pairs += np.bincount(keys, minlength=len(pairs))
+            both = (found[:-1] >= 0) & (found[1:] >= 0)
+            pairs += np.bincount(found[:-1][both] * size + found[1:][both], minlength=len(pairs))
         seen = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], ["pair", "n"])
 
     found = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros((size + 1) * size)
+    out = np.zeros(size * size)
     out[found["pair"].to_numpy()] = found["n"].to_numpy()
-    return out.reshape(size + 1, size)
+    return out.reshape(size, size)
 
 
 def _xlogx(x: np.ndarray) -> np.ndarray:
@@ -167,70 +168,110 @@ def join_gains(table: np.ndarray, after: np.ndarray, before: np.ndarray) -> np.n
     return after @ follows.T + before @ precedes
 
 
-def classify_words(texts: DataFrame, seeds: dict[bytes, int], table: np.ndarray) -> DataFrame:
-    """``word``, its number ``n`` and its ``class`` for all words but the seeds, whose classes are
-    given. A word that never stands beside a seed fits all classes alike and goes to the first.
+def classify_words(texts: DataFrame, known: dict[bytes, int], table: np.ndarray, rest: bool) -> DataFrame:
+    """``word``, its number ``n`` and its ``class`` for the words that have no class yet: those
+    that are ``OTHER`` in ``known``, or with ``rest`` all that it lacks. A word that never stands
+    beside one with a class fits all classes alike and goes to the first.
 
-    Rows without a word say how often (``n``) a class follows another: ``class`` is the earlier
-    one, or ``OTHER``, times ``CLASSES`` plus the later one.
+    Rows without a word are for :func:`count_moves`. Where two words of the rest are neighbours,
+    a ``link`` of their own brings their classes together.
     """
     sides = CLASSES + 1
-    sent = texts.sparkSession.sparkContext.broadcast(seeds)
+    pack = CLASSES * CLASSES
+    sent = texts.sparkSession.sparkContext.broadcast(known)
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moves = np.zeros(pack, np.int64)
+        links = TaskContext.get().partitionId() << 40
         for words in _stretches(batches):
             seen = _numbers(sent.value, words)
-            rest = np.flatnonzero(seen < 0)
-            if not len(rest):
-                continue
             classes = np.where(seen < 0, OTHER, seen)
+            both = (classes[:-1] != OTHER) & (classes[1:] != OTHER)
+            moves += np.bincount(classes[:-1][both] * CLASSES + classes[1:][both], minlength=pack)
+            new = np.flatnonzero(seen < 0 if rest else seen == OTHER)
+            if not len(new):
+                continue
             # End tokens are seeds, so that words have neighbours on both sides.
-            coded = pa.array([words[i] for i in rest.tolist()], pa.binary()).dictionary_encode()
-            word = coded.indices.to_numpy().astype(np.int64) * 2 * sides
-            keys = np.concatenate([word + classes[rest - 1], word + sides + classes[rest + 1]])
+            coded = pa.array([words[i] for i in new.tolist()], pa.binary()).dictionary_encode()
+            word = coded.indices.to_numpy().astype(np.int64)
+            keys = np.concatenate([word * 2 * sides + classes[new - 1], word * 2 * sides + sides + classes[new + 1]])
             keys, times = np.unique(keys, return_counts=True)
-            starts = np.append(np.searchsorted(keys, np.arange(len(coded.dictionary)) * 2 * sides), len(keys))
-            packed = pa.array(keys % (2 * sides) + times * 2 * sides)
-            lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), packed)
+            owners, values = keys // (2 * sides), keys % (2 * sides) + times * pack
+            if rest:
+                first = np.flatnonzero(np.diff(new) == 1)
+                link = (links + np.arange(len(first))) * 2
+                links += len(first)
+                owners = np.concatenate([owners, word[first], word[first + 1]])
+                values = np.concatenate([values, -1 - link, -2 - link])
+                order = np.argsort(owners, kind="stable")
+                owners, values = owners[order], values[order]
+            starts = np.searchsorted(owners, np.arange(len(coded.dictionary) + 1)).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(starts), pa.array(values))
             yield pa.RecordBatch.from_arrays([coded.dictionary.cast(pa.string()), lists], ["word", "sides"])
+        used = np.flatnonzero(moves)
+        packed = pa.array([(used + moves[used] * pack).tolist()], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.string()), packed], ["word", "sides"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moves = np.zeros((sides, CLASSES))
+        moves = np.zeros((CLASSES, CLASSES), np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                found = np.zeros((part.num_rows, 2 * sides))
+                named = part.column(0).is_valid().to_numpy(zero_copy_only=False)
                 row = np.repeat(np.arange(part.num_rows), part.column(1).value_lengths().to_numpy())
-                side, times = part.column(1).flatten().flatten()
-                found[row, side.to_numpy()] = times.to_numpy()
-                before, after = found[:, :sides], found[:, sides:]
-                best = join_gains(table, after[:, :CLASSES], before[:, :CLASSES]).argmax(1)
+                side, times = (x.to_numpy() for x in part.column(1).flatten().flatten())
+                np.add.at(moves.reshape(-1), side[~named[row]], times[~named[row]])
+                found = np.zeros((part.num_rows, 2 * sides), np.int64)
+                own = named[row] & (side >= 0)
+                found[row[own], side[own]] = times[own]
+                before, after = found[:, :CLASSES], found[:, sides : sides + CLASSES]
+                best = join_gains(table, after, before).argmax(1)
                 np.add.at(moves.T, best, before)
-                n = before.sum(1).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(n), pa.array(best, pa.int32())], names)
-        place, n = np.arange(moves.size, dtype=np.int32), moves.ravel().astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(n), pa.string()), pa.array(n), pa.array(place)], names)
-
-    names = ["word", "n", "class"]
-    side, times = F.col("found") % (2 * sides), F.floor(F.col("found") / (2 * sides))
+                np.add.at(moves, best, after)
+                n = found[:, :sides].sum(1)
+                yield rows(part.column(0).filter(pa.array(named)), n[named], best[named])
+                ends = np.flatnonzero(side < 0)
+                link = -1 - side[ends]
+                yield rows(None, np.ones(len(ends), np.int64), best[row[ends]] * np.where(link % 2, 1, CLASSES), link // 2)
+        yield rows(None, moves.ravel(), np.arange(pack))
+
+    def rows(word: pa.Array | None, n: np.ndarray, number: np.ndarray, link: np.ndarray | None = None) -> pa.RecordBatch:
+        word = pa.nulls(len(n), pa.string()) if word is None else word
+        links = pa.nulls(len(n), pa.int64()) if link is None else pa.array(link)
+        return pa.RecordBatch.from_arrays([word, pa.array(n), pa.array(number, pa.int32()), links], ["word", "n", "class", "link"])
+
+    packed = F.col("found")
+    side = F.when(packed < 0, packed).otherwise(packed % pack)
+    times = F.when(packed < 0, F.lit(1)).otherwise(F.floor(packed / pack))
     found = texts.mapInArrow(neighbours, "word string, sides array<long>").repartition("word")
     found = found.select("word", F.explode("sides").alias("found")).select("word", side.alias("side"), times.alias("n"))
     # A word has at most so many sides, each of which is added up before they are listed.
     found = found.groupBy("word", "side").agg(F.sum("n").alias("n"))
     found = found.groupBy("word").agg(F.collect_list(F.struct("side", "n")).alias("sides"))
-    return found.mapInArrow(choose, "word string, n long, class int")
+    return found.mapInArrow(choose, "word string, n long, class int, link long")
+
+
+def count_moves(classified: DataFrame) -> np.ndarray:
+    """How often each class (a column) follows each other one, from :func:`classify_words`."""
+    # The first of two linked words brings its class times CLASSES, the second its class.
+    linked = classified.where("link IS NOT NULL").groupBy("link").agg(F.sum("class").alias("move"))
+    linked = linked.groupBy("move").agg(F.count("*").alias("n"))
+    others = classified.where("word IS NULL AND link IS NULL").select(F.col("class").cast("long").alias("move"), "n")
+    found = others.unionByName(linked).groupBy("move").agg(F.sum("n").alias("n")).toArrow()
+    moves = np.zeros(CLASSES * CLASSES)
+    moves[found["move"].to_numpy()] = found["n"].to_numpy()
+    return moves.reshape(CLASSES, CLASSES)
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``words`` are those that every worker knows, with their counts, their classes and what
-    they are to the next word. ``steps`` holds the log10 probability of each class after each of
-    these, less that of a class's tokens. Unseen words belong to the class ``unseen``."""
+    """``words`` are those that every worker knows, with their counts and classes. ``steps`` holds
+    the log10 probability of each class after each other one, less that of a class's tokens.
+    Unseen words belong to the class ``unseen``."""
 
     words: dict[bytes, int]
     log_counts: np.ndarray
     classes: np.ndarray
-    histories: np.ndarray
     steps: np.ndarray
     unseen: int
     tokens: int
@@ -263,32 +304,29 @@ def fit(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     frequent = dict(zip(top["word"].cast(pa.binary()).to_pylist(), top["n"].to_pylist()))
     seeds = [END, *[w for w in frequent if w != END][: SEEDS - 1]]
     pairs = count_seed_pairs(texts, seeds)
-    of = exchange_clusters(pairs[:-1])
+    of = exchange_clusters(pairs)
     member = np.eye(CLASSES)[of]
-    seed_classes = dict(zip(seeds, of.tolist()))
-    classified = classify_words(texts, seed_classes, member.T @ pairs[:-1] @ member).checkpoint()
-    words = classified.where("word IS NOT NULL")
-
-    moves = np.concatenate([member.T @ pairs[:-1], pairs[-1:]]) @ member
-    found = classified.where("word IS NULL").groupBy("class").agg(F.sum("n").alias("n")).toArrow()
-    np.add.at(moves.reshape(-1), found["class"].to_numpy(), found["n"].to_numpy())
-    used = pairs.sum(0) > 0
-    different = np.bincount(of[used], minlength=CLASSES)
+    classes = dict(zip(seeds, of.tolist()))
+    waiting = dict.fromkeys(frequent, OTHER) | classes
+    common = classify_words(texts, waiting, member.T @ pairs @ member, rest=False).checkpoint()
+    found = common.where("word IS NOT NULL").toArrow()
+    classes |= zip(found["word"].cast(pa.binary()).to_pylist(), found["class"].to_pylist())
+    classified = classify_words(texts, classes, count_moves(common), rest=True).checkpoint()
+    moves = count_moves(classified)
+    words = common.unionByName(classified).where("word IS NOT NULL").drop("link")
+
+    different = np.bincount(of if tokens else of[:0], minlength=CLASSES)
     for number, size in words.groupBy("class").count().collect():
         different[number] += size
     unseen = int(different.argmax())
     totals = moves.sum(0) + different + (np.arange(CLASSES) == unseen)
     steps = np.log10((moves + 1) / (moves + 1).sum(1, keepdims=True)) - np.log10(np.maximum(totals, 1))
-
-    least = min(frequent.values(), default=0)
-    rest = words.where(F.col("n") >= least).toArrow() if frequent else words.limit(0).toArrow()
-    classes = dict(zip(rest["word"].cast(pa.binary()).to_pylist(), rest["class"].to_pylist())) | seed_classes
-    frequent.setdefault(END, int(pairs[:, 0].sum()))
+    if END not in frequent:
+        frequent[END] = counts.where("word = ''").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     model = ClassModel(
         {w: i for i, w in enumerate(frequent)},
         np.log10(np.array(list(frequent.values())) + 1.0),
         np.array([classes[w] for w in frequent]),
-        np.array([seed_classes.get(w, OTHER) for w in frequent]),
         steps,
         unseen,
         tokens,
@@ -302,12 +340,14 @@ def score(documents: DataFrame, model: ClassModel, counts: DataFrame, doc_id: st
     ``base_score`` (log10 probability under smoothed word frequencies) and ``score`` (under
     the class model). A null text is an empty one, which is a single end token.
 
-    Rare words leave a text as (row, word, what comes before it, times) and are joined with
-    their counts and classes. Each document also sends one row of its own with the sums over its
-    frequent words. Columns of the documents may have any names.
+    Rare words leave a text as (row, word, classes beside it, times) and are joined with their
+    counts and classes. Those beside another rare word also keep their place in the text, so that
+    both classes meet again. Each document sends one more row with the sums over its frequent
+    words. Columns of the documents may have any names.
     """
     sent = documents.sparkSession.sparkContext.broadcast(model)
     kind = documents.schema[doc_id].dataType.simpleString()
+    sides = CLASSES + 1
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
@@ -321,37 +361,57 @@ def score(documents: DataFrame, model: ClassModel, counts: DataFrame, doc_id: st
         for row, text in zip(rows, part.column(2).to_pylist()):
             words = words_of(text or "")
             seen = _numbers(model.words, words)
-            history = np.where(seen < 0, OTHER, model.histories[seen])
-            before = np.concatenate([history[-1:], history[:-1]])
+            classes = np.where(seen < 0, OTHER, model.classes[seen])
+            # The end token closes a text and comes before its first word.
+            before, after = np.roll(classes, 1), np.roll(classes, -1)
             rare = np.flatnonzero(seen < 0)
-            times = Counter(zip([words[i] for i in rare.tolist()], before[rare].tolist()))
+            place = np.where((before == OTHER) | (after == OTHER), np.arange(len(words)), -1)[rare]
+            beside = (before * sides + after)[rare]
+            times = Counter(zip([words[i] for i in rare.tolist()], beside.tolist(), place.tolist()))
             found += [(row, *key, n) for key, n in times.items()]
             known = np.flatnonzero(seen >= 0)
-            own = seen[known]
-            logs, steps = model.log_counts[own], model.steps[before[known], model.classes[own]]
+            logs = model.log_counts[seen[known]]
+            both = known[before[known] != OTHER]
+            steps = model.steps[before[both], classes[both]]
             in_training = int((logs > 0).sum())
             sums.append((len(words), in_training, float(logs.sum()), float(steps.sum())))
         columns = [pa.array(c, t) for c, t in zip(zip(*sums), [pa.int64()] * 2 + [pa.float64()] * 2)]
         # No word has a space in it, so these keys meet no count and spread over all tasks.
         apart = pa.array([f" {row}" for row in rows])
-        none = pa.nulls(len(rows), pa.int32())
-        yield pa.RecordBatch.from_arrays([*part.columns[:2], apart, none, pa.nulls(len(rows), pa.int64()), *columns], names)
+        none = [pa.nulls(len(rows), t) for t in (pa.int32(), pa.int32(), pa.int64())]
+        yield pa.RecordBatch.from_arrays([*part.columns[:2], apart, *none, *columns], names)
         if found:
-            row, word, before, times = zip(*found)
+            row, word, beside, place, times = zip(*found)
             words = pa.array(word, pa.binary()).cast(pa.string())
             nulls = [pa.nulls(len(row), c.type) for c in columns]
             ids = pa.nulls(len(row), part.column(1).type)
-            values = [pa.array(row, pa.int64()), ids, words, pa.array(before, pa.int32()), pa.array(times, pa.int64())]
-            yield pa.RecordBatch.from_arrays([*values, *nulls], names)
+            numbers = [pa.array(beside, pa.int32()), pa.array(place, pa.int32()), pa.array(times, pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array(row, pa.int64()), ids, words, *numbers, *nulls], names)
 
-    names = ["row", "id", "word", "before", "times", "tokens", "known", "logs", "steps"]
+    names = ["row", "id", "word", "beside", "place", "times", "tokens", "known", "logs", "steps"]
     schema = (
-        f"row long, id {kind}, word string, before int, times long, tokens long, known long, logs double, steps double"
+        f"row long, id {kind}, word string, beside int, place int, times long, "
+        "tokens long, known long, logs double, steps double"
     )
     source = documents.select(F.monotonically_increasing_id(), F.col(doc_id), F.col(text).cast("string"))
     parts = source.toDF("row", "id", "text").mapInArrow(read, schema).join(counts, "word", "left")
-    place = F.col("before") * CLASSES + F.coalesce("class", F.lit(model.unseen))
-    step = F.get(F.lit(model.steps.ravel().tolist()), place)
+    # Steps from or to a word without a class yet count nothing here.
+    padded = np.zeros((sides, sides))
+    padded[:CLASSES, :CLASSES] = model.steps
+    steps = F.lit(padded.ravel().tolist())
+    own = F.coalesce("class", F.lit(model.unseen))
+    before, after = F.floor(F.col("beside") / sides).cast("int"), F.col("beside") % sides
+    step = F.get(steps, before * sides + own) + F.get(steps, own * sides + after)
+    placed = F.when(F.col("place") >= 0, F.struct("place", own.alias("class")))
+
+    def add(state: Column, word: Column) -> Column:
+        between = F.get(steps, state["last"]["class"] * sides + word["class"])
+        more = F.when(state["last"]["place"] + 1 == word["place"], between).otherwise(0.0)
+        return F.struct((state["sum"] + more).alias("sum"), word.alias("last"))
+
+    nowhere = F.struct(F.lit(-2).alias("place"), F.lit(0).alias("class"))
+    start = F.struct(F.lit(0.0).alias("sum"), nowhere.alias("last"))
+    between = F.aggregate(F.sort_array(F.collect_list(placed)), start, add, lambda state: state["sum"])
     count_logs = F.coalesce(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)), F.lit(0.0)) + F.sum("logs")
     known = F.coalesce(F.sum(F.when(F.col("n").isNotNull(), F.col("times"))), F.lit(0)) + F.sum("known")
     total = float(np.log10(model.tokens + model.distinct + 1))
@@ -360,7 +420,7 @@ def score(documents: DataFrame, model: ClassModel, counts: DataFrame, doc_id: st
         F.sum("tokens").alias("n_tokens"),
         known.alias("n_known"),
         (count_logs - F.sum("tokens") * total).alias("base_score"),
-        (count_logs + F.coalesce(F.sum(F.col("times") * step), F.lit(0.0)) + F.sum("steps")).alias("score"),
+        (count_logs + F.coalesce(F.sum(F.col("times") * step), F.lit(0.0)) + F.sum("steps") + between).alias("score"),
     ).drop("row")
 
 

@@ -43,7 +43,8 @@ def test_score_by_definition(spark, few_seeds, monkeypatch, frequent):
     monkeypatch.setattr(class_lm.frequent_words, "__defaults__", (frequent,))
     texts = sentences(1)
     model, words = learned(spark, texts)
-    seeds = {w: int(model.classes[i]) for w, i in model.words.items() if model.histories[i] != class_lm.OTHER}
+    seeds = {w: int(model.classes[i]) for w, i in model.words.items() if w not in words}
+    assert len(seeds) == 20
     class_of = {w: c for w, (_, c) in words.items()} | seeds
     counts = Counter(w for t in texts for w in class_lm.words_of(t))
     assert {w: n for w, n in counts.items() if w not in seeds} == {w: n for w, (n, _) in words.items()}
@@ -52,21 +53,21 @@ def test_score_by_definition(spark, few_seeds, monkeypatch, frequent):
     for t in texts:
         before = class_lm.END
         for w in class_lm.words_of(t):
-            moves[seeds.get(before, class_lm.OTHER), class_of[w]] += 1
+            moves[class_of[before], class_of[w]] += 1
             before = w
     for w, n in counts.items():
         totals[class_of[w]] += n + 1
-    row = {h: sum(moves[h, c] + 1 for c in range(class_lm.CLASSES)) for h in range(class_lm.OTHER + 1)}
+    row = {h: sum(moves[h, c] + 1 for c in range(class_lm.CLASSES)) for h in range(class_lm.CLASSES)}
 
     def plain(text):
         before, out = class_lm.END, 0.0
         for w in class_lm.words_of(text):
-            h, c = seeds.get(before, class_lm.OTHER), class_of.get(w, model.unseen)
+            h, c = (class_of.get(x, model.unseen) for x in (before, w))
             out += math.log10((moves[h, c] + 1) / row[h]) + math.log10((counts[w] + 1) / totals[c])
             before = w
         return out
 
-    unseen = [*sentences(2, 30), "", "new words new", "the animal3 new in place39 place38"]
+    unseen = [*sentences(2, 30), "", "new words new", "the animal3 new in place39 place38", "animal38 verb39 place37 place37 place37"]
     table = spark.createDataFrame(list(enumerate(unseen)), "doc_id int, text string")
     _, words = class_lm.fit(spark.createDataFrame([(t,) for t in texts], "text string"))
     for r in class_lm.score(table, model, words, "doc_id").collect():
@@ -85,6 +86,16 @@ def test_rare_words_join_words_of_their_kind(spark, few_seeds):
         assert shared <= 0.1 * sum(of_kind[kind].values())
 
 
+def test_rare_words_tell_the_next_one(spark, few_seeds, monkeypatch):
+    monkeypatch.setattr(class_lm.frequent_words, "__defaults__", (30,))
+    model, words = class_lm.fit(spark.createDataFrame([(t,) for t in sentences(4, 2_000)], "text string"))
+    # "in" follows a verb and "the" a place, so both pairs of texts hold the same words.
+    texts = ["verb30 in", "place30 the", "verb30 the", "place30 in"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = [r["score"] for r in class_lm.score(table, model, words, "doc_id").sort("doc_id").collect()]
+    assert sum(found[:2]) > sum(found[2:]) + 2
+
+
 def test_gain_is_the_rise_in_likelihood():
     rng = np.random.default_rng(2)
     table = rng.integers(0, 50, (5, 5)).astype(float)
