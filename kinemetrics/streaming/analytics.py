@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -42,43 +43,59 @@ OUTPUT = T.StructType(
 )
 
 
+#: What the fold needs of an update. A micro-batch may hold millions of updates of one ball, so
+#: they wait as plain numbers, which take about 50 bytes each.
+_NUMBERS = {
+    "seq": "int64", "side": "int32", "timestampMs": "int64", "collision": "bool",
+    "x": "float64", "y": "float64", "speed": "float64",
+}
+#: Updates of one ball that are applied and passed on at a time.
+ROWS_AT_ONCE = 10_000
+
+
 def _stateful_fold(speed_window_ms: int, collision_window_ms: int):
     def fold_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["seq", "side"], kind="mergesort")
+        parts = {name: [] for name in _NUMBERS}
+        for batch in batches:
+            for name, kind in _NUMBERS.items():
+                parts[name].append(batch[name].to_numpy().astype(kind))
+        rows = {name: np.concatenate(parts.pop(name)) for name in _NUMBERS}
+        order = np.lexsort((rows["side"], rows["seq"]))
         fold = BallFold(speed_window_ms, collision_window_ms)
         applied = 0
         if state.exists:
             clock, x, y, speed, st, ss, ct, applied = state.get
             fold.load(clock, x, y, speed, list(st), list(ss), list(ct))
         session, ball = key
-        # The queue still holds what the last update left in it; -1 says that there was none.
-        before = len(fold.collisions) if applied else -1
-        avg, cnt, lx, ly, ls = fold.apply_many(
-            pdf["timestampMs"].tolist(),
-            pdf["collision"].tolist(),
-            pdf["x"].tolist(),
-            pdf["y"].tolist(),
-            pdf["speed"].tolist(),
-        )
-        m = len(pdf)
-        out = pd.DataFrame(
-            {
-                "sessionId": [session] * m,
-                "ballId": [ball] * m,
-                "timestampMs": pdf["timestampMs"].to_numpy().astype("int64"),
-                "latestX": lx,
-                "latestY": ly,
-                "currentSpeed": ls,
-                "avgSpeed10s": avg,
-                "collisionsCount30s": cnt,
-                "seq": pdf["seq"].to_numpy().astype("int64"),
-                "side": pdf["side"].to_numpy().astype("int32"),
-                "_k": list(range(applied + 1, applied + m + 1)),
-                "_before": [before, *cnt[:-1]],
-            }
-        )
-        applied += m
+        for at in range(0, len(order), ROWS_AT_ONCE):
+            part = {name: values[order[at : at + ROWS_AT_ONCE]] for name, values in rows.items()}
+            # The queue still holds what the last update left in it; -1 says that there was none.
+            before = len(fold.collisions) if applied else -1
+            avg, cnt, lx, ly, ls = fold.apply_many(
+                part["timestampMs"].tolist(),
+                part["collision"].tolist(),
+                part["x"].tolist(),
+                part["y"].tolist(),
+                part["speed"].tolist(),
+            )
+            m = len(cnt)
+            yield pd.DataFrame(
+                {
+                    "sessionId": [session] * m,
+                    "ballId": [ball] * m,
+                    "timestampMs": part["timestampMs"],
+                    "latestX": lx,
+                    "latestY": ly,
+                    "currentSpeed": ls,
+                    "avgSpeed10s": avg,
+                    "collisionsCount30s": cnt,
+                    "seq": part["seq"],
+                    "side": part["side"],
+                    "_k": list(range(applied + 1, applied + m + 1)),
+                    "_before": [before, *cnt[:-1]],
+                }
+            )
+            applied += m
         state.update(
             (
                 fold.clock,
@@ -91,7 +108,6 @@ def _stateful_fold(speed_window_ms: int, collision_window_ms: int):
                 applied,
             )
         )
-        yield out
 
     return fold_group
 

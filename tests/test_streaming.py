@@ -149,3 +149,46 @@ def test_messages_keep_each_balls_order(spark, scratch_dir):
     for r in sorted(pos):
         want.setdefault("|".join("null" if v is None else v for v in r[1:3]), []).append(r[3])
     assert got == want
+
+
+def test_a_busy_ball_takes_little_memory(monkeypatch):
+    import random
+    import tracemalloc
+
+    import pandas as pd
+
+    from kinemetrics.streaming import analytics
+
+    class State:
+        exists = False
+
+        def update(self, values):
+            self.exists, self.get = True, values
+
+    def chunks(n, rng):
+        for at in range(0, n, 5_000):
+            seq = range(n - at, n - at - 5_000, -1)
+            hit = [rng.random() < 0.1 for _ in seq]
+            yield pd.DataFrame(
+                {"seq": seq, "side": 0, "timestampMs": [s * 100 for s in seq], "collision": hit,
+                 "x": [float(s) for s in seq], "y": 0.0, "speed": [rng.random() for _ in seq]}
+            )
+
+    def folded(n, pieces):
+        monkeypatch.setattr(analytics, "ROWS_AT_ONCE", pieces)
+        state = State()
+        fold = analytics._stateful_fold(10_000, 30_000)
+        return fold(("s", "b"), chunks(n, random.Random(5)), state), state
+
+    whole, one = folded(20_000, 20_000)
+    cut, other = folded(20_000, 777)
+    pd.testing.assert_frame_equal(pd.concat(cut, ignore_index=True), pd.concat(whole, ignore_index=True))
+    assert one.get == other.get
+
+    tracemalloc.start()
+    try:
+        rows = sum(len(part) for part in folded(200_000, 5_000)[0])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 200_000 and peak < 100 * rows
