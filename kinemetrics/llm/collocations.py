@@ -40,11 +40,6 @@ _TABLE = bytes(
     0xFF if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256)
 )
 
-_SUFFIXES = "route int, lang string, words array<binary>, " + ", ".join(
-    f"w{i} array<int>" for i in range(DEPTH)
-) + ", n array<long>"
-
-
 class Suffixes:
     """The different suffixes of some texts in word order, each with its number of occurrences.
 
@@ -156,21 +151,30 @@ def _routed(texts: DataFrame, borders: list[tuple[str, tuple[bytes, ...]]]) -> D
                 used = used[used > 0]
                 place = np.zeros(len(found.words) + 1, np.int32)
                 place[used] = np.arange(1, len(used) + 1)
-                values = [
-                    pa.array([first + i], pa.int32()),
-                    pa.array([lang], pa.string()),
-                    _one_list(words.take(pa.array(used - 1))),
-                    *[_one_list(pa.array(place[c])) for c in columns],
-                    _one_list(pa.array(found.n[low:high])),
-                ]
-                yield pa.RecordBatch.from_arrays(values, names)
+                packed = pack(words.take(pa.array(used - 1)), [place[c] for c in columns], found.n[low:high])
+                values = [pa.array([first + i], pa.int32()), pa.array([lang]), pa.array([packed], pa.binary())]
+                yield pa.RecordBatch.from_arrays(values, ["route", "lang", "suffixes"])
+
+    return texts.mapInArrow(run, "route int, lang string, suffixes binary")
+
 
-    names = ["route", "lang", "words", *[f"w{i}" for i in range(DEPTH)], "n"]
-    return texts.mapInArrow(run, _SUFFIXES)
+def pack(words: pa.Array, columns: list[np.ndarray], n: np.ndarray) -> bytes:
+    """Sorted suffixes for the way to another task, where they would take several times the size
+    of the texts: places in ``words``, the first ones as their differences, and numbers."""
+    joined = b" ".join(words.to_pylist())
+    columns = [np.diff(columns[0], prepend=np.int32(0)), *columns[1:], n]
+    numbers = np.concatenate([np.array([len(joined), len(n)]), *columns]).astype(np.int32)
+    size = numbers.nbytes + len(joined)
+    return size.to_bytes(8, "little") + pa.compress(numbers.tobytes() + joined, "zstd", asbytes=True)
 
 
-def _one_list(values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+def unpack(packed: bytes) -> tuple[pa.Array, list[np.ndarray], np.ndarray]:
+    """What :func:`pack` was given."""
+    data = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    length, rows = np.frombuffer(data, np.int32, 2).tolist()
+    numbers = np.frombuffer(data, np.int32, (DEPTH + 1) * rows, 8).reshape(DEPTH + 1, rows)
+    words = pa.array(data[len(data) - length :].split(b" "), pa.binary())
+    return words, [np.cumsum(numbers[0], dtype=np.int32), *numbers[1:DEPTH]], numbers[DEPTH].astype(np.int64)
 
 
 def frequent_beginnings(columns: list[np.ndarray], n: np.ndarray, least: int) -> Iterator[tuple[tuple[int, ...], int]]:
@@ -225,13 +229,13 @@ def count_phrases(
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, words, columns, n = [], [], [[] for _ in range(DEPTH)], []
         for batch in batches:
-            for i in range(batch.num_rows):
-                own = batch.slice(i, 1)
-                langs += own.column(1).to_pylist()
-                words.append(own.column(2).flatten())
-                for column, values in zip(columns, own.columns[3:]):
-                    column.append(values.flatten().to_numpy())
-                n.append(own.column(3 + DEPTH).flatten().to_numpy())
+            langs += batch.column(1).to_pylist()
+            for packed in batch.column(2):
+                own, places, times = unpack(packed.as_py())
+                words.append(own)
+                for column, values in zip(columns, places):
+                    column.append(values)
+                n.append(times)
         if not n:
             return
         # Every row brings words of its own; their places in one common order replace them.

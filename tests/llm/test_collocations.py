@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kinemetrics.llm import collocations, jobs
@@ -103,3 +104,17 @@ def test_stored_documents(spark, data_root):
         tables = os.path.join(data_root, folder)
         rows = [(r["lang"], r["text"]) for r in spark.read.parquet(f"{tables}/documents.parquet").collect()]
         assert as_rows(jobs.phrase_collocations(spark, tables)) == sorted(best(rows))
+
+
+def test_suffixes_travel_packed():
+    rng = random.Random(3)
+    text = " ".join(f"word{int(rng.paretovariate(0.7)) % 50_000}" for _ in range(60_000)).encode()
+    found = collocations.Suffixes([text])
+    words = pa.array(found.words, pa.binary())
+    packed = collocations.pack(words, found.columns, found.n)
+    back = collocations.unpack(packed)
+    assert back[0] == words
+    for got, want in zip([*back[1], back[2]], [*found.columns, found.n]):
+        np.testing.assert_array_equal(got, want)
+    plain = b"".join([*found.words, *(c.tobytes() for c in found.columns), found.n.tobytes()])
+    assert len(packed) < 0.7 * len(pa.compress(plain, "lz4", asbytes=True))
