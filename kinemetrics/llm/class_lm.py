@@ -16,18 +16,16 @@ counts and classes of the others, of which there is no bound, meet the texts in
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinemetrics.llm.rows import TEXTS_AT_ONCE
 from kinemetrics.sources.tables import shared_dir
 
 #: At most so many words have counts that every worker knows.
@@ -39,71 +37,84 @@ CLASSES = 32
 OTHER = CLASSES
 #: The token after the last word of a text; words are never empty.
 END = b""
-#: Distinct words that a task counts before it passes them on.
-MAX_COUNTED = 400_000
+#: Words that a task counts before it passes them on.
+WORDS_AT_ONCE = 4_000_000
+#: Bytes of text that are split into words at a time, which bounds a task's memory.
+BYTES_AT_ONCE = 6_000_000
 
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+
+def split_texts(texts: pa.Array) -> pa.ListArray:
+    """Each text's runs without ASCII white space, A-Z lower-cased, then one end token."""
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string()).fill_null("")))
+    # After a space at its end, a text has one more word, which is empty; an empty text has only that.
+    space = pc.if_else(pc.equal(texts, ""), "", " ")
+    return pc.ascii_split_whitespace(pc.binary_join_element_wise(texts, space, ""))
 
 
 def words_of(text: str) -> list[bytes]:
-    """Runs without ASCII white space, A-Z lower-cased, then one end token."""
-    return [*text.encode().translate(_LOWER).split(), END]
+    """One text's words, as :func:`split_texts` finds them."""
+    return split_texts(pa.array([text])).flatten().cast(pa.binary()).to_pylist()
 
 
-def _texts(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[str]:
+def _parts(batches: Iterator[pa.RecordBatch], column: int = 0) -> Iterator[pa.RecordBatch]:
+    """The rows in parts whose texts can be split at once."""
     for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            yield from (x or "" for x in batch.column(column).slice(at, TEXTS_AT_ONCE).to_pylist())
+        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        at = 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(np.searchsorted(ends, ends[at] + BYTES_AT_ONCE, "right")) - 1)
+            yield batch.slice(at, end - at)
+            at = end
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The words of many texts in a row. The last one is an end token, which also counts as what
+    comes before the first."""
+    for part in _parts(batches):
+        yield split_texts(part.column(0)).flatten()
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``word`` and its number ``n`` over a table with one text column."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
-
-        def rows() -> pa.RecordBatch:
-            words = pa.array(found.keys(), pa.binary()).cast(pa.string())
-            return pa.RecordBatch.from_arrays([words, pa.array(found.values(), pa.int64())], ["word", "n"])
+        waiting: list[pa.Array] = []
+        for words in _stretches(batches):
+            waiting.append(words)
+            if sum(map(len, waiting)) > WORDS_AT_ONCE:
+                yield rows(waiting)
+                waiting = []
+        if waiting:
+            yield rows(waiting)
 
-        for text in _texts(batches):
-            found.update(words_of(text))
-            if len(found) > MAX_COUNTED:
-                yield rows()
-                found.clear()
-        yield rows()
+    def rows(words: list[pa.Array]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(pa.chunked_array(words).value_counts().flatten(), ["word", "n"])
 
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _numbers(known: dict[bytes, int], words: list[bytes]) -> np.ndarray:
-    """The words' numbers, -1 for those without one."""
-    return np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
+def _strings(words: Iterable[bytes]) -> pa.Array:
+    return pa.array(list(words), pa.binary()).cast(pa.string())
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
-    """The words of many texts in a row. An end token closes every text, and one comes first."""
-    words = [END]
-    for text in _texts(batches):
-        words.extend(words_of(text))
-        if len(words) > 1_000_000:
-            yield words
-            words = [END]
-    if len(words) > 1:
-        yield words
+def _numbers(known: pa.Array, words: pa.Array) -> np.ndarray:
+    """The words' places among the known ones, -1 for others."""
+    return pc.index_in(words, value_set=known).fill_null(-1).to_numpy()
 
 
 def count_seed_pairs(texts: DataFrame, seeds: list[bytes]) -> np.ndarray:
     """How often each seed (a column) follows each other one."""
     size = len(seeds)
-    sent = texts.sparkSession.sparkContext.broadcast({w: i for i, w in enumerate(seeds)})
+    sent = texts.sparkSession.sparkContext.broadcast(_strings(seeds))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = np.zeros(size * size, np.int64)
         for words in _stretches(batches):
             found = _numbers(sent.value, words)
-            both = (found[:-1] >= 0) & (found[1:] >= 0)
-            pairs += np.bincount(found[:-1][both] * size + found[1:][both], minlength=len(pairs))
+            before = np.roll(found, 1)
+            both = (before >= 0) & (found >= 0)
+            pairs += np.bincount(before[both] * size + found[both], minlength=len(pairs))
         seen = np.flatnonzero(pairs)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(pairs[seen])], ["pair", "n"])
 
@@ -178,23 +189,27 @@ def classify_words(texts: DataFrame, known: dict[bytes, int], table: np.ndarray,
     """
     sides = CLASSES + 1
     pack = CLASSES * CLASSES
-    sent = texts.sparkSession.sparkContext.broadcast(known)
+    sent = texts.sparkSession.sparkContext.broadcast((_strings(known), np.array(list(known.values()))))
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moves = np.zeros(pack, np.int64)
         links = TaskContext.get().partitionId() << 40
+        listed, class_of = sent.value
         for words in _stretches(batches):
-            seen = _numbers(sent.value, words)
-            classes = np.where(seen < 0, OTHER, seen)
-            both = (classes[:-1] != OTHER) & (classes[1:] != OTHER)
-            moves += np.bincount(classes[:-1][both] * CLASSES + classes[1:][both], minlength=pack)
-            new = np.flatnonzero(seen < 0 if rest else seen == OTHER)
+            seen = _numbers(listed, words)
+            classes = np.where(seen < 0, OTHER, class_of[seen])
+            before, after = np.roll(classes, 1), np.roll(classes, -1)
+            both = (before != OTHER) & (classes != OTHER)
+            moves += np.bincount(before[both] * CLASSES + classes[both], minlength=pack)
+            new = np.flatnonzero(seen < 0 if rest else (seen >= 0) & (classes == OTHER))
             if not len(new):
                 continue
             # End tokens are seeds, so that words have neighbours on both sides.
-            coded = pa.array([words[i] for i in new.tolist()], pa.binary()).dictionary_encode()
-            word = coded.indices.to_numpy().astype(np.int64)
-            keys = np.concatenate([word * 2 * sides + classes[new - 1], word * 2 * sides + sides + classes[new + 1]])
+            names, word = listed, seen[new].astype(np.int64)
+            if rest:
+                coded = words.take(pa.array(new)).dictionary_encode()
+                names, word = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
+            keys = np.concatenate([word * 2 * sides + before[new], word * 2 * sides + sides + after[new]])
             keys, times = np.unique(keys, return_counts=True)
             owners, values = keys // (2 * sides), keys % (2 * sides) + times * pack
             if rest:
@@ -205,9 +220,9 @@ def classify_words(texts: DataFrame, known: dict[bytes, int], table: np.ndarray,
                 values = np.concatenate([values, -1 - link, -2 - link])
                 order = np.argsort(owners, kind="stable")
                 owners, values = owners[order], values[order]
-            starts = np.searchsorted(owners, np.arange(len(coded.dictionary) + 1)).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(starts), pa.array(values))
-            yield pa.RecordBatch.from_arrays([coded.dictionary.cast(pa.string()), lists], ["word", "sides"])
+            starts = np.flatnonzero(np.diff(owners, prepend=-1))
+            lists = pa.ListArray.from_arrays(pa.array([*starts, len(owners)], pa.int32()), pa.array(values))
+            yield pa.RecordBatch.from_arrays([names.take(pa.array(owners[starts])), lists], ["word", "sides"])
         used = np.flatnonzero(moves)
         packed = pa.array([(used + moves[used] * pack).tolist()], pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.string()), packed], ["word", "sides"])
@@ -340,7 +355,7 @@ def score(documents: DataFrame, model: ClassModel, counts: DataFrame, doc_id: st
     ``base_score`` (log10 probability under smoothed word frequencies) and ``score`` (under
     the class model). A null text is an empty one, which is a single end token.
 
-    Rare words leave a text as (row, word, classes beside it, times) and are joined with their
+    Rare words leave a text as (row, word, classes beside it) and are joined with their
     counts and classes. Those beside another rare word also keep their place in the text, so that
     both classes meet again. Each document sends one more row with the sums over its frequent
     words. Columns of the documents may have any names.
@@ -349,55 +364,45 @@ def score(documents: DataFrame, model: ClassModel, counts: DataFrame, doc_id: st
     kind = documents.schema[doc_id].dataType.simpleString()
     sides = CLASSES + 1
 
+    # Steps from or to a word without a class yet count nothing here.
+    padded = np.zeros((sides, sides))
+    padded[:CLASSES, :CLASSES] = model.steps
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = sent.value
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                yield from texts(model, batch.slice(at, TEXTS_AT_ONCE))
-
-    def texts(model: ClassModel, part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        rows = part.column(0).to_pylist()
-        found, sums = [], []
-        for row, text in zip(rows, part.column(2).to_pylist()):
-            words = words_of(text or "")
-            seen = _numbers(model.words, words)
+        listed = _strings(model.words)
+        for part in _parts(batches, 2):
+            lists = split_texts(part.column(2))
+            words, lengths = lists.flatten(), lists.value_lengths().to_numpy()
+            seen = _numbers(listed, words)
             classes = np.where(seen < 0, OTHER, model.classes[seen])
-            # The end token closes a text and comes before its first word.
+            # The end token closes a text and comes before the next one's first word.
             before, after = np.roll(classes, 1), np.roll(classes, -1)
+            logs = np.where(seen < 0, 0.0, model.log_counts[seen])
+            starts = np.cumsum(lengths) - lengths
+            sums = [np.add.reduceat(x, starts) for x in ((logs > 0).astype(np.int64), logs, padded[before, classes])]
+            columns = [pa.array(lengths, pa.int64()), *map(pa.array, sums)]
+            # No word has a space in it, so these keys meet no count and spread over all tasks.
+            apart = pc.binary_join_element_wise(" ", part.column(0).cast(pa.string()), "")
+            none = [pa.nulls(part.num_rows, pa.int32())] * 2
+            yield pa.RecordBatch.from_arrays([*part.columns[:2], apart, *none, *columns], names)
+
             rare = np.flatnonzero(seen < 0)
-            place = np.where((before == OTHER) | (after == OTHER), np.arange(len(words)), -1)[rare]
             beside = (before * sides + after)[rare]
-            times = Counter(zip([words[i] for i in rare.tolist()], beside.tolist(), place.tolist()))
-            found += [(row, *key, n) for key, n in times.items()]
-            known = np.flatnonzero(seen >= 0)
-            logs = model.log_counts[seen[known]]
-            both = known[before[known] != OTHER]
-            steps = model.steps[before[both], classes[both]]
-            in_training = int((logs > 0).sum())
-            sums.append((len(words), in_training, float(logs.sum()), float(steps.sum())))
-        columns = [pa.array(c, t) for c, t in zip(zip(*sums), [pa.int64()] * 2 + [pa.float64()] * 2)]
-        # No word has a space in it, so these keys meet no count and spread over all tasks.
-        apart = pa.array([f" {row}" for row in rows])
-        none = [pa.nulls(len(rows), t) for t in (pa.int32(), pa.int32(), pa.int64())]
-        yield pa.RecordBatch.from_arrays([*part.columns[:2], apart, *none, *columns], names)
-        if found:
-            row, word, beside, place, times = zip(*found)
-            words = pa.array(word, pa.binary()).cast(pa.string())
-            nulls = [pa.nulls(len(row), c.type) for c in columns]
-            ids = pa.nulls(len(row), part.column(1).type)
-            numbers = [pa.array(beside, pa.int32()), pa.array(place, pa.int32()), pa.array(times, pa.int64())]
-            yield pa.RecordBatch.from_arrays([pa.array(row, pa.int64()), ids, words, *numbers, *nulls], names)
-
-    names = ["row", "id", "word", "beside", "place", "times", "tokens", "known", "logs", "steps"]
+            place = np.where((before == OTHER) | (after == OTHER), np.arange(len(words)), -1)[rare]
+            row = part.column(0).take(pa.array(np.repeat(np.arange(part.num_rows), lengths)[rare]))
+            ids = pa.nulls(len(rare), part.column(1).type)
+            numbers = [pa.array(beside, pa.int32()), pa.array(place, pa.int32())]
+            nulls = [pa.nulls(len(rare), c.type) for c in columns]
+            yield pa.RecordBatch.from_arrays([row, ids, words.take(pa.array(rare)), *numbers, *nulls], names)
+
+    names = ["row", "id", "word", "beside", "place", "tokens", "known", "logs", "steps"]
     schema = (
-        f"row long, id {kind}, word string, beside int, place int, times long, "
+        f"row long, id {kind}, word string, beside int, place int, "
         "tokens long, known long, logs double, steps double"
     )
     source = documents.select(F.monotonically_increasing_id(), F.col(doc_id), F.col(text).cast("string"))
     parts = source.toDF("row", "id", "text").mapInArrow(read, schema).join(counts, "word", "left")
-    # Steps from or to a word without a class yet count nothing here.
-    padded = np.zeros((sides, sides))
-    padded[:CLASSES, :CLASSES] = model.steps
     steps = F.lit(padded.ravel().tolist())
     own = F.coalesce("class", F.lit(model.unseen))
     before, after = F.floor(F.col("beside") / sides).cast("int"), F.col("beside") % sides
@@ -412,15 +417,15 @@ def score(documents: DataFrame, model: ClassModel, counts: DataFrame, doc_id: st
     nowhere = F.struct(F.lit(-2).alias("place"), F.lit(0).alias("class"))
     start = F.struct(F.lit(0.0).alias("sum"), nowhere.alias("last"))
     between = F.aggregate(F.sort_array(F.collect_list(placed)), start, add, lambda state: state["sum"])
-    count_logs = F.coalesce(F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 1)), F.lit(0.0)) + F.sum("logs")
-    known = F.coalesce(F.sum(F.when(F.col("n").isNotNull(), F.col("times"))), F.lit(0)) + F.sum("known")
+    count_logs = F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)) + F.sum("logs")
+    known = F.count("n") + F.sum("known")
     total = float(np.log10(model.tokens + model.distinct + 1))
     return parts.groupBy("row").agg(
         F.max("id").alias(doc_id),
         F.sum("tokens").alias("n_tokens"),
         known.alias("n_known"),
         (count_logs - F.sum("tokens") * total).alias("base_score"),
-        (count_logs + F.coalesce(F.sum(F.col("times") * step), F.lit(0.0)) + F.sum("steps") + between).alias("score"),
+        (count_logs + F.coalesce(F.sum(step), F.lit(0.0)) + F.sum("steps") + between).alias("score"),
     ).drop("row")
 
 

@@ -2,9 +2,11 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kinemetrics.llm import class_lm
@@ -74,6 +76,18 @@ def test_score_by_definition(spark, few_seeds, monkeypatch, frequent):
         assert r["score"] == pytest.approx(plain(unseen[r["doc_id"]]), abs=1e-9)
 
 
+def test_many_texts_split_at_once(monkeypatch):
+    texts = ["The  cat\tSAT\x0b", None, "", " \n", "a\x1cb \x85É\u2003x", "\r\x0cÄ ß", "\x00 end"]
+    want = [[*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), t or "")), ""] for t in texts]
+    assert class_lm.split_texts(pa.array(texts)).to_pylist() == want
+    batch = pa.record_batch([pa.array(texts)], ["text"])
+    for size in (1, 10, 1_000):
+        monkeypatch.setattr(class_lm, "BYTES_AT_ONCE", size)
+        found = [words.to_pylist() for words in class_lm._stretches(iter([batch.slice(1), batch.slice(0, 0)]))]
+        assert sum(found, []) == sum(want[1:], [])
+        assert len(found) == 1 or size < 1_000
+
+
 def test_rare_words_join_words_of_their_kind(spark, few_seeds):
     model, words = learned(spark, sentences(3, 2_000))
     of_kind = defaultdict(Counter)
