@@ -55,11 +55,12 @@ ROWS_AT_ONCE = 10_000
 
 def _stateful_fold(speed_window_ms: int, collision_window_ms: int):
     def fold_group(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        parts = {name: [] for name in _NUMBERS}
+        # Buffers that grow in place hold every number once; lists of arrays would be copied to join them.
+        held = {name: bytearray() for name in _NUMBERS}
         for batch in batches:
             for name, kind in _NUMBERS.items():
-                parts[name].append(batch[name].to_numpy().astype(kind))
-        rows = {name: np.concatenate(parts.pop(name)) for name in _NUMBERS}
+                held[name] += batch[name].to_numpy().astype(kind).tobytes()
+        rows = {name: np.frombuffer(held[name], kind) for name, kind in _NUMBERS.items()}
         order = np.lexsort((rows["side"], rows["seq"]))
         fold = BallFold(speed_window_ms, collision_window_ms)
         applied = 0

@@ -192,3 +192,38 @@ def test_a_busy_ball_takes_little_memory(monkeypatch):
     finally:
         tracemalloc.stop()
     assert rows == 200_000 and peak < 100 * rows
+
+
+def test_a_busy_balls_updates_are_held_once():
+    """In a process of its own, since memory that was touched once stays with a process."""
+    import subprocess
+    import sys
+    import textwrap
+
+    script = """
+        import resource
+        import numpy as np, pandas as pd
+        from kinemetrics.streaming import analytics
+
+        class State:
+            exists = False
+            def update(self, values): pass
+
+        def chunks(n):
+            for at in range(0, n, 10_000):
+                seq = np.arange(at, at + 10_000)
+                yield pd.DataFrame({"seq": seq[::-1], "side": 0, "timestampMs": seq * 2_000, "collision": seq % 7 == 0,
+                                    "x": seq * 1.0, "y": 0.0, "speed": 1.0})
+
+        def peak(n):
+            rows = sum(map(len, analytics._stateful_fold(10_000, 30_000)(("s", "b"), chunks(n), State())))
+            assert rows == n
+            return resource.getrusage(resource.RUSAGE_SELF).ru_maxrss * 1024
+
+        print((-peak(20_000) + peak(1_500_000)) / 1_500_000)
+    """
+    found = subprocess.run(
+        [sys.executable, "-c", textwrap.dedent(script)], capture_output=True, text=True, check=True,
+        cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+    )
+    assert float(found.stdout) < 70
